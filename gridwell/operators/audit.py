@@ -29,31 +29,35 @@ def seconds_between(later, earlier) -> Column:
     return (micros(later) - micros(earlier)) / F.lit(1_000_000.0)
 
 
-def current_runs(events: DataFrame) -> DataFrame:
-    """One current row per run: start time, the latest finish event's outcome, or ``running``.
+def fold_events(events: DataFrame, keys: Sequence[str] = ("run_id",)) -> DataFrame:
+    """Partial state per run: source, earliest start, number of finishes, latest finish.
 
-    A grouped aggregation with map-side combining; exact repeats change nothing.
+    Associative, so it can run on a stream's micro-batches or a whole log alike.
     """
     finish = F.max_by(
         F.struct("event_at", *_FINISH_FIELDS),
         F.when(F.col("seq") == 1, F.col("event_at")),
     )
-    folded = events.groupBy("run_id").agg(
+    return events.groupBy(*keys).agg(
         F.min("source_name").alias("source_name"),
         F.min(F.when(F.col("seq") == 0, F.col("event_at"))).alias("started_at"),
-        F.count_if(F.col("seq") == 1).alias("__finishes"),
-        finish.alias("__finish"),
+        F.count_if(F.col("seq") == 1).alias("finishes"),
+        finish.alias("finish"),
     )
-    has_finish = F.col("__finishes") > 0
+
+
+def present_runs(folded: DataFrame) -> DataFrame:
+    """Current run rows from folded state: the finish's outcome, or ``running`` without one."""
+    has_finish = F.col("finishes") > 0
 
     def pick(field: str, default: Column) -> Column:
-        return F.when(has_finish, F.col(f"__finish.{field}")).otherwise(default)
+        return F.when(has_finish, F.col(f"finish.{field}")).otherwise(default)
 
     return folded.select(
         "run_id",
         "source_name",
         "started_at",
-        F.when(has_finish, F.col("__finish.event_at")).alias("finished_at"),
+        F.when(has_finish, F.col("finish.event_at")).alias("finished_at"),
         pick("status", F.lit(RUNNING)).alias("status"),
         pick("rows_extracted", F.lit(0).cast("long")).alias("rows_extracted"),
         pick("rows_loaded", F.lit(0).cast("long")).alias("rows_loaded"),
@@ -63,6 +67,14 @@ def current_runs(events: DataFrame) -> DataFrame:
     )
 
 
+def current_runs(events: DataFrame) -> DataFrame:
+    """One current row per run: start time, the latest finish event's outcome, or ``running``.
+
+    A grouped aggregation with map-side combining; exact repeats change nothing.
+    """
+    return present_runs(fold_events(events))
+
+
 def dedupe_events(events: DataFrame) -> DataFrame:
     """The run log without exact repeats (rows equal in every column collapse to one)."""
     return events.dropDuplicates()
