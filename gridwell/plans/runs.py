@@ -203,3 +203,102 @@ def orphan_issues(spark: SparkSession, base: str) -> DataFrame:
 def late_event_report(spark: SparkSession, base: str) -> DataFrame:
     """How late run events reach the log, per source and month."""
     return A.late_events(events(spark, base))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Independent statements of what the queries above return, over the stored tables
+# registered as views under their own names.
+
+CURRENT_RUNS_SQL = """
+WITH f AS (
+  SELECT run_id, min(source_name) AS source_name,
+         min(event_at) FILTER (WHERE seq = 0) AS started_at,
+         arg_max({'event_at': event_at, 'status': status, 'rows_extracted': rows_extracted,
+                  'rows_loaded': rows_loaded, 'rows_rejected': rows_rejected, 'error_rate': error_rate,
+                  'error_message': error_message}, event_at) FILTER (WHERE seq = 1) AS fin
+  FROM run_events GROUP BY run_id)
+SELECT run_id, source_name, started_at, fin.event_at AS finished_at,
+       coalesce(fin.status, 'running') AS status,
+       coalesce(fin.rows_extracted, 0) AS rows_extracted, coalesce(fin.rows_loaded, 0) AS rows_loaded,
+       coalesce(fin.rows_rejected, 0) AS rows_rejected,
+       coalesce(fin.error_rate, CAST(0 AS DECIMAL(8, 4))) AS error_rate, fin.error_message AS error_message
+FROM f
+"""
+
+LATEST_RUNS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY started_at DESC NULLS FIRST, run_id) AS INTEGER) AS rank,
+       source_name, status, rows_loaded, rows_rejected, error_rate, finished_at
+FROM ({CURRENT_RUNS_SQL})
+ORDER BY started_at DESC NULLS FIRST, run_id LIMIT 10
+"""
+
+_DURATION = "(epoch_us(finished_at) - epoch_us(started_at)) / 1e6"
+
+RUN_HISTORY_BY_SOURCE_SQL = f"""
+SELECT source_name, count(*) AS runs,
+       count(*) FILTER (WHERE status = 'success') AS succeeded,
+       count(*) FILTER (WHERE status = 'failed') AS failed,
+       count(*) FILTER (WHERE status = 'running') AS running,
+       CAST(sum(rows_loaded) AS BIGINT) AS rows_loaded,
+       avg({_DURATION}) AS mean_duration_s
+FROM ({CURRENT_RUNS_SQL}) GROUP BY source_name
+"""
+
+ERROR_RATE_BY_MONTH_SQL = f"""
+SELECT source_name, CAST(date_trunc('month', started_at) AS DATE) AS month, count(*) AS runs,
+       CAST(sum(rows_extracted) AS BIGINT) AS rows_extracted, CAST(sum(rows_rejected) AS BIGINT) AS rows_rejected,
+       CASE WHEN sum(rows_extracted) <> 0 THEN sum(rows_rejected) / sum(rows_extracted) END AS reject_ratio,
+       avg(CAST(error_rate AS DOUBLE)) AS mean_error_rate
+FROM ({CURRENT_RUNS_SQL}) WHERE status IN ('success', 'failed') GROUP BY ALL
+"""
+
+RUN_DURATION_PERCENTILES_SQL = f"""
+SELECT source_name, status, count(*) AS runs,
+       quantile_disc(d, 0.5) AS p50_s, quantile_disc(d, 0.95) AS p95_s, max(d) AS max_s
+FROM (SELECT source_name, status, {_DURATION} AS d FROM ({CURRENT_RUNS_SQL})
+      WHERE started_at IS NOT NULL AND finished_at IS NOT NULL)
+GROUP BY ALL
+"""
+
+STALE_RUNNING_RUNS_SQL = f"""
+WITH t AS (SELECT max(recorded_at) AS now FROM run_events)
+SELECT run_id, source_name, started_at, (epoch_us(t.now) - epoch_us(started_at)) / 3.6e9 AS hours_open
+FROM ({CURRENT_RUNS_SQL}), t
+WHERE status = 'running' AND started_at IS NOT NULL AND (epoch_us(t.now) - epoch_us(started_at)) / 3.6e9 >= 6
+"""
+
+RETRY_PAIRS_SQL = f"""
+WITH r AS ({CURRENT_RUNS_SQL}),
+c AS (
+  SELECT f.run_id AS failed_run_id, f.source_name, f.finished_at, n.run_id AS retry_run_id, n.status AS retry_status,
+         n.started_at AS retry_started_at,
+         row_number() OVER (PARTITION BY f.run_id ORDER BY n.started_at, n.run_id) AS k
+  FROM r f JOIN r n ON f.source_name = n.source_name AND n.run_id <> f.run_id
+   AND n.started_at >= f.finished_at AND n.started_at <= f.finished_at + INTERVAL 10 MINUTE
+  WHERE f.status = 'failed' AND f.finished_at IS NOT NULL)
+SELECT failed_run_id, source_name, retry_run_id, retry_status,
+       (epoch_us(retry_started_at) - epoch_us(finished_at)) / 1e6 AS gap_s
+FROM c WHERE k = 1
+"""
+
+ISSUES_VS_RUN_COUNTS_SQL = f"""
+WITH r AS ({CURRENT_RUNS_SQL}),
+i AS (SELECT pipeline_run_id, count(DISTINCT row_identifier) AS logged_rows, count(*) AS issue_rows
+      FROM quality_issues WHERE pipeline_run_id IS NOT NULL GROUP BY pipeline_run_id)
+SELECT r.run_id, r.source_name, r.status, r.rows_rejected,
+       coalesce(i.logged_rows, 0) AS logged_rows, coalesce(i.issue_rows, 0) AS issue_rows
+FROM r LEFT JOIN i ON r.run_id = i.pipeline_run_id
+WHERE r.status IN ('success', 'failed') AND coalesce(i.logged_rows, 0) <> r.rows_rejected
+"""
+
+ORPHAN_ISSUES_SQL = """
+SELECT issue_id, pipeline_run_id, source_name FROM quality_issues q
+WHERE pipeline_run_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM run_events e WHERE e.run_id = q.pipeline_run_id)
+"""
+
+LATE_EVENT_REPORT_SQL = """
+SELECT source_name, CAST(date_trunc('month', event_at) AS DATE) AS month, count(*) AS events,
+       count(*) FILTER (WHERE (epoch_us(recorded_at) - epoch_us(event_at)) / 3.6e9 > 1) AS late_events,
+       max((epoch_us(recorded_at) - epoch_us(event_at)) / 3.6e9) AS max_lag_h
+FROM (SELECT DISTINCT * FROM run_events) GROUP BY ALL
+"""

@@ -215,3 +215,145 @@ def staged_monthly_volume(spark: SparkSession, base: str) -> DataFrame:
     return v.groupBy(
         "source_name", strip("operator").alias("operator"), F.trunc("production_date", "month").alias("month")
     ).agg(F.count(F.lit(1)).alias("records"), F.sum("volume_m3").alias("total_volume_m3"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Independent statements of what the queries above return, over the stored tables
+# registered as views under their own names.  White space follows Python's str.isspace.
+
+_WS = r"[\p{Z}\t\n\x0b\x0c\r\x1c-\x1f\x85]"
+
+
+def _strip_sql(x: str) -> str:
+    return f"regexp_replace({x}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _blank_sql(x: str) -> str:
+    return f"({x} IS NULL OR regexp_full_match({x}, '{_WS}*'))"
+
+
+_NUM = (
+    "(CASE WHEN regexp_full_match(" + _strip_sql("volume_m3") + r", '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')"
+    " AND isfinite(TRY_CAST(" + _strip_sql("volume_m3") + " AS DOUBLE))"
+    " THEN TRY_CAST(" + _strip_sql("volume_m3") + " AS DOUBLE) END)"
+)
+_DATE = (
+    "(CASE WHEN regexp_full_match(production_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(production_date, '%Y-%m-%d') AS DATE)"
+    " WHEN regexp_full_match(production_date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') THEN CAST(try_strptime(production_date, '%Y-%m-%d %H:%M:%S') AS DATE)"
+    " WHEN regexp_full_match(production_date, '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN CAST(try_strptime(production_date, '%m/%d/%Y') AS DATE) END)"
+)
+
+_STAGED_CHECKS_SQL = f"""
+SELECT s.*,
+  {_blank_sql('field_name')} AS f_missing_field_name,
+  {_blank_sql('operator')} AS f_missing_operator,
+  {_NUM} IS NULL AS f_invalid_volume,
+  coalesce({_NUM} < 0, false) AS f_negative_volume,
+  {_DATE} IS NULL AS f_invalid_production_date,
+  coalesce(year({_DATE}) NOT BETWEEN 1900 AND 2100, false) AS f_invalid_production_year,
+  count(*) OVER (PARTITION BY source_name, field_name, operator, production_date) > 1 AS f_duplicate_record,
+  {_NUM} AS parsed_volume,
+  {_DATE} AS parsed_date
+FROM staged_records s
+"""
+
+_ERRORS = (
+    "list_filter(["
+    "CASE WHEN f_missing_field_name THEN 'missing_field_name' END, "
+    "CASE WHEN f_missing_operator THEN 'missing_operator' END, "
+    "CASE WHEN f_invalid_volume THEN 'invalid_volume' END, "
+    "CASE WHEN f_negative_volume THEN 'negative_volume' END, "
+    "CASE WHEN f_invalid_production_date THEN 'invalid_production_date' END, "
+    "CASE WHEN f_invalid_production_year THEN 'invalid_production_year' END, "
+    "CASE WHEN f_duplicate_record THEN 'duplicate_record' END], lambda x: x IS NOT NULL)"
+)
+
+
+def _rule_sql(flag: str, column: str) -> str:
+    return f"WITH c AS ({_STAGED_CHECKS_SQL}) SELECT workbook, row_id, source_name, {column} AS value FROM c WHERE f_{flag}"
+
+
+MISSING_FIELD_NAME_SQL = _rule_sql("missing_field_name", "field_name")
+MISSING_OPERATOR_SQL = _rule_sql("missing_operator", "operator")
+INVALID_VOLUME_SQL = _rule_sql("invalid_volume", "volume_m3")
+NEGATIVE_VOLUME_SQL = _rule_sql("negative_volume", "volume_m3")
+INVALID_PRODUCTION_DATE_SQL = _rule_sql("invalid_production_date", "production_date")
+INVALID_PRODUCTION_YEAR_SQL = _rule_sql("invalid_production_year", "production_date")
+
+DUPLICATE_RECORD_SQL = """
+SELECT workbook, row_id, source_name, field_name, operator, production_date,
+       count(*) OVER (PARTITION BY source_name, field_name, operator, production_date) AS group_size
+FROM staged_records
+QUALIFY group_size > 1
+"""
+
+_TAGGED_SQL = f"WITH c AS ({_STAGED_CHECKS_SQL}) SELECT *, {_ERRORS} AS errors FROM c"
+
+TAG_ERRORS_SQL = f"SELECT workbook, row_id, source_name, errors FROM ({_TAGGED_SQL}) WHERE len(errors) > 0"
+
+VALID_RECORDS_SQL = f"""
+SELECT workbook, row_id, source_name, field_name, operator, parsed_date AS production_date,
+       parsed_volume AS volume_m3, received_at, note
+FROM ({_TAGGED_SQL}) WHERE len(errors) = 0
+"""
+
+REJECTED_RECORDS_SQL = f"""
+SELECT workbook, row_id, source_name, field_name, operator, production_date, volume_m3, received_at, note,
+       array_to_string(errors, ';') AS validation_errors
+FROM ({_TAGGED_SQL}) WHERE len(errors) > 0
+"""
+
+ERRORS_BY_TYPE_SQL = f"""
+SELECT source_name, issue_type, count(*) AS failures
+FROM (SELECT source_name, unnest(errors) AS issue_type FROM ({_TAGGED_SQL}))
+GROUP BY ALL
+"""
+
+VALIDATION_SUMMARY_SQL = f"""
+SELECT source_name, count(*) AS rows_extracted,
+       count(*) FILTER (WHERE len(errors) = 0) AS rows_valid,
+       count(*) FILTER (WHERE len(errors) > 0) AS rows_rejected,
+       CAST(round_even(CAST(CAST(count(*) FILTER (WHERE len(errors) > 0) AS DOUBLE) / count(*) AS DECIMAL(38, 30)), 4) AS DOUBLE) AS error_rate
+FROM ({_TAGGED_SQL}) GROUP BY source_name
+"""
+
+MISSING_REQUIRED_COLUMNS_SQL = """
+SELECT source_name, count(*) AS rows_extracted, CAST(0 AS BIGINT) AS rows_valid, count(*) AS rows_rejected,
+       CASE WHEN count(*) > 0 THEN 1.0 ELSE 0.0 END AS error_rate,
+       MAP {'missing_required_columns': CAST(2 AS BIGINT)} AS errors_by_type,
+       ['operator', 'volume_m3'] AS missing_columns
+FROM staged_records GROUP BY source_name
+"""
+
+PREVIEW_RECORDS_SQL = f"""
+SELECT source_name, kind, CAST(rank AS INTEGER) AS rank, workbook, row_id FROM (
+  SELECT source_name, CASE WHEN len(errors) = 0 THEN 'valid' ELSE 'rejected' END AS kind, workbook, row_id,
+         row_number() OVER (PARTITION BY source_name, len(errors) = 0 ORDER BY workbook, row_id) AS rank
+  FROM ({_TAGGED_SQL}))
+WHERE rank <= 5
+"""
+
+DROP_EXACT_DUPLICATES_SQL = """
+SELECT m.w AS workbook, m.r AS row_id, source_name, field_name, operator, production_date, volume_m3, copies FROM (
+  SELECT min({'w': workbook, 'r': row_id}) AS m, source_name, field_name, operator, production_date, volume_m3,
+         count(*) AS copies
+  FROM staged_records GROUP BY source_name, field_name, operator, production_date, volume_m3)
+"""
+
+REJECTS_BY_FILE_SQL = f"""
+WITH t AS ({_TAGGED_SQL}),
+f AS (SELECT workbook, any_value(source_name) AS source_name, count(*) AS rows,
+             count(*) FILTER (WHERE len(errors) > 0) AS rejected FROM t GROUP BY workbook),
+e AS (SELECT workbook, issue_type, count(*) AS n FROM (SELECT workbook, unnest(errors) AS issue_type FROM t) GROUP BY ALL),
+r AS (SELECT workbook, issue_type, row_number() OVER (PARTITION BY workbook ORDER BY n DESC,
+        list_position(['missing_field_name','missing_operator','invalid_volume','negative_volume',
+                       'invalid_production_date','invalid_production_year','duplicate_record'], issue_type)) AS k FROM e)
+SELECT f.workbook, f.source_name, f.rows, f.rejected, f.rejected / f.rows AS reject_ratio, r.issue_type AS top_error
+FROM f LEFT JOIN r ON f.workbook = r.workbook AND r.k = 1
+"""
+
+STAGED_MONTHLY_VOLUME_SQL = f"""
+SELECT source_name, {_strip_sql('operator')} AS operator, CAST(date_trunc('month', production_date) AS DATE) AS month,
+       count(*) AS records, sum(volume_m3) AS total_volume_m3
+FROM ({VALID_RECORDS_SQL}) GROUP BY ALL
+"""
