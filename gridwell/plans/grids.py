@@ -11,6 +11,7 @@ from gridwell.operators import reshape as R
 from gridwell.operators import validate as V
 from gridwell.operators.load import assign_ids as number_loads
 from gridwell.operators.load import change_summary, conform_production as conform
+from gridwell.plans.duckdb_sql import number_sql, strip_sql
 from gridwell.sources.tables import read_table
 from gridwell.specs import CRUDE_OIL, NATURAL_GAS, ReportSpec
 
@@ -201,3 +202,168 @@ def refresh_change_summary(spark: SparkSession, base: str) -> DataFrame:
     upcoming = conformed_source(grid(spark, base), CRUDE_OIL, DEFAULT_LOAD_CLOCK)
     return change_summary(current, upcoming)
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Independent statements of what the queries above return, over the stored tables
+# registered as views under their own names.  DuckDB lists are 1-based.
+
+_SPEC = {
+    "marker": "CASE source_name WHEN 'crude_oil' THEN 'Table S4.1' WHEN 'natural_gas' THEN 'Table S5.1' END",
+    "stop": "CASE source_name WHEN 'crude_oil' THEN 'number of wells placed on production' "
+    "WHEN 'natural_gas' THEN 'number of new wells placed on production' END",
+    "mult": "CASE source_name WHEN 'crude_oil' THEN 1000.0 WHEN 'natural_gas' THEN 1000000.0 END",
+}
+_REPORT_ROWS = "(SELECT * FROM sheet_rows WHERE sheet = 'Tables' AND source_name IN ('crude_oil', 'natural_gas'))"
+
+LOCATE_TABLE_SQL = f"""
+SELECT workbook, source_name,
+       CAST(min(row_idx) FILTER (WHERE contains(array_to_string(list_transform(cells, lambda c: coalesce(c.text, 'nan')), ' '),
+                                                {_SPEC['marker']})) AS INTEGER) AS title_row_idx
+FROM {_REPORT_ROWS} GROUP BY workbook, source_name
+"""
+
+_HEADER_INT = (
+    "CASE WHEN c IS NULL THEN NULL "
+    "WHEN c.num IS NOT NULL THEN CASE WHEN isfinite(c.num) THEN TRY_CAST(trunc(c.num) AS BIGINT) END "
+    f"WHEN regexp_full_match({strip_sql('c.text')}, '[+-]?[0-9]+') THEN TRY_CAST({strip_sql('c.text')} AS BIGINT) END"
+)
+
+YEAR_COLUMNS_SQL = f"""
+WITH t AS ({LOCATE_TABLE_SQL}),
+h AS (SELECT s.workbook, s.cells FROM t JOIN {_REPORT_ROWS} s ON s.workbook = t.workbook AND s.row_idx = t.title_row_idx + 1),
+c AS (SELECT workbook, unnest(range(0, len(cells))) AS col_idx, unnest(cells) AS c FROM h WHERE len(cells) > 0),
+n AS (SELECT workbook, col_idx, {_HEADER_INT} AS n FROM c),
+b AS (SELECT workbook, min(col_idx) FILTER (WHERE n BETWEEN 1900 AND 2100) AS first FROM n GROUP BY workbook),
+e AS (SELECT n.workbook, b.first, min(n.col_idx) FILTER (WHERE n.col_idx > b.first AND n.n IS NULL) AS stop
+      FROM n JOIN b ON n.workbook = b.workbook GROUP BY n.workbook, b.first)
+SELECT n.workbook, CAST(n.col_idx AS INTEGER) AS col_idx, CAST(n.n AS INTEGER) AS year,
+       CAST(row_number() OVER (PARTITION BY n.workbook ORDER BY n.col_idx) AS INTEGER) AS ordinal
+FROM n JOIN e ON n.workbook = e.workbook
+WHERE n.n BETWEEN 1900 AND 2100 AND n.col_idx >= e.first AND (e.stop IS NULL OR n.col_idx < e.stop)
+"""
+
+SLICE_SECTION_SQL = f"""
+WITH t AS ({LOCATE_TABLE_SQL})
+SELECT t.workbook, CAST(t.title_row_idx + 3 AS INTEGER) AS section_start,
+       CAST(min(s.row_idx) FILTER (WHERE s.cells[1] IS NOT NULL
+            AND starts_with(lower({strip_sql('s.cells[1].text')}), {_SPEC['stop'].replace('source_name', 't.source_name')})) AS INTEGER) AS section_end
+FROM t LEFT JOIN {_REPORT_ROWS} s ON s.workbook = t.workbook AND s.row_idx >= t.title_row_idx + 3
+WHERE t.title_row_idx IS NOT NULL
+GROUP BY t.workbook, t.title_row_idx
+"""
+
+_CLEAN = strip_sql(f"replace(replace({strip_sql('label')}, chr(8195), ''), chr(160), '')")
+
+_LABEL_ROWS_SQL = f"""
+SELECT workbook, source_name, row_idx, label, cells,
+       upper(CASE WHEN source_name = 'natural_gas' AND cl = 'Gasa' THEN 'Gas' ELSE cl END) AS field_name
+FROM (
+  SELECT s.workbook, s.source_name, s.row_idx, s.cells[1].text AS label, s.cells,
+         {_CLEAN.replace('label', 's.cells[1].text')} AS cl
+  FROM ({SLICE_SECTION_SQL}) x JOIN {_REPORT_ROWS} s ON s.workbook = x.workbook
+   AND s.row_idx >= x.section_start AND (x.section_end IS NULL OR s.row_idx < x.section_end))
+WHERE label IS NOT NULL AND cl <> ''
+"""
+
+NORMALIZE_LABELS_SQL = f"SELECT workbook, row_idx, label, field_name FROM ({_LABEL_ROWS_SQL})"
+
+_VALUE = (
+    "CASE WHEN c IS NULL THEN NULL WHEN c.num IS NOT NULL THEN CASE WHEN isfinite(c.num) THEN c.num END "
+    f"ELSE {number_sql('c.text')} END"
+)
+
+_RECORDS_SQL = f"""
+SELECT workbook, source_name, field_name, row_idx, ordinal, year, value,
+       CAST(row_number() OVER (PARTITION BY workbook ORDER BY row_idx, ordinal) - 1 AS BIGINT) AS row_id,
+       CAST(round_even(CAST(value * {_SPEC['mult']} AS DECIMAL(38, 12)), 2) AS DOUBLE) AS volume_m3
+FROM (
+  SELECT l.workbook, l.source_name, l.field_name, l.row_idx, y.ordinal, y.year,
+         {_VALUE.replace('c.', 'l.cells[y.col_idx + 1].').replace('c IS NULL', 'l.cells[y.col_idx + 1] IS NULL')} AS value
+  FROM ({_LABEL_ROWS_SQL}) l JOIN ({YEAR_COLUMNS_SQL}) y ON l.workbook = y.workbook)
+WHERE value IS NOT NULL
+"""
+
+UNPIVOT_YEARS_SQL = f"""
+SELECT workbook, row_id, field_name, 'AER Summary' AS operator, make_date(year, 1, 1) AS production_date, volume_m3
+FROM ({_RECORDS_SQL})
+"""
+
+LAYOUT_ERRORS_SQL = f"""
+WITH b AS (SELECT workbook, source_name, bool_or(sheet = 'Tables') AS has_sheet FROM sheet_rows
+           WHERE source_name IN ('crude_oil', 'natural_gas') GROUP BY workbook, source_name),
+t AS ({LOCATE_TABLE_SQL}),
+y AS (SELECT workbook, count(*) AS n FROM ({YEAR_COLUMNS_SQL}) GROUP BY workbook),
+r AS (SELECT workbook, count(*) AS n FROM ({_RECORDS_SQL}) GROUP BY workbook)
+SELECT b.workbook, b.source_name,
+       CASE WHEN NOT b.has_sheet THEN 'missing_sheet' WHEN t.title_row_idx IS NULL THEN 'no_title'
+            WHEN y.n IS NULL THEN 'no_year_columns' WHEN r.n IS NULL THEN 'no_records' ELSE 'ok' END AS status
+FROM b LEFT JOIN t ON b.workbook = t.workbook LEFT JOIN y ON b.workbook = y.workbook LEFT JOIN r ON b.workbook = r.workbook
+"""
+
+LAYOUT_STATUS_COUNTS_SQL = f"SELECT source_name, status, count(*) AS workbooks FROM ({LAYOUT_ERRORS_SQL}) GROUP BY ALL"
+
+
+def _transform_sql(source: str) -> str:
+    return f"""
+SELECT m.w AS workbook, m.r AS row_id, field_name, operator, production_date, volume_m3 FROM (
+  SELECT min({{'w': workbook, 'r': row_id}}) AS m, field_name, operator, production_date, volume_m3 FROM (
+    SELECT workbook, row_id, field_name, 'AER Summary' AS operator, make_date(year, 1, 1) AS production_date,
+           CASE WHEN volume_m3 = 0 THEN 0.0 ELSE volume_m3 END AS volume_m3
+    FROM ({_RECORDS_SQL}) WHERE source_name = '{source}' AND volume_m3 >= 0)
+  GROUP BY field_name, operator, production_date, volume_m3)
+"""
+
+
+TRANSFORM_OIL_SQL = _transform_sql("crude_oil")
+TRANSFORM_GAS_SQL = _transform_sql("natural_gas")
+
+WORKBOOK_PROFILE_SQL = """
+SELECT workbook, sheet, count(*) AS n_rows, CAST(max(row_idx) AS INTEGER) AS last_row_idx,
+       CAST(coalesce(max(len(cells)), 0) AS INTEGER) AS n_columns
+FROM sheet_rows GROUP BY workbook, sheet
+"""
+
+YEAR_COVERAGE_BY_WORKBOOK_SQL = f"""
+SELECT workbook, min(year) AS first_year, max(year) AS last_year, count(*) AS n_columns, count(DISTINCT year) AS n_years,
+       max(year) - min(year) + 1 > count(DISTINCT year) AS has_gap, count(DISTINCT year) < count(*) AS has_repeat
+FROM ({YEAR_COLUMNS_SQL}) GROUP BY workbook
+"""
+
+TOTAL_ROW_RECONCILIATION_SQL = f"""
+SELECT workbook, make_date(year, 1, 1) AS production_date,
+       sum(volume_m3) FILTER (WHERE field_name = 'TOTAL') AS total_volume,
+       sum(volume_m3) FILTER (WHERE field_name <> 'TOTAL') AS parts_volume,
+       sum(volume_m3) FILTER (WHERE field_name = 'TOTAL') - sum(volume_m3) FILTER (WHERE field_name <> 'TOTAL') AS difference
+FROM ({_RECORDS_SQL}) GROUP BY workbook, year
+"""
+
+LABEL_CATALOG_SQL = f"""
+SELECT source_name, field_name, count(DISTINCT workbook) AS workbooks, count(*) AS rows, count(DISTINCT label) AS spellings
+FROM ({_LABEL_ROWS_SQL})
+WHERE workbook IN (SELECT workbook FROM ({LAYOUT_ERRORS_SQL}) WHERE status = 'ok')
+GROUP BY source_name, field_name
+"""
+
+CROSS_WORKBOOK_DUPLICATES_SQL = f"""
+SELECT source_name, field_name, production_date, count(*) AS n_records, count(DISTINCT workbook) AS n_workbooks,
+       count(DISTINCT volume_m3) AS n_volumes
+FROM (SELECT 'crude_oil' AS source_name, * FROM ({TRANSFORM_OIL_SQL})
+      UNION ALL SELECT 'natural_gas' AS source_name, * FROM ({TRANSFORM_GAS_SQL}))
+GROUP BY ALL HAVING count(*) >= 2
+"""
+
+REVISED_WORKBOOK_DIFF_SQL = f"""
+WITH s AS (SELECT workbook, field_name, make_date(year, 1, 1) AS production_date, sum(volume_m3) AS v
+           FROM ({_RECORDS_SQL}) GROUP BY ALL),
+w AS (SELECT DISTINCT workbook FROM s),
+p AS (SELECT o.workbook AS original, r.workbook AS revision FROM w o JOIN w r
+      ON r.workbook LIKE '%\\_rev1.xlsx' ESCAPE '\\' AND o.workbook = regexp_replace(r.workbook, '_rev1\\.xlsx$', '.xlsx')),
+a AS (SELECT p.original, p.revision, s.field_name, s.production_date, s.v FROM p JOIN s ON s.workbook = p.original),
+b AS (SELECT p.original, p.revision, s.field_name, s.production_date, s.v FROM p JOIN s ON s.workbook = p.revision)
+SELECT coalesce(a.original, b.original) AS original, coalesce(a.revision, b.revision) AS revision,
+       coalesce(a.field_name, b.field_name) AS field_name, coalesce(a.production_date, b.production_date) AS production_date,
+       a.v AS old_volume, b.v AS new_volume
+FROM a FULL OUTER JOIN b ON a.original = b.original AND a.field_name = b.field_name AND a.production_date = b.production_date
+WHERE a.v IS DISTINCT FROM b.v
+"""

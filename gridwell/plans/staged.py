@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gridwell.functions.expressions import strip
 from gridwell.operators import validate as V
+from gridwell.plans.duckdb_sql import blank_sql, number_sql, strip_sql
 from gridwell.sources.tables import read_table
 
 STAGED_COLUMNS = (
@@ -221,22 +222,7 @@ def staged_monthly_volume(spark: SparkSession, base: str) -> DataFrame:
 # Independent statements of what the queries above return, over the stored tables
 # registered as views under their own names.  White space follows Python's str.isspace.
 
-_WS = r"[\p{Z}\t\n\x0b\x0c\r\x1c-\x1f\x85]"
-
-
-def _strip_sql(x: str) -> str:
-    return f"regexp_replace({x}, '^{_WS}+|{_WS}+$', '', 'g')"
-
-
-def _blank_sql(x: str) -> str:
-    return f"({x} IS NULL OR regexp_full_match({x}, '{_WS}*'))"
-
-
-_NUM = (
-    "(CASE WHEN regexp_full_match(" + _strip_sql("volume_m3") + r", '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')"
-    " AND isfinite(TRY_CAST(" + _strip_sql("volume_m3") + " AS DOUBLE))"
-    " THEN TRY_CAST(" + _strip_sql("volume_m3") + " AS DOUBLE) END)"
-)
+_NUM = number_sql("volume_m3")
 _DATE = (
     "(CASE WHEN regexp_full_match(production_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(production_date, '%Y-%m-%d') AS DATE)"
     " WHEN regexp_full_match(production_date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') THEN CAST(try_strptime(production_date, '%Y-%m-%d %H:%M:%S') AS DATE)"
@@ -245,8 +231,8 @@ _DATE = (
 
 _STAGED_CHECKS_SQL = f"""
 SELECT s.*,
-  {_blank_sql('field_name')} AS f_missing_field_name,
-  {_blank_sql('operator')} AS f_missing_operator,
+  {blank_sql('field_name')} AS f_missing_field_name,
+  {blank_sql('operator')} AS f_missing_operator,
   {_NUM} IS NULL AS f_invalid_volume,
   coalesce({_NUM} < 0, false) AS f_negative_volume,
   {_DATE} IS NULL AS f_invalid_production_date,
@@ -353,7 +339,7 @@ FROM f LEFT JOIN r ON f.workbook = r.workbook AND r.k = 1
 """
 
 STAGED_MONTHLY_VOLUME_SQL = f"""
-SELECT source_name, {_strip_sql('operator')} AS operator, CAST(date_trunc('month', production_date) AS DATE) AS month,
+SELECT source_name, {strip_sql('operator')} AS operator, CAST(date_trunc('month', production_date) AS DATE) AS month,
        count(*) AS records, sum(volume_m3) AS total_volume_m3
 FROM ({VALID_RECORDS_SQL}) GROUP BY ALL
 """
