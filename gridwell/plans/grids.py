@@ -367,3 +367,32 @@ SELECT coalesce(a.original, b.original) AS original, coalesce(a.revision, b.revi
 FROM a FULL OUTER JOIN b ON a.original = b.original AND a.field_name = b.field_name AND a.production_date = b.production_date
 WHERE a.v IS DISTINCT FROM b.v
 """
+
+_CONFORMED_SQL = f"""
+SELECT source_name, workbook, row_id, field_name, operator, production_date,
+       CAST(volume_m3 AS DECIMAL(15, 2)) AS volume_m3, 'AB' AS province, TIMESTAMP '2027-01-01 00:00:00' AS loaded_at
+FROM (SELECT 'crude_oil' AS source_name, * FROM ({TRANSFORM_OIL_SQL})
+      UNION ALL SELECT 'natural_gas' AS source_name, * FROM ({TRANSFORM_GAS_SQL}))
+QUALIFY count(*) OVER (PARTITION BY source_name, field_name, operator, production_date) = 1
+"""
+
+CONFORM_PRODUCTION_SQL = _CONFORMED_SQL
+
+ASSIGN_IDS_SQL = f"""
+SELECT source_name, workbook, row_id, row_number() OVER (PARTITION BY source_name ORDER BY workbook, row_id) AS id
+FROM ({_CONFORMED_SQL})
+"""
+
+REFRESH_CHANGE_SUMMARY_SQL = f"""
+WITH cur AS (SELECT field_name, operator, production_date, sum(volume_m3) AS v FROM oil_production GROUP BY ALL),
+nxt AS (SELECT field_name, operator, production_date, sum(volume_m3) AS v
+        FROM ({_CONFORMED_SQL}) WHERE source_name = 'crude_oil' GROUP BY ALL),
+j AS (SELECT CASE WHEN c.k IS NULL THEN 'inserted' WHEN n.k IS NULL THEN 'deleted'
+                  WHEN c.v IS DISTINCT FROM n.v THEN 'changed' ELSE 'unchanged' END AS change_type
+      FROM (SELECT *, 1 AS k FROM cur) c FULL OUTER JOIN (SELECT *, 1 AS k FROM nxt) n
+        ON c.field_name IS NOT DISTINCT FROM n.field_name AND c.operator IS NOT DISTINCT FROM n.operator
+       AND c.production_date IS NOT DISTINCT FROM n.production_date)
+SELECT t.change_type, coalesce(count(j.change_type), 0) AS keys
+FROM (VALUES ('inserted'), ('deleted'), ('changed'), ('unchanged')) t(change_type)
+LEFT JOIN j ON j.change_type = t.change_type GROUP BY t.change_type
+"""

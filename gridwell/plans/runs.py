@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gridwell.functions.expressions import NUMBER_PATTERN, strip, to_double_or_null
 from gridwell.operators import audit as A
 from gridwell.operators.sequence import running_total
+from gridwell.plans.duckdb_sql import number_sql
 from gridwell.sources.tables import read_table
 
 FINISHED = (A.SUCCESS, A.FAILED)
@@ -302,3 +303,31 @@ SELECT source_name, CAST(date_trunc('month', event_at) AS DATE) AS month, count(
        max((epoch_us(recorded_at) - epoch_us(event_at)) / 3.6e9) AS max_lag_h
 FROM (SELECT DISTINCT * FROM run_events) GROUP BY ALL
 """
+
+_DETAIL_JSON = (
+    "CASE WHEN json_valid(d) AND json_type(d) = 'OBJECT' THEN CAST(d AS JSON) END"
+)
+_NUMERIC_JSON_TYPES = "('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT', 'UHUGEINT', 'INTEGER')"
+
+ISSUE_DETAIL_FIELDS_SQL = f"""
+WITH p AS (
+  SELECT issue_id,
+         regexp_replace(issue_detail, '([:\\[,][ \\t\\n\\r]*)(-?Infinity|NaN)([ \\t\\n\\r]*[,}}\\]])', '\\1null\\3', 'g') AS d
+  FROM quality_issues),
+j AS (SELECT issue_id, {_DETAIL_JSON} AS j FROM p)
+SELECT issue_id,
+  CASE WHEN json_type(j, '$.field_name') = 'VARCHAR' THEN json_extract_string(j, '$.field_name') END AS field_name,
+  CASE WHEN json_type(j, '$.operator') = 'VARCHAR' THEN json_extract_string(j, '$.operator') END AS operator,
+  CASE WHEN json_type(j, '$.production_date') = 'VARCHAR' THEN json_extract_string(j, '$.production_date') END AS production_date,
+  CASE WHEN json_type(j, '$.volume_m3') IN {_NUMERIC_JSON_TYPES}
+       THEN CASE WHEN isfinite(CAST(json_extract(j, '$.volume_m3') AS DOUBLE)) THEN CAST(json_extract(j, '$.volume_m3') AS DOUBLE) END
+       WHEN json_type(j, '$.volume_m3') = 'VARCHAR' THEN {number_sql("json_extract_string(j, '$.volume_m3')")} END AS volume_m3,
+  CASE WHEN json_type(j, '$.validation_errors') = 'VARCHAR' THEN json_extract_string(j, '$.validation_errors') END AS validation_errors
+FROM j
+"""
+
+ISSUES_BY_FIELD_NAME_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, field_name) AS INTEGER) AS rank, field_name, count(*) AS issues
+FROM ({ISSUE_DETAIL_FIELDS_SQL}) WHERE field_name IS NOT NULL
+GROUP BY field_name ORDER BY count(*) DESC, field_name LIMIT 20
+"""
