@@ -10,9 +10,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# White space as Python's str.strip() sees it: Unicode white space plus U+001C..U+001F.
-_EDGE_SPACE = r"(?U)^[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+$"
-_ONLY_SPACE = r"(?U)^[\s\x{1c}-\x{1f}]*$"
+# The 29 characters Python's str.isspace() accepts, in code-point order: tab, line feed,
+# vertical tab, form feed, carriage return, U+001C..U+001F, space, U+0085, no-break space,
+# U+1680, U+2000..U+200A, line and paragraph separators, U+202F, U+205F, U+3000.
+PY_WHITESPACE = (
+    "\u0009\u000a\u000b\u000c\u000d\u001c\u001d\u001e\u001f\u0020\u0085\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # A strictly numeric text: optional sign, digits with an optional fraction or a leading-dot
 # fraction, optional exponent.  No thousands separators, no type suffixes, no NaN/Infinity.
@@ -33,16 +38,17 @@ def _col(c) -> Column:
 def strip(c) -> Column:
     """Remove surrounding white space the way Python's ``str.strip()`` does.
 
-    Spark's ``trim`` removes only U+0020; this also removes tabs, line breaks, no-break and
-    em spaces, and the separators U+001C..U+001F.
+    Spark's one-argument ``trim`` removes only U+0020; trimming the whole set of Python
+    white-space characters also removes tabs, line breaks, no-break and em spaces, and the
+    separators U+001C..U+001F.
     """
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.trim(_col(c), F.lit(PY_WHITESPACE))
 
 
 def is_blank(c) -> Column:
     """True when the value is null, empty or only white space."""
     c = _col(c)
-    return c.isNull() | c.rlike(_ONLY_SPACE)
+    return c.isNull() | (strip(c) == F.lit(""))
 
 
 def to_double_or_null(c) -> Column:

@@ -80,76 +80,76 @@ def _cell_integer(cell: Column) -> Column:
     return F.when(cell.isNull(), F.lit(None).cast("long")).otherwise(F.coalesce(from_num, from_text))
 
 
-def year_columns(rows: DataFrame, titles: DataFrame, specs: Sequence[ReportSpec] = SPECS) -> DataFrame:
-    """Year columns of the header row under each title.
+def _scan_years(header: Column, lo: Column, hi: Column) -> Column:
+    """Year columns of a header row as an array of (col_idx, year, ordinal) in scan order.
 
     The scan runs from column 0 rightwards.  Before the first in-range year, cells without an
     integer and out-of-range integers are skipped; after it, a cell without an integer ends the
     scan and out-of-range integers are skipped.  Repeated years are kept.
-    Returns workbook, source_name, col_idx, year, ordinal (1-based scan order).
     """
-    header_at = titles.where(F.col("title_row_idx").isNotNull()).select(
-        "workbook", (F.col("title_row_idx") + spec_value(specs, "header_offset")).alias("row_idx")
-    )
-    header = rows.join(header_at, ["workbook", "row_idx"])
-    lo, hi = spec_value(specs, "year_min"), spec_value(specs, "year_max")
-    scanned = header.select(
-        "workbook",
-        "source_name",
-        lo.alias("__lo"),
-        hi.alias("__hi"),
-        F.transform("cells", lambda c, i: F.struct(i.alias("col_idx"), _cell_integer(c).alias("n"))).alias("__ints"),
-    )
+    ints = F.transform(header, lambda c, i: F.struct(i.alias("col_idx"), _cell_integer(c).alias("n")))
 
     def in_range(x):
-        return x.n.between(F.col("__lo"), F.col("__hi"))
-
-    scanned = scanned.withColumn(
-        "__first", F.array_min(F.transform(F.filter("__ints", in_range), lambda x: x.col_idx))
-    ).withColumn(
-        "__stop",
-        F.array_min(
-            F.transform(
-                F.filter("__ints", lambda x: (x.col_idx > F.col("__first")) & x.n.isNull()), lambda x: x.col_idx
-            )
+        return x.n.between(lo, hi)
+
+    first = F.array_min(F.transform(F.filter(ints, in_range), lambda x: x.col_idx))
+    stop = F.array_min(F.transform(F.filter(ints, lambda x: (x.col_idx > first) & x.n.isNull()), lambda x: x.col_idx))
+    kept = F.filter(ints, lambda x: in_range(x) & (x.col_idx >= first) & (stop.isNull() | (x.col_idx < stop)))
+    return F.transform(
+        kept,
+        lambda x, k: F.struct(
+            x.col_idx.cast("int").alias("col_idx"), x.n.cast("int").alias("year"), (k + 1).cast("int").alias("ordinal")
         ),
     )
-    kept = F.filter(
-        "__ints",
-        lambda x: in_range(x)
-        & (x.col_idx >= F.col("__first"))
-        & (F.col("__stop").isNull() | (x.col_idx < F.col("__stop"))),
-    )
-    return scanned.select("workbook", "source_name", F.posexplode(kept).alias("__pos", "__y")).select(
-        "workbook",
-        "source_name",
-        F.col("__y.col_idx").cast("int").alias("col_idx"),
-        F.col("__y.n").cast("int").alias("year"),
-        (F.col("__pos") + 1).cast("int").alias("ordinal"),
-    )
 
 
-def slice_section(rows: DataFrame, titles: DataFrame, specs: Sequence[ReportSpec] = SPECS) -> DataFrame:
-    """Data section bounds: from title + 3 up to (excluding) the first stop label.
+def report_bounds(rows: DataFrame, titles: DataFrame, specs: Sequence[ReportSpec] = SPECS) -> DataFrame:
+    """One row per titled workbook with everything positional about its report.
 
+    A single aggregation over the report rows joined to their title gives the header row's
+    cells and the first stop row; the year columns are then scanned from the header cells.
     The stop test strips and lower-cases the column-0 text and checks the spec's prefix;
     inner special spaces are left in place for this test.  section_end is null when there is
     no stop row (the section runs to the end of the sheet).
+    Returns workbook, source_name, title_row_idx, section_start, section_end, years.
     """
-    titled = titles.where(F.col("title_row_idx").isNotNull()).select(
-        "workbook", "title_row_idx", (F.col("title_row_idx") + spec_value(specs, "data_offset")).alias("section_start")
-    )
+    titled = titles.where(F.col("title_row_idx").isNotNull()).select("workbook", "title_row_idx")
+    joined = rows.join(titled, "workbook")
+    header_at = F.col("title_row_idx") + spec_value(specs, "header_offset")
+    start = F.col("title_row_idx") + spec_value(specs, "data_offset")
     label = _label_text()
-    candidates = rows.join(titled.select("workbook", "section_start"), "workbook").where(
-        F.col("row_idx") >= F.col("section_start")
+    is_stop = (
+        (F.col("row_idx") >= start)
+        & label.isNotNull()
+        & F.lower(strip(label)).startswith(spec_value(specs, "stop_prefix"))
     )
-    is_stop = label.isNotNull() & F.lower(strip(label)).startswith(spec_value(specs, "stop_prefix"))
-    stops = candidates.groupBy("workbook").agg(F.min(F.when(is_stop, F.col("row_idx"))).alias("section_end"))
-    return titled.join(stops, "workbook", "left").select(
-        "workbook", F.col("section_start").cast("int"), F.col("section_end").cast("int")
+    agg = joined.groupBy("workbook", "source_name", "title_row_idx").agg(
+        F.first(F.when(F.col("row_idx") == header_at, F.col("cells")), ignorenulls=True).alias("__header"),
+        F.min(F.when(is_stop, F.col("row_idx"))).alias("section_end"),
+    )
+    years = F.when(F.col("__header").isNotNull(), _scan_years(F.col("__header"), spec_value(specs, "year_min"), spec_value(specs, "year_max")))
+    return agg.select(
+        "workbook",
+        "source_name",
+        F.col("title_row_idx").cast("int"),
+        (F.col("title_row_idx") + spec_value(specs, "data_offset")).cast("int").alias("section_start"),
+        F.col("section_end").cast("int"),
+        F.coalesce(years, F.array().cast("array<struct<col_idx:int,year:int,ordinal:int>>")).alias("years"),
     )
 
 
+def year_columns(report: DataFrame) -> DataFrame:
+    """Year columns of each report: workbook, source_name, col_idx, year, ordinal (1-based)."""
+    return report.select("workbook", "source_name", F.explode("years").alias("__y")).select(
+        "workbook", "source_name", "__y.col_idx", "__y.year", "__y.ordinal"
+    )
+
+
+def slice_section(report: DataFrame) -> DataFrame:
+    """Data section bounds: from title + 3 up to (excluding) the first stop label."""
+    return report.select("workbook", "section_start", "section_end")
+
+
 def clean_label(label: Column) -> Column:
     """Strip, delete em and no-break spaces (joining the words around them), strip again."""
     return strip(F.translate(strip(label), LABEL_DELETED_CHARS, ""))
@@ -164,24 +164,27 @@ def _apply_aliases(cleaned: Column, specs: Sequence[ReportSpec]) -> Column:
     return cleaned if expr is None else expr.otherwise(cleaned)
 
 
-def normalize_labels(rows: DataFrame, sections: DataFrame, specs: Sequence[ReportSpec] = SPECS) -> DataFrame:
+def normalize_labels(rows: DataFrame, report: DataFrame, specs: Sequence[ReportSpec] = SPECS) -> DataFrame:
     """Section rows with a usable label, and the category name derived from it.
 
     Blank labels are skipped without ending the section.  Aliases apply to the cleaned,
-    case-sensitive label before upper-casing.  Keeps the row's cells for unpivoting.
-    Returns workbook, source_name, row_idx, label, field_name, cells.
+    case-sensitive label before upper-casing.  Keeps the row's cells and the report's year
+    columns for unpivoting.  Returns workbook, source_name, row_idx, label, field_name, cells, years.
     """
-    in_section = rows.join(sections, "workbook").where(
+    bounds = report.select("workbook", "section_start", "section_end", "years")
+    in_section = rows.join(bounds, "workbook").where(
         (F.col("row_idx") >= F.col("section_start"))
         & (F.col("section_end").isNull() | (F.col("row_idx") < F.col("section_end")))
     )
     label = _label_text()
     cleaned = clean_label(label)
     return (
-        in_section.select("workbook", "source_name", "row_idx", "cells", label.alias("label"), cleaned.alias("__clean"))
+        in_section.select(
+            "workbook", "source_name", "row_idx", "cells", "years", label.alias("label"), cleaned.alias("__clean")
+        )
         .where(F.col("label").isNotNull() & (F.col("__clean") != ""))
         .withColumn("field_name", F.upper(_apply_aliases(F.col("__clean"), specs)))
-        .select("workbook", "source_name", "row_idx", "label", "field_name", "cells")
+        .select("workbook", "source_name", "row_idx", "label", "field_name", "cells", "years")
     )
 
 
@@ -191,7 +194,7 @@ def cell_value(cell: Column) -> Column:
     return F.when(num.isNotNull(), to_double_or_null(num)).otherwise(parse_number(cell.getField("text")))
 
 
-def unpivot_years(labels: DataFrame, years: DataFrame, specs: Sequence[ReportSpec] = SPECS) -> DataFrame:
+def unpivot_years(labels: DataFrame, specs: Sequence[ReportSpec] = SPECS) -> DataFrame:
     """One record per kept row and year column that holds a number, in m3/d.
 
     Records of a workbook are numbered from 0 in (row_idx, year column) order; the numbering
@@ -199,10 +202,7 @@ def unpivot_years(labels: DataFrame, years: DataFrame, specs: Sequence[ReportSpe
     Returns workbook, source_name, row_id, row_idx, field_name, operator, production_date,
     volume_m3.  Negatives and duplicates stay.
     """
-    per_book = years.groupBy("workbook").agg(
-        F.array_sort(F.collect_list(F.struct("ordinal", "col_idx", "year"))).alias("__years")
-    )
-    values = labels.join(per_book, "workbook").select(
+    values = labels.select(
         "workbook",
         "source_name",
         "row_idx",
@@ -210,7 +210,7 @@ def unpivot_years(labels: DataFrame, years: DataFrame, specs: Sequence[ReportSpe
         F.explode(
             F.filter(
                 F.transform(
-                    "__years",
+                    "years",
                     lambda y: F.struct(
                         y.ordinal.alias("ordinal"),
                         y.year.alias("year"),
@@ -248,7 +248,7 @@ def unpivot_years(labels: DataFrame, years: DataFrame, specs: Sequence[ReportSpe
 def layout_status(
     grid: DataFrame,
     titles: DataFrame,
-    years: DataFrame,
+    report: DataFrame,
     records: DataFrame,
     specs: Sequence[ReportSpec] = SPECS,
 ) -> DataFrame:
@@ -259,7 +259,7 @@ def layout_status(
         .groupBy("workbook", "source_name")
         .agg(F.max((F.col("sheet") == spec_value(specs, "sheet")).cast("int")).alias("__has_sheet"))
     )
-    n_years = years.groupBy("workbook").agg(F.count(F.lit(1)).alias("__years"))
+    n_years = report.select("workbook", F.size("years").alias("__years"))
     n_records = records.groupBy("workbook").agg(F.count(F.lit(1)).alias("__records"))
     joined = (
         books.join(titles.select("workbook", "title_row_idx"), "workbook", "left")
@@ -282,6 +282,7 @@ class Reshaped:
 
     rows: DataFrame
     titles: DataFrame
+    report: DataFrame
     years: DataFrame
     sections: DataFrame
     labels: DataFrame
@@ -293,12 +294,11 @@ def reshape(grid: DataFrame, specs: Sequence[ReportSpec] = SPECS) -> Reshaped:
     """Build every reshaping stage over ``grid`` (workbook, sheet, row_idx, cells, source_name)."""
     rows = table_rows(grid, specs)
     titles = locate_table(rows, specs)
-    years = year_columns(rows, titles, specs)
-    sections = slice_section(rows, titles, specs)
-    labels = normalize_labels(rows, sections, specs)
-    records = unpivot_years(labels, years, specs)
-    layout = layout_status(grid, titles, years, records, specs)
-    return Reshaped(rows, titles, years, sections, labels, records, layout)
+    report = report_bounds(rows, titles, specs)
+    labels = normalize_labels(rows, report, specs)
+    records = unpivot_years(labels, specs)
+    layout = layout_status(grid, titles, report, records, specs)
+    return Reshaped(rows, titles, report, year_columns(report), slice_section(report), labels, records, layout)
 
 
 def clean_records(records: DataFrame) -> DataFrame:

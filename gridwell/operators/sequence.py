@@ -38,7 +38,8 @@ def running_total(
     arbitrarily, as with ``row_number``.  ``exclusive`` gives the sum of the earlier rows only.
     """
     group_cols, block_cols = list(group_cols), list(block_cols)
-    keyed = df.withColumn("__v", value)
+    # One exchange by block: the block totals and the within-block ranks both reuse it.
+    keyed = df.withColumn("__v", value).repartition(*[F.col(c) for c in group_cols + block_cols])
     totals = keyed.groupBy(*group_cols, *block_cols).agg(F.sum("__v").alias("__block_sum"))
     over_blocks = (
         Window.partitionBy(*group_cols).orderBy(*block_cols).rowsBetween(Window.unboundedPreceding, -1)

@@ -51,10 +51,13 @@ def parsed_date(df: DataFrame) -> Column:
     return value_as_date("production_date", df.schema["production_date"].dataType)
 
 
-def row_rules(df: DataFrame) -> list[tuple[str, Column]]:
-    """The six row-level rules as (name, failing condition), in rule order."""
-    volume = parsed_volume(df)
-    date = parsed_date(df)
+def row_rules(df: DataFrame, volume: Column | None = None, date: Column | None = None) -> list[tuple[str, Column]]:
+    """The six row-level rules as (name, failing condition), in rule order.
+
+    ``volume`` and ``date`` may name already parsed columns, so that parsing runs once.
+    """
+    volume = parsed_volume(df) if volume is None else volume
+    date = parsed_date(df) if date is None else date
     return [
         (MISSING_FIELD_NAME, is_blank("field_name")),
         (MISSING_OPERATOR, is_blank("operator")),
@@ -83,9 +86,15 @@ def duplicate_group_size(df: DataFrame, scope: Sequence[str] = ("source_name",),
 
 
 def tag(df: DataFrame, scope: Sequence[str] = ("source_name",)) -> DataFrame:
-    """Add ``errors``: every rule the record fails, in rule order (empty when valid)."""
-    with_dups = duplicate_group_size(df, scope)
-    flags = [F.when(cond, F.lit(name)) for name, cond in row_rules(with_dups)]
+    """Add ``errors``: every rule the record fails, in rule order (empty when valid).
+
+    Also adds ``parsed_volume`` and ``parsed_date`` (each parsed once per row).
+    """
+    with_dups = duplicate_group_size(df, scope).withColumns(
+        {"parsed_volume": parsed_volume(df), "parsed_date": parsed_date(df)}
+    )
+    rules = row_rules(with_dups, F.col("parsed_volume"), F.col("parsed_date"))
+    flags = [F.when(cond, F.lit(name)) for name, cond in rules]
     flags.append(F.when(F.col("group_size").isNotNull(), F.lit(DUPLICATE_RECORD)))
     return with_dups.withColumn("errors", F.array_compact(F.array(*flags)))
 
@@ -106,22 +115,23 @@ def rule_failures(df: DataFrame, rule: str) -> DataFrame:
     )
 
 
+_TAG_COLUMNS = ("errors", "group_size", "parsed_volume", "parsed_date")
+
+
 def valid_rows(tagged: DataFrame) -> DataFrame:
     """Records without errors, with volume and date typed; other columns untouched."""
-    volume = parsed_volume(tagged)
-    date = parsed_date(tagged)
-    keep = [c for c in tagged.columns if c not in ("errors", "group_size")]
+    keep = [c for c in tagged.columns if c not in _TAG_COLUMNS]
     return (
         tagged.where(F.size("errors") == 0)
-        .withColumn("volume_m3", volume)
-        .withColumn("production_date", date)
+        .withColumn("volume_m3", F.col("parsed_volume"))
+        .withColumn("production_date", F.col("parsed_date"))
         .select(*keep)
     )
 
 
 def rejected_rows(tagged: DataFrame) -> DataFrame:
     """Records with errors, unchanged, plus ``validation_errors`` joined by ';' in rule order."""
-    keep = [c for c in tagged.columns if c not in ("errors", "group_size")]
+    keep = [c for c in tagged.columns if c not in _TAG_COLUMNS]
     return tagged.where(F.size("errors") > 0).select(*keep, F.array_join("errors", ";").alias("validation_errors"))
 
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridwell.sources.tables import read_table
+from gridwell.sources.tables import read_table, spread
 from gridwell.sources.workbooks import check_files, decode_files
 
 
 def landing(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "workbook_files")
+    """Landing files; decoding is CPU-bound, so a table in few splits is spread over cores."""
+    return spread(read_table(spark, base, "workbook_files"))
 
 
 def check_inputs(spark: SparkSession, base: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gridwell.functions.expressions import strip
 from gridwell.operators import validate as V
 from gridwell.plans.duckdb_sql import blank_sql, number_sql, strip_sql
-from gridwell.sources.tables import read_table
+from gridwell.sources.tables import read_table, spread
 
 STAGED_COLUMNS = (
     "workbook",
@@ -27,7 +27,8 @@ STAGED_COLUMNS = (
 
 
 def staged(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "staged_records")
+    """Submitted records; parsing every row is CPU-bound, so small tables are spread."""
+    return spread(read_table(spark, base, "staged_records"))
 
 
 def tagged(spark: SparkSession, base: str) -> DataFrame:

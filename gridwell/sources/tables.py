@@ -25,6 +25,18 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table stored in fewer splits than the session has cores over all cores.
+
+    Row-level work on such a table (parsing, decoding) would otherwise run in one task.  A
+    large table already scans in many splits and is returned unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
