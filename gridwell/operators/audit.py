@@ -81,7 +81,7 @@ def dedupe_events(events: DataFrame) -> DataFrame:
 
 
 def event_rows(spark: SparkSession, rows: Sequence[dict]) -> DataFrame:
-    """Build run events from a few driver-side audit rows (one per start or finish)."""
+    """Build run events from a few audit rows made on the Spark driver (one per start or finish)."""
     ordered = [tuple(r.get(f.name) for f in RUN_EVENT.fields) for r in rows]
     return spark.createDataFrame(ordered, RUN_EVENT)
 

@@ -252,7 +252,7 @@ def layout_status(
     records: DataFrame,
     specs: Sequence[ReportSpec] = SPECS,
 ) -> DataFrame:
-    """Layout verdict per workbook: the first of missing_sheet, no_title, no_year_columns,
+    """Layout status per workbook: the first of missing_sheet, no_title, no_year_columns,
     no_records that applies, else ok."""
     books = (
         grid.where(_known(specs))

@@ -1,4 +1,4 @@
-"""Shared fragments of the DuckDB reference SQL kept beside the queries.
+"""Shared fragments of the DuckDB oracle SQL kept beside the queries.
 
 White space follows Python's str.isspace (Unicode separators, ASCII controls 9-13,
 U+001C..U+001F, U+0085).

@@ -15,7 +15,7 @@ def landing(spark: SparkSession, base: str) -> DataFrame:
 
 
 def check_inputs(spark: SparkSession, base: str) -> DataFrame:
-    """Input status of every landing file, judged before any decoding."""
+    """Input status of every landing file, checked before any decoding."""
     return check_files(landing(spark, base))
 
 

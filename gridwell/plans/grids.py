@@ -53,7 +53,7 @@ def unpivot_years(spark: SparkSession, base: str) -> DataFrame:
 
 
 def layout_errors(spark: SparkSession, base: str) -> DataFrame:
-    """Layout verdict of every workbook."""
+    """Layout status of every workbook."""
     return reshaped(spark, base).layout
 
 
@@ -204,8 +204,8 @@ def refresh_change_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
-# Independent statements of what the queries above return, over the stored tables
+# ---------------------------------------------------------------- oracle SQL (DuckDB)
+# DuckDB statements of what the queries above return, used by the tests as an oracle, over the stored tables
 # registered as views under their own names.  DuckDB lists are 1-based.
 
 _SPEC = {

@@ -104,8 +104,8 @@ def check_constraints(spark: SparkSession, base: str) -> DataFrame:
     return out
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
-# Independent statements of what the queries above return, over the stored tables
+# ---------------------------------------------------------------- oracle SQL (DuckDB)
+# DuckDB statements of what the queries above return, used by the tests as an oracle, over the stored tables
 # registered as views under their own names.
 
 OIL_PRODUCTION_BY_YEAR_SQL = """

@@ -219,8 +219,8 @@ def staged_monthly_volume(spark: SparkSession, base: str) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("records"), F.sum("volume_m3").alias("total_volume_m3"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
-# Independent statements of what the queries above return, over the stored tables
+# ---------------------------------------------------------------- oracle SQL (DuckDB)
+# DuckDB statements of what the queries above return, used by the tests as an oracle, over the stored tables
 # registered as views under their own names.  White space follows Python's str.isspace.
 
 _NUM = number_sql("volume_m3")

@@ -1,4 +1,4 @@
-"""Every query that has reference SQL beside it returns exactly what DuckDB returns."""
+"""Every query that has oracle SQL beside it returns exactly what DuckDB returns."""
 
 import pytest
 
@@ -25,7 +25,7 @@ def duck_sf001(sf001):
 
 
 @pytest.mark.parametrize("query, sql", pairs())
-def test_matches_reference_sql(spark, sf001, duck_sf001, query, sql):
+def test_matches_oracle_sql(spark, sf001, duck_sf001, query, sql):
     spark_only, duck_only = oracle.compare(query(spark, sf001), duck_sf001, sql)
     assert not spark_only and not duck_only, (list(spark_only)[:3], list(duck_only)[:3])
 
