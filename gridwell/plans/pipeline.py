@@ -34,6 +34,7 @@ from gridwell.operators.sequence import block_of, number_rows
 from gridwell.schemas import GRID, ISSUE, PRODUCTION, RUN_EVENT
 from gridwell.session import new_work_dir
 from gridwell.sources import sinks
+from gridwell.sources.tables import table_exists
 from gridwell.sources.workbooks import check_files, decode_files
 from gridwell.sources.xlsx import OK
 from gridwell.specs import SPECS, ReportSpec, spec_for
@@ -94,6 +95,28 @@ class Warehouse:
         return sinks.read_or_empty(spark, self.path(spec.target_table), PRODUCTION)
 
 
+TABLE_SCHEMAS = {
+    "oil_production": PRODUCTION,
+    "gas_production": PRODUCTION,
+    "run_events": RUN_EVENT,
+    "quality_issues": ISSUE,
+}
+
+
+def create_tables(spark: SparkSession, warehouse: Warehouse) -> list[str]:
+    """Declare the four typed tables as empty Parquet tables where they do not exist yet.
+
+    Existing tables are left as they are.  Returns the names of the tables created.
+    """
+    created = []
+    for name, schema in TABLE_SCHEMAS.items():
+        path = warehouse.path(name)
+        if not table_exists(spark, path):
+            spark.createDataFrame([], schema).write.parquet(path)
+            created.append(name)
+    return created
+
+
 # ---------------------------------------------------------------- run log
 
 def _event_frame(spark: SparkSession, event: dict) -> DataFrame:
@@ -512,6 +535,7 @@ __all__ = [
     "RunFailed",
     "Warehouse",
     "append_issues",
+    "create_tables",
     "dedupe_run_events",
     "finish_run",
     "purge_runs",

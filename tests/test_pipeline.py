@@ -199,3 +199,10 @@ def test_quarantine_laws(spark, workdir, sf001):
     assert spark.read.parquet(wh.path("valid_records")).count() + spark.read.parquet(wh.path("rejected_records")).count() == staged.count()
     runs = wh.events(spark).where(F.col("seq") == 1).collect()
     assert len(runs) == len(summary) and {r["status"] for r in runs} == {"success"}
+
+
+def test_create_tables_is_idempotent(spark, workdir):
+    wh = P.Warehouse(workdir)
+    assert sorted(P.create_tables(spark, wh)) == ["gas_production", "oil_production", "quality_issues", "run_events"]
+    assert P.create_tables(spark, wh) == []
+    assert wh.events(spark).count() == 0 and wh.production(spark, CRUDE_OIL).columns[0] == "id"
