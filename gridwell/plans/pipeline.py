@@ -276,7 +276,11 @@ def run_source(
     rows_extracted = 0
     try:
         shaped = R.reshape(source_grid, (spec,))
-        layout = {r["status"]: r["n"] for r in shaped.layout.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
+        # Unpivot once; the layout check and the load both read this staged copy.
+        shaped.records.write.mode("overwrite").parquet(f"{work}/unpivoted")
+        unpivoted = spark.read.parquet(f"{work}/unpivoted")
+        layout_df = R.layout_status(source_grid, shaped.titles, shaped.report, unpivoted, (spec,))
+        layout = {r["status"]: r["n"] for r in layout_df.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
         if layout.get(R.MISSING_SHEET):
             message = f"{layout[R.MISSING_SHEET]} workbook(s) of {spec.source_name} lack the {spec.sheet} sheet"
             result = _fail(spark, warehouse, run_id, 0, message, clock)
@@ -289,7 +293,7 @@ def run_source(
             raise RunFailed(message, result)
         if not layout:
             rows_extracted = 0
-        records = R.clean_records(shaped.records)
+        records = R.clean_records(unpivoted)
         records.write.mode("overwrite").parquet(f"{work}/records")
         records = spark.read.parquet(f"{work}/records")
         tagged = V.tag(records)
