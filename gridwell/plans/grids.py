@@ -196,6 +196,13 @@ def assign_ids(spark: SparkSession, base: str) -> DataFrame:
     return number_loads(conform_production(spark, base)).select("source_name", "workbook", "row_id", "id")
 
 
+def validate_records(spark: SparkSession, base: str) -> DataFrame:
+    """Dry run of the load's validation: per report source, records after reshaping, how many
+    would load, how many the duplicate rule would reject, the error rate and errors by type."""
+    summary = V.summary_with_types(V.tag(_both_sources(spark, base)))
+    return summary.select("source_name", "rows_extracted", "rows_valid", "rows_rejected", "error_rate", "errors_by_type")
+
+
 def refresh_change_summary(spark: SparkSession, base: str) -> DataFrame:
     """What the next crude oil refresh would insert, delete, change and keep."""
     current = read_table(spark, base, "oil_production")
@@ -396,3 +403,16 @@ SELECT t.change_type, coalesce(count(j.change_type), 0) AS keys
 FROM (VALUES ('inserted'), ('deleted'), ('changed'), ('unchanged')) t(change_type)
 LEFT JOIN j ON j.change_type = t.change_type GROUP BY t.change_type
 """
+
+VALIDATE_RECORDS_SQL = f"""
+WITH t AS (SELECT 'crude_oil' AS source_name, * FROM ({TRANSFORM_OIL_SQL})
+           UNION ALL SELECT 'natural_gas' AS source_name, * FROM ({TRANSFORM_GAS_SQL})),
+k AS (SELECT source_name, count(*) OVER (PARTITION BY source_name, field_name, operator, production_date) AS n FROM t),
+c AS (SELECT source_name, count(*) AS rows_extracted, count(*) FILTER (WHERE n = 1) AS rows_valid,
+             count(*) FILTER (WHERE n > 1) AS rows_rejected FROM k GROUP BY source_name)
+SELECT source_name, rows_extracted, rows_valid, rows_rejected,
+       CAST(round_even(CAST(CAST(rows_rejected AS DOUBLE) / rows_extracted AS DECIMAL(38, 30)), 4) AS DOUBLE) AS error_rate,
+       CASE WHEN rows_rejected > 0 THEN MAP {{'duplicate_record': rows_rejected}}
+            ELSE CAST(MAP {{}} AS MAP(VARCHAR, BIGINT)) END AS errors_by_type
+FROM c
+"""
