@@ -34,7 +34,7 @@ from gridwell.operators.sequence import block_of, number_rows
 from gridwell.schemas import GRID, ISSUE, PRODUCTION, RUN_EVENT
 from gridwell.session import new_work_dir
 from gridwell.sources import sinks
-from gridwell.sources.tables import table_exists
+from gridwell.sources.tables import spread, table_exists
 from gridwell.sources.workbooks import check_files, decode_files
 from gridwell.sources.xlsx import OK
 from gridwell.specs import SPECS, ReportSpec, spec_for
@@ -166,6 +166,44 @@ def finish_run(
     return warehouse.events(spark).where((F.col("run_id") == run_id) & (F.col("seq") == 1) & (F.col("event_at") == F.lit(at)))
 
 
+def start_runs(
+    spark: SparkSession, warehouse: Warehouse, sources: Sequence[str], clock: Clock | dt.datetime | None = None
+) -> dict[str, str]:
+    """Open one run per source with a single append to the log; returns source -> run id."""
+    ids = {source: str(uuid.uuid4()) for source in sources}
+    if not ids:
+        return ids
+    while warehouse.events(spark).where(F.col("run_id").isin(list(ids.values()))).limit(1).count():
+        ids = {source: str(uuid.uuid4()) for source in sources}
+    at = as_clock(clock)()
+    events = A.event_rows(spark, [A.start_event(rid, source, at) for source, rid in ids.items()])
+    sinks.append(events, warehouse.path("run_events"))
+    return ids
+
+
+def finish_runs(spark: SparkSession, warehouse: Warehouse, finishes: Sequence[dict], clock: Clock | dt.datetime | None = None) -> None:
+    """Close several runs with a single append.  Each dict holds run_id, source_name, status
+    and optionally the counters, error_rate and error_message."""
+    if not finishes:
+        return
+    at = as_clock(clock)()
+    events = [
+        A.finish_event(
+            f["run_id"],
+            f["source_name"],
+            f["status"],
+            at,
+            f.get("rows_extracted", 0),
+            f.get("rows_loaded", 0),
+            f.get("rows_rejected", 0),
+            f.get("error_rate", 0.0),
+            f.get("error_message"),
+        )
+        for f in finishes
+    ]
+    sinks.append(A.event_rows(spark, events), warehouse.path("run_events"))
+
+
 def run_state(spark: SparkSession, warehouse: Warehouse, run_ids: Sequence[str]) -> DataFrame:
     """Current state of the given runs, folded from the log as read back."""
     runs = A.current_runs(warehouse.events(spark).where(F.col("run_id").isin(list(run_ids))))
@@ -452,14 +490,12 @@ def quarantine_staged_records(
     clock = as_clock(clock)
     work = new_work_dir(spark, "quarantine")
     try:
-        tagged = V.tag(staged)
+        tagged = V.tag(spread(staged))
         tagged.write.mode("overwrite").parquet(f"{work}/tagged")
         tagged = spark.read.parquet(f"{work}/tagged")
         summary = V.summary_with_types(tagged)
         rows = summary.collect()
-        run_ids = {}
-        for row in rows:
-            run_ids[row["source_name"]] = start_run(spark, warehouse, row["source_name"], clock).first()["run_id"]
+        run_ids = start_runs(spark, warehouse, [row["source_name"] for row in rows], clock)
         run_col = None
         for source, rid in run_ids.items():
             cond = F.col("source_name") == source
@@ -473,18 +509,23 @@ def quarantine_staged_records(
                 warehouse.path("rejected_records")
             )
             append_issues(spark, warehouse, rejected, run_ids, clock)
-        for row in rows:
-            finish_run(
-                spark,
-                warehouse,
-                run_ids[row["source_name"]],
-                A.SUCCESS,
-                rows_extracted=row["rows_extracted"],
-                rows_loaded=row["rows_valid"],
-                rows_rejected=row["rows_rejected"],
-                error_rate=row["error_rate"],
-                clock=clock,
-            )
+        finish_runs(
+            spark,
+            warehouse,
+            [
+                {
+                    "run_id": run_ids[row["source_name"]],
+                    "source_name": row["source_name"],
+                    "status": A.SUCCESS,
+                    "rows_extracted": row["rows_extracted"],
+                    "rows_loaded": row["rows_valid"],
+                    "rows_rejected": row["rows_rejected"],
+                    "error_rate": row["error_rate"],
+                }
+                for row in rows
+            ],
+            clock,
+        )
         return spark.createDataFrame(
             [
                 (r["source_name"], r["rows_extracted"], r["rows_valid"], r["rows_rejected"], r["error_rate"], r["errors_by_type"])
@@ -542,6 +583,7 @@ __all__ = [
     "create_tables",
     "dedupe_run_events",
     "finish_run",
+    "finish_runs",
     "purge_runs",
     "quarantine_staged_records",
     "refresh_from_workbook_files",
@@ -551,4 +593,5 @@ __all__ = [
     "run_source",
     "spec_for",
     "start_run",
+    "start_runs",
 ]
