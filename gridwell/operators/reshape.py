@@ -194,6 +194,26 @@ def cell_value(cell: Column) -> Column:
     return F.when(num.isNotNull(), to_double_or_null(num)).otherwise(parse_number(cell.getField("text")))
 
 
+def _row_values() -> Column:
+    """(ordinal, year, value) of a label row for each year column whose cell holds a number."""
+    return F.filter(
+        F.transform(
+            "years",
+            lambda y: F.struct(
+                y.ordinal.alias("ordinal"),
+                y.year.alias("year"),
+                cell_value(F.get(F.col("cells"), y.col_idx)).alias("value"),
+            ),
+        ),
+        lambda v: v.value.isNotNull(),
+    )
+
+
+def record_counts(labels: DataFrame) -> DataFrame:
+    """Number of records each workbook yields, counted from its label rows without unpivoting."""
+    return labels.groupBy("workbook").agg(F.sum(F.size(_row_values())).alias("records"))
+
+
 def unpivot_years(labels: DataFrame, specs: Sequence[ReportSpec] = SPECS) -> DataFrame:
     """One record per kept row and year column that holds a number, in m3/d.
 
@@ -207,19 +227,7 @@ def unpivot_years(labels: DataFrame, specs: Sequence[ReportSpec] = SPECS) -> Dat
         "source_name",
         "row_idx",
         "field_name",
-        F.explode(
-            F.filter(
-                F.transform(
-                    "years",
-                    lambda y: F.struct(
-                        y.ordinal.alias("ordinal"),
-                        y.year.alias("year"),
-                        cell_value(F.get(F.col("cells"), y.col_idx)).alias("value"),
-                    ),
-                ),
-                lambda v: v.value.isNotNull(),
-            )
-        ).alias("__v"),
+        F.explode(_row_values()).alias("__v"),
     )
     records = values.select(
         "workbook",
@@ -249,18 +257,18 @@ def layout_status(
     grid: DataFrame,
     titles: DataFrame,
     report: DataFrame,
-    records: DataFrame,
+    counts: DataFrame,
     specs: Sequence[ReportSpec] = SPECS,
 ) -> DataFrame:
     """Layout status per workbook: the first of missing_sheet, no_title, no_year_columns,
-    no_records that applies, else ok."""
+    no_records that applies, else ok.  ``counts`` holds (workbook, records)."""
     books = (
         grid.where(_known(specs))
         .groupBy("workbook", "source_name")
         .agg(F.max((F.col("sheet") == spec_value(specs, "sheet")).cast("int")).alias("__has_sheet"))
     )
     n_years = report.select("workbook", F.size("years").alias("__years"))
-    n_records = records.groupBy("workbook").agg(F.count(F.lit(1)).alias("__records"))
+    n_records = counts.select("workbook", F.col("records").alias("__records"))
     joined = (
         books.join(titles.select("workbook", "title_row_idx"), "workbook", "left")
         .join(n_years, "workbook", "left")
@@ -297,7 +305,7 @@ def reshape(grid: DataFrame, specs: Sequence[ReportSpec] = SPECS) -> Reshaped:
     report = report_bounds(rows, titles, specs)
     labels = normalize_labels(rows, report, specs)
     records = unpivot_years(labels, specs)
-    layout = layout_status(grid, titles, report, records, specs)
+    layout = layout_status(grid, titles, report, record_counts(labels), specs)
     return Reshaped(rows, titles, report, year_columns(report), slice_section(report), labels, records, layout)
 
 

@@ -317,7 +317,8 @@ def run_source(
         # Unpivot once; the layout check and the load both read this staged copy.
         shaped.records.write.mode("overwrite").parquet(f"{work}/unpivoted")
         unpivoted = spark.read.parquet(f"{work}/unpivoted")
-        layout_df = R.layout_status(source_grid, shaped.titles, shaped.report, unpivoted, (spec,))
+        counts = unpivoted.groupBy("workbook").agg(F.count(F.lit(1)).alias("records"))
+        layout_df = R.layout_status(source_grid, shaped.titles, shaped.report, counts, (spec,))
         layout = {r["status"]: r["n"] for r in layout_df.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
         if layout.get(R.MISSING_SHEET):
             message = f"{layout[R.MISSING_SHEET]} workbook(s) of {spec.source_name} lack the {spec.sheet} sheet"
