@@ -116,3 +116,14 @@ def round_half_even(c, places: int) -> Column:
     result = rounded / F.lit(k)
     # keep NaN/inf/null as they are
     return F.when(F.isnan(x) | (F.abs(x) == F.lit(float("inf"))), x).otherwise(result)
+
+
+def ntz_literal(value) -> Column:
+    """A timestamp-without-zone literal from a naive datetime, independent of any time zone."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast(T.TimestampNTZType())
+
+
+def epoch_micros(c) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a timestamp without zone, zone-independent."""
+    epoch = F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType())
+    return F.timestamp_diff("MICROSECOND", epoch, _col(c).cast(T.TimestampNTZType()))

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridwell.functions.expressions import epoch_micros
 from gridwell.schemas import RUN_EVENT
 
 RUNNING, SUCCESS, FAILED = "running", "success", "failed"
@@ -20,9 +21,9 @@ _FINISH_FIELDS = ("status", "rows_extracted", "rows_loaded", "rows_rejected", "e
 
 
 def micros(c) -> Column:
-    """Microseconds since the epoch of a timestamp (session time zone UTC)."""
+    """Microseconds since the epoch of a timestamp without zone."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.unix_micros(col.cast("timestamp"))
+    return epoch_micros(col)
 
 
 def seconds_between(later, earlier) -> Column:

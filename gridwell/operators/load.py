@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridwell.functions.expressions import ntz_literal
 from gridwell.operators.sequence import block_of, number_rows
 from gridwell.schemas import ISSUE_LIMITS, PRODUCTION_LIMITS, RUN_LIMITS
 
@@ -28,7 +29,7 @@ def conform_production(valid: DataFrame, loaded_at: dt.datetime, province: str =
         F.col("production_date").cast("date"),
         F.col("volume_m3").cast("decimal(15,2)").alias("volume_m3"),
         F.lit(province).alias("province"),
-        F.lit(loaded_at).cast("timestamp_ntz").alias("loaded_at"),
+        ntz_literal(loaded_at).alias("loaded_at"),
     )
 
 

@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridwell.functions.expressions import ntz_literal
 from gridwell.operators import audit as A
 from gridwell.operators import reshape as R
 from gridwell.operators import validate as V
@@ -138,7 +139,7 @@ def start_run(
             run_id = str(uuid.uuid4())
     at = as_clock(clock)()
     sinks.append(_event_frame(spark, A.start_event(run_id, source_name, at)), warehouse.path("run_events"))
-    return warehouse.events(spark).where((F.col("run_id") == run_id) & (F.col("seq") == 0) & (F.col("event_at") == F.lit(at)))
+    return warehouse.events(spark).where((F.col("run_id") == run_id) & (F.col("seq") == 0) & (F.col("event_at") == ntz_literal(at)))
 
 
 def finish_run(
@@ -163,7 +164,7 @@ def finish_run(
         run_id, first["source_name"], status, at, rows_extracted, rows_loaded, rows_rejected, error_rate, error_message
     )
     sinks.append(_event_frame(spark, event), warehouse.path("run_events"))
-    return warehouse.events(spark).where((F.col("run_id") == run_id) & (F.col("seq") == 1) & (F.col("event_at") == F.lit(at)))
+    return warehouse.events(spark).where((F.col("run_id") == run_id) & (F.col("seq") == 1) & (F.col("event_at") == ntz_literal(at)))
 
 
 def start_runs(
@@ -236,7 +237,7 @@ def append_issues(
         run_col = chosen
     else:
         run_col = F.lit(run_id)
-    rows = V.issue_rows(rejected, run_col, F.lit(at).cast("timestamp_ntz")).drop("issue_id")
+    rows = V.issue_rows(rejected, run_col, ntz_literal(at)).drop("issue_id")
     row_num = F.col("row_identifier").try_cast("long")
     keyed = rows.withColumn("__row", F.coalesce(row_num, F.lit(0))).withColumn("__blk", block_of("__row"))
     base = warehouse.issues(spark).agg(F.max("issue_id")).first()[0] or 0
@@ -251,7 +252,7 @@ def append_issues(
         "created_at",
     )
     sinks.append(added, warehouse.path("quality_issues"))
-    return warehouse.issues(spark).where(F.col("issue_id") > F.lit(base)).where(F.col("created_at") == F.lit(at))
+    return warehouse.issues(spark).where(F.col("issue_id") > F.lit(base)).where(F.col("created_at") == ntz_literal(at))
 
 
 # ---------------------------------------------------------------- production tables

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridwell.functions.expressions import NUMBER_PATTERN, strip, to_double_or_null
+from gridwell.functions.expressions import NUMBER_PATTERN, ntz_literal, strip, to_double_or_null
 from gridwell.operators import audit as A
 from gridwell.operators.sequence import running_total
 from gridwell.plans.duckdb_sql import number_sql
@@ -110,7 +110,7 @@ def stale_running_runs(
     runs = A.current_runs(log).where(F.col("status") == A.RUNNING)
     if clock is None:
         clock = log.agg(F.max("recorded_at")).first()[0]
-    runs = runs.withColumn("__t", F.lit(clock).cast("timestamp_ntz"))
+    runs = runs.withColumn("__t", ntz_literal(clock))
     open_h = A.seconds_between("__t", "started_at") / F.lit(3600.0)
     return runs.where(F.col("started_at").isNotNull() & (open_h >= F.lit(hours))).select(
         "run_id", "source_name", "started_at", open_h.alias("hours_open")

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridwell.functions.expressions import strip
+from gridwell.functions.expressions import ntz_literal, strip
 from gridwell.operators import validate as V
 from gridwell.plans.duckdb_sql import blank_sql, number_sql, strip_sql
 from gridwell.sources.tables import read_table, spread
@@ -106,7 +106,7 @@ def explode_issues(
     rejected = V.rejected_rows(tagged(spark, base)).select(*STAGED_COLUMNS, "validation_errors")
     at = clock or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     run_id = source_run_ids(run_ids, uuid.uuid4().hex)
-    return V.issue_rows(rejected, run_id, F.lit(at).cast("timestamp_ntz"))
+    return V.issue_rows(rejected, run_id, ntz_literal(at))
 
 
 def errors_by_type(spark: SparkSession, base: str) -> DataFrame:
