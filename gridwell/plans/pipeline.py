@@ -32,13 +32,13 @@ from gridwell.operators.load import (
     production_rows,
 )
 from gridwell.operators.sequence import block_of, number_rows
-from gridwell.schemas import GRID, ISSUE, PRODUCTION, RUN_EVENT
+from gridwell.schemas import ISSUE, PRODUCTION, RUN_EVENT
 from gridwell.session import new_work_dir
 from gridwell.sources import sinks
 from gridwell.sources.tables import spread, table_exists
 from gridwell.sources.workbooks import check_files, decode_files
 from gridwell.sources.xlsx import OK
-from gridwell.specs import SPECS, ReportSpec, spec_for
+from gridwell.specs import SPECS, ReportSpec
 
 Clock = Callable[[], dt.datetime]
 
@@ -578,7 +578,6 @@ def purge_runs(spark: SparkSession, warehouse: Warehouse, statuses: Sequence[str
 
 
 __all__ = [
-    "GRID",
     "RunFailed",
     "Warehouse",
     "append_issues",
@@ -593,7 +592,6 @@ __all__ = [
     "resume_after_failure",
     "run_all_sources",
     "run_source",
-    "spec_for",
     "start_run",
     "start_runs",
 ]
