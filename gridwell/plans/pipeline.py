@@ -312,9 +312,9 @@ def run_source(
     run_id = start["run_id"]
     source_grid = grid.where(F.col("source_name") == spec.source_name)
     work = new_work_dir(spark, f"run-{spec.source_name}")
-    rows_extracted = 0
+    rows_extracted = None
+    shaped = R.reshape(source_grid, (spec,))
     try:
-        shaped = R.reshape(source_grid, (spec,))
         # Unpivot once; the layout check and the load both read this staged copy.
         shaped.records.write.mode("overwrite").parquet(f"{work}/unpivoted")
         unpivoted = spark.read.parquet(f"{work}/unpivoted")
@@ -331,8 +331,6 @@ def run_source(
             message = "layout errors: " + ", ".join(f"{k}={v}" for k, v in sorted(bad.items()))
             result = _fail(spark, warehouse, run_id, rows_extracted, message, clock)
             raise RunFailed(message, result)
-        if not layout:
-            rows_extracted = 0
         records = R.clean_records(unpivoted)
         records.write.mode("overwrite").parquet(f"{work}/records")
         records = spark.read.parquet(f"{work}/records")
@@ -363,6 +361,12 @@ def run_source(
     except RunFailed:
         raise
     except Exception as exc:
+        if rows_extracted is None:
+            # Failed before validation returned: report the report-sheet rows read.
+            try:
+                rows_extracted = shaped.rows.count()
+            except Exception:
+                rows_extracted = 0
         message = f"{type(exc).__name__}: {exc}"
         result = _fail(spark, warehouse, run_id, rows_extracted, message, clock)
         raise RunFailed(message, result) from exc

@@ -206,3 +206,17 @@ def test_create_tables_is_idempotent(spark, workdir):
     assert sorted(P.create_tables(spark, wh)) == ["gas_production", "oil_production", "quality_issues", "run_events"]
     assert P.create_tables(spark, wh) == []
     assert wh.events(spark).count() == 0 and wh.production(spark, CRUDE_OIL).columns[0] == "id"
+
+
+def test_failure_during_reshaping_reports_grid_rows(spark, workdir, monkeypatch):
+    wh = P.Warehouse(workdir)
+    grid = good_grid(spark)
+
+    def broken(records):
+        raise RuntimeError("cleanup failed")
+
+    monkeypatch.setattr(P.R, "clean_records", broken)
+    with pytest.raises(P.RunFailed) as err:
+        P.run_source(spark, grid, CRUDE_OIL, wh, clock=clock())
+    row = err.value.result.first()
+    assert (row["status"], row["rows_extracted"]) == ("failed", 6)
