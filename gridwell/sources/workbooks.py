@@ -11,6 +11,7 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from gridwell.schemas import GRID
@@ -29,12 +30,18 @@ _STATUS_ARROW = pa.schema([pa.field("path", pa.string()), pa.field("status", pa.
 
 
 def landing_files(spark: SparkSession, folder: str) -> DataFrame:
-    """List a landing folder recursively as (path, modification_time, length, content)."""
+    """List a landing folder recursively as (path, modification_time, length, content).
+
+    Raises FileNotFoundError when the folder does not exist.
+    """
+    try:
+        listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            raise FileNotFoundError(f"File not found: {folder}") from exc
+        raise
     return (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(folder)
-        .select(
+        listed.select(
             "path",
             F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),
             "length",

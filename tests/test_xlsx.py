@@ -79,3 +79,20 @@ def test_truncated_package_raises_unreadable():
     data = sample_package()
     for cut in (10, len(data) // 2, len(data) - 5):
         assert xlsx.inspect("x.xlsx", data[:cut]) == xlsx.UNREADABLE
+
+
+def test_landing_folder_listing(spark, workdir):
+    import os
+
+    import pytest
+
+    from gridwell.sources.workbooks import landing_files
+
+    with pytest.raises(FileNotFoundError, match="File not found"):
+        landing_files(spark, f"{workdir}/missing")
+    os.makedirs(f"{workdir}/landing/crude_oil/2026-01")
+    with open(f"{workdir}/landing/crude_oil/2026-01/a.xlsx", "wb") as handle:
+        handle.write(sample_package())
+    files = landing_files(spark, f"{workdir}/landing")
+    assert files.columns == ["path", "modification_time", "length", "content"]
+    assert {r["status"] for r in check_files(files).collect()} == {"ok"}
