@@ -96,3 +96,26 @@ def test_landing_folder_listing(spark, workdir):
     files = landing_files(spark, f"{workdir}/landing")
     assert files.columns == ["path", "modification_time", "length", "content"]
     assert {r["status"] for r in check_files(files).collect()} == {"ok"}
+
+
+def test_landing_file_readiness(spark, workdir):
+    from gridwell.plans.files import landing_file_readiness
+    from tests.grids import oil_report
+
+    good = build([("Tables", dict(enumerate(oil_report())))])
+    untitled = build([("Tables", {0: ["no title here"], 1: [None, 2023]})])
+    rows = [
+        ("file:/x/landing/crude_oil/a.xlsx", T, len(good), good),
+        ("file:/x/landing/crude_oil/b.xlsx", T, len(untitled), untitled),
+        ("file:/x/landing/crude_oil/c.csv", T, 1, b"x"),
+        ("file:/x/other/d.xlsx", T, len(good), good),
+    ]
+    spark.createDataFrame(rows, "path string, modification_time timestamp_ntz, length long, content binary").write.parquet(
+        f"{workdir}/workbook_files.parquet"
+    )
+    got = {r["path"].rsplit("/", 1)[1]: (r["input_status"], r["layout_status"], r["ready"]) for r in landing_file_readiness(spark, workdir).collect()}
+    assert got == {
+        "a.xlsx": ("ok", "ok", True),
+        "b.xlsx": ("ok", "no_title", False),
+        "c.csv": ("bad_extension", None, False),
+    }
