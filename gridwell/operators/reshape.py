@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridwell.functions.expressions import parse_number, round_half_even, strip, to_double_or_null
-from gridwell.operators.sequence import block_of, number_rows
+from gridwell.operators.sequence import number_by_position
 from gridwell.specs import SPECS, ReportSpec
 
 # Characters deleted from labels (they join the words around them): em space, no-break space.
@@ -218,7 +218,7 @@ def unpivot_years(labels: DataFrame, specs: Sequence[ReportSpec] = SPECS) -> Dat
     """One record per kept row and year column that holds a number, in m3/d.
 
     Records of a workbook are numbered from 0 in (row_idx, year column) order; the numbering
-    is done in blocks of rows, so a very large workbook is not ranked in a single task.
+    works on bounded blocks of rows, so a very large workbook is not ranked in a single task.
     Returns workbook, source_name, row_id, row_idx, field_name, operator, production_date,
     volume_m3.  Negatives and duplicates stay.
     """
@@ -238,9 +238,8 @@ def unpivot_years(labels: DataFrame, specs: Sequence[ReportSpec] = SPECS) -> Dat
         spec_value(specs, "operator_label").alias("operator"),
         F.make_date(F.col("__v.year"), F.lit(1), F.lit(1)).alias("production_date"),
         round_half_even(F.col("__v.value") * spec_value(specs, "multiplier"), 2).alias("volume_m3"),
-        block_of("row_idx").alias("__blk"),
     )
-    numbered = number_rows(records, ["workbook"], ["__blk"], ["row_idx", "ordinal"], "row_id")
+    numbered = number_by_position(records, ["workbook"], "row_idx", ["ordinal"], "row_id")
     return numbered.select(
         "workbook",
         "source_name",

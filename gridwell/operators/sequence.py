@@ -73,3 +73,51 @@ def number_rows(
     if start:
         numbered = numbered.withColumn(name, F.col(name) + F.lit(start))
     return numbered
+
+
+def number_by_position(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    position: str,
+    order_cols: Sequence,
+    name: str,
+    start: int = 0,
+    bits: int = 14,
+) -> DataFrame:
+    """Number rows start, start+1, ... within each group in order of a non-negative integer
+    ``position`` (ties broken by ``order_cols``), with every window bounded in size.
+
+    Positions are grouped into blocks of 2**bits and blocks into super-blocks of 2**bits
+    blocks.  Super-block offsets come from a window over one row per super-block, block
+    offsets from windows over the blocks of one super-block, and row ranks from windows
+    over the rows of one block, so no window partition holds more than 2**bits rows for
+    groups of up to 2**(3*bits) rows, however large one group is.
+    """
+    group_cols = list(group_cols)
+    keyed = (
+        df.withColumn("__b1", F.shiftright(F.col(position).cast("long"), bits))
+        .withColumn("__b2", F.shiftright(F.col(position).cast("long"), 2 * bits))
+        .repartition(*[F.col(c) for c in group_cols], F.col("__b1"))
+    )
+    per_block = keyed.groupBy(*group_cols, "__b2", "__b1").agg(F.count(F.lit(1)).alias("__n1"))
+    per_super = per_block.groupBy(*group_cols, "__b2").agg(F.sum("__n1").alias("__n2"))
+    before = Window.unboundedPreceding
+    super_offsets = per_super.select(
+        *group_cols,
+        "__b2",
+        F.coalesce(F.sum("__n2").over(Window.partitionBy(*group_cols).orderBy("__b2").rowsBetween(before, -1)), F.lit(0)).alias("__o2"),
+    )
+    block_offsets = per_block.select(
+        *group_cols,
+        "__b2",
+        "__b1",
+        F.coalesce(
+            F.sum("__n1").over(Window.partitionBy(*group_cols, "__b2").orderBy("__b1").rowsBetween(before, -1)), F.lit(0)
+        ).alias("__o1"),
+    ).join(super_offsets, [*group_cols, "__b2"])
+    ranked = keyed.withColumn(
+        "__r", F.row_number().over(Window.partitionBy(*group_cols, "__b1").orderBy(F.col(position), *order_cols))
+    )
+    out = ranked.join(block_offsets.drop("__b2"), [*group_cols, "__b1"])
+    total = F.col("__o2") + F.col("__o1") + F.col("__r") - F.lit(1) + F.lit(start)
+    return out.withColumn(name, total.cast("long")).drop("__b1", "__b2", "__o1", "__o2", "__r")

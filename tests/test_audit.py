@@ -102,3 +102,16 @@ def test_purge_keeps_unknown_and_null_run_issues(spark):
     assert sorted(r["run_id"] for r in kept_events.collect()) == ["b", "b"]
     assert sorted(r["issue_id"] for r in kept_issues.collect()) == [2, 3, 4]
     assert A.orphan_issues(issues, events).select("issue_id").collect()[0][0] == 4
+
+
+def test_number_by_position_matches_sort_across_levels(spark):
+    from gridwell.operators.sequence import number_by_position
+
+    rng = random.Random(11)
+    rows = [(rng.choice("ab"), rng.randrange(0, 1 << 13), rng.randrange(3)) for _ in range(4000)]
+    df = spark.createDataFrame(rows, "g string, pos long, k long")
+    got = number_by_position(df, ["g"], "pos", ["k"], "n", bits=3).collect()
+    for g in "ab":
+        mine = sorted((r["pos"], r["k"], r["n"]) for r in got if r["g"] == g)
+        assert [n for _, _, n in mine] == list(range(len(mine)))
+        assert all(a[:2] <= b[:2] for a, b in zip(mine, mine[1:]))
