@@ -321,6 +321,9 @@ def run_source(
         counts = unpivoted.groupBy("workbook").agg(F.count(F.lit(1)).alias("records"))
         layout_df = R.layout_status(source_grid, shaped.titles, shaped.report, counts, (spec,))
         layout = {r["status"]: r["n"] for r in layout_df.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
+        if not layout:
+            message = f"no workbooks of {spec.source_name} to load"
+            raise RunFailed(message, _fail(spark, warehouse, run_id, 0, message, clock))
         if layout.get(R.MISSING_SHEET):
             message = f"{layout[R.MISSING_SHEET]} workbook(s) of {spec.source_name} lack the {spec.sheet} sheet"
             result = _fail(spark, warehouse, run_id, 0, message, clock)

@@ -220,3 +220,13 @@ def test_failure_during_reshaping_reports_grid_rows(spark, workdir, monkeypatch)
         P.run_source(spark, grid, CRUDE_OIL, wh, clock=clock())
     row = err.value.result.first()
     assert (row["status"], row["rows_extracted"]) == ("failed", 6)
+
+
+def test_no_workbooks_fails_and_keeps_target(spark, workdir):
+    wh = P.Warehouse(workdir)
+    P.run_source(spark, good_grid(spark), CRUDE_OIL, wh, clock=clock())
+    only_gas = make_grid(spark, {"landing/natural_gas/g.xlsx": ("natural_gas", gas_report())})
+    with pytest.raises(P.RunFailed) as err:
+        P.run_source(spark, only_gas, CRUDE_OIL, wh, clock=clock())
+    assert err.value.result.first()["rows_extracted"] == 0
+    assert wh.production(spark, CRUDE_OIL).count() == 2
