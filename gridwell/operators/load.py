@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridwell.functions.expressions import ntz_literal
-from gridwell.operators.sequence import block_of, number_rows
+from gridwell.operators.sequence import number_in_order
 from gridwell.schemas import ISSUE_LIMITS, PRODUCTION_LIMITS, RUN_LIMITS
 
 PRODUCTION_COLUMNS = ("id", "field_name", "operator", "production_date", "volume_m3", "province", "loaded_at")
@@ -36,12 +36,10 @@ def conform_production(valid: DataFrame, loaded_at: dt.datetime, province: str =
 def assign_ids(rows: DataFrame, group: Sequence[str] = ("source_name",)) -> DataFrame:
     """Number rows 1..n per group in (workbook, row_id) order, without gaps.
 
-    Numbering runs in blocks of (workbook, row_id range), so even a single-source load of
-    any size is ranked in bounded tasks.
+    Numbering works on bounded pieces (ranges of workbooks, blocks of row ids), so even a
+    single-source load of any size and any number of workbooks is ranked in bounded tasks.
     """
-    blocked = rows.withColumn("__blk", block_of("row_id"))
-    numbered = number_rows(blocked, list(group), ["workbook", "__blk"], ["row_id"], "id", start=1)
-    return numbered.drop("__blk").withColumn("id", F.col("id").cast("long"))
+    return number_in_order(rows, list(group), "workbook", "row_id", [], "id", start=1)
 
 
 def production_rows(conformed_with_ids: DataFrame) -> DataFrame:

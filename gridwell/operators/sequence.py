@@ -13,14 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK_ROWS = 1 << 14
-
-
-def block_of(c, block_rows: int = BLOCK_ROWS) -> Column:
-    """An order-preserving block number for a non-negative integer position."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.floor(col / F.lit(block_rows)).cast("long")
-
 
 def running_total(
     df: DataFrame,
@@ -60,21 +52,6 @@ def running_total(
     return out.withColumn(name, total).drop("__v", "__inner", "__offset")
 
 
-def number_rows(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    block_cols: Sequence[str],
-    order_cols: Sequence,
-    name: str,
-    start: int = 0,
-) -> DataFrame:
-    """Number rows start, start+1, ... within each group in (block_cols, order_cols) order."""
-    numbered = running_total(df, group_cols, block_cols, order_cols, F.lit(1).cast("long"), name, exclusive=True)
-    if start:
-        numbered = numbered.withColumn(name, F.col(name) + F.lit(start))
-    return numbered
-
-
 def number_by_position(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -116,8 +93,51 @@ def number_by_position(
         ).alias("__o1"),
     ).join(super_offsets, [*group_cols, "__b2"])
     ranked = keyed.withColumn(
-        "__r", F.row_number().over(Window.partitionBy(*group_cols, "__b1").orderBy(F.col(position), *order_cols))
+        "__rank", F.row_number().over(Window.partitionBy(*group_cols, "__b1").orderBy(F.col(position), *order_cols))
     )
     out = ranked.join(block_offsets.drop("__b2"), [*group_cols, "__b1"])
-    total = F.col("__o2") + F.col("__o1") + F.col("__r") - F.lit(1) + F.lit(start)
-    return out.withColumn(name, total.cast("long")).drop("__b1", "__b2", "__o1", "__o2", "__r")
+    total = F.col("__o2") + F.col("__o1") + F.col("__rank") - F.lit(1) + F.lit(start)
+    return out.withColumn(name, total.cast("long")).drop("__b1", "__b2", "__o1", "__o2", "__rank")
+
+
+def number_in_order(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    key: str,
+    position: str,
+    order_cols: Sequence,
+    name: str,
+    start: int = 0,
+) -> DataFrame:
+    """Number rows start, start+1, ... within each group in (key, position, order_cols) order,
+    where ``key`` is any sortable column (such as a workbook path) and ``position`` a
+    non-negative integer.
+
+    Keys are counted (one row per key), range-partitioned by (group, key) and checkpointed so
+    that partition membership is fixed; partition offsets come from a window over one row per
+    partition, key offsets from windows within one partition, and row ranks within a key from
+    ``number_by_position``.  No window holds a whole group, however many keys it has.
+    """
+    group_cols = list(group_cols)
+    per_key = df.groupBy(*group_cols, key).agg(F.count(F.lit(1)).alias("__kn"))
+    ranged = (
+        per_key.repartitionByRange(*[F.col(c) for c in group_cols], F.col(key))
+        .withColumn("__pid", F.spark_partition_id())
+        .checkpoint()
+    )
+    before = Window.unboundedPreceding
+    part_window = Window.partitionBy(*group_cols).orderBy("__pid").rowsBetween(before, -1)
+    part_offsets = (
+        ranged.groupBy(*group_cols, "__pid")
+        .agg(F.sum("__kn").alias("__pn"))
+        .select(*group_cols, "__pid", F.coalesce(F.sum("__pn").over(part_window), F.lit(0)).alias("__po"))
+    )
+    key_window = Window.partitionBy(*group_cols, "__pid").orderBy(key).rowsBetween(before, -1)
+    key_offsets = (
+        ranged.withColumn("__ko", F.coalesce(F.sum("__kn").over(key_window), F.lit(0)))
+        .join(part_offsets, [*group_cols, "__pid"])
+        .select(*group_cols, key, (F.col("__po") + F.col("__ko")).alias("__off"))
+    )
+    within = number_by_position(df, [*group_cols, key], position, order_cols, "__r")
+    out = within.join(key_offsets, [*group_cols, key])
+    return out.withColumn(name, (F.col("__off") + F.col("__r") + F.lit(start)).cast("long")).drop("__off", "__r")

@@ -31,7 +31,7 @@ from gridwell.operators.load import (
     production_checks,
     production_rows,
 )
-from gridwell.operators.sequence import block_of, number_rows
+from gridwell.operators.sequence import number_in_order
 from gridwell.schemas import ISSUE, PRODUCTION, RUN_EVENT
 from gridwell.session import new_work_dir
 from gridwell.sources import sinks
@@ -239,9 +239,9 @@ def append_issues(
         run_col = F.lit(run_id)
     rows = V.issue_rows(rejected, run_col, ntz_literal(at)).drop("issue_id")
     row_num = F.col("row_identifier").try_cast("long")
-    keyed = rows.withColumn("__row", F.coalesce(row_num, F.lit(0))).withColumn("__blk", block_of("__row"))
+    keyed = rows.withColumn("__row", F.greatest(F.coalesce(row_num, F.lit(0)), F.lit(0)))
     base = warehouse.issues(spark).agg(F.max("issue_id")).first()[0] or 0
-    numbered = number_rows(keyed, [], ["workbook", "__blk"], ["__row", "issue_type"], "__n", start=base + 1)
+    numbered = number_in_order(keyed, [], "workbook", "__row", ["issue_type"], "__n", start=base + 1)
     added = numbered.select(
         F.col("__n").cast("long").alias("issue_id"),
         "pipeline_run_id",

@@ -4,9 +4,10 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+from pyspark.sql import functions as F
 
 from gridwell.operators import audit as A
-from gridwell.operators.sequence import block_of, number_rows
+from gridwell.operators.sequence import running_total
 from gridwell.plans.runs import exact_percentiles
 from gridwell.schemas import RUN_EVENT
 
@@ -33,14 +34,17 @@ def test_current_runs_fold(spark):
     assert runs["d"]["started_at"] is None and runs["d"]["status"] == "success"
 
 
-def test_number_rows_matches_sort(spark):
+def test_running_total_matches_cumulative_sum(spark):
     rng = random.Random(7)
-    rows = [(rng.choice("abc"), rng.randrange(5000), i) for i in range(3000)]
-    df = spark.createDataFrame(rows, "g string, pos long, tie long").withColumn("blk", block_of("pos", 64))
-    got = {(r["g"], r["pos"], r["tie"]): r["n"] for r in number_rows(df, ["g"], ["blk"], ["pos", "tie"], "n").collect()}
+    rows = [(rng.choice("abc"), rng.randrange(5000), rng.randrange(1, 9)) for _ in range(3000)]
+    df = spark.createDataFrame(rows, "g string, pos long, v long").withColumn("blk", F.floor(F.col("pos") / 64))
+    got = running_total(df, ["g"], ["blk"], ["pos", "v"], F.col("v"), "cum").collect()
     for g in "abc":
-        mine = sorted((p, t) for gg, p, t in rows if gg == g)
-        assert [got[(g, p, t)] for p, t in mine] == list(range(len(mine)))
+        mine = sorted((r["pos"], r["v"], r["cum"]) for r in got if r["g"] == g)
+        total = 0
+        for _, v, cum in mine:
+            total += v
+            assert cum == total
 
 
 def brute_retries(runs, horizon=600):
@@ -115,3 +119,15 @@ def test_number_by_position_matches_sort_across_levels(spark):
         mine = sorted((r["pos"], r["k"], r["n"]) for r in got if r["g"] == g)
         assert [n for _, _, n in mine] == list(range(len(mine)))
         assert all(a[:2] <= b[:2] for a, b in zip(mine, mine[1:]))
+
+
+def test_number_in_order_matches_sort(spark):
+    from gridwell.operators.sequence import number_in_order
+
+    rng = random.Random(13)
+    rows = [(rng.choice("xy"), f"book{rng.randrange(60):02d}", rng.randrange(0, 500), i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, wb string, pos long, tie long")
+    got = number_in_order(df, ["g"], "wb", "pos", ["tie"], "n", start=1).collect()
+    for g in "xy":
+        mine = sorted((r["wb"], r["pos"], r["tie"], r["n"]) for r in got if r["g"] == g)
+        assert [n for *_, n in mine] == list(range(1, len(mine) + 1))
