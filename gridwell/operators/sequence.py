@@ -1,9 +1,15 @@
 """Ordered numbering and running totals without funnelling a whole group into one task.
 
 A window partitioned only by a group key sends the group to one task; a report workbook or a
-source can hold a large share of all rows.  These operators split each group into ordered
-blocks: one small aggregate gives every block its offset (a window over block counts, which
-are ``rows / block_rows`` per group), and the rows are then ranked only within their block.
+source can hold a large share of all rows.  The operators here split the order into bounded
+pieces and combine small per-piece totals:
+
+- ``running_total``: running sums over caller-supplied ordered blocks (one window over the
+  block totals of a group, then windows within each block);
+- ``number_by_position``: numbering by an integer position with a two-level block hierarchy,
+  so every window is bounded;
+- ``number_in_order``: numbering by (key, position) where the key is any sortable column,
+  using range-partitioned key counts for the key offsets.
 """
 
 from __future__ import annotations
