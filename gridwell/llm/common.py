@@ -17,6 +17,12 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")
 
 
+def count_characters(text: Column, characters: str) -> Column:
+    """How often any of the given ASCII characters stands in a text."""
+    others = "[^" + "".join(f"\\{c}" for c in characters) + "]++"
+    return F.octet_length(F.regexp_replace(text, others, ""))
+
+
 def count_words(text: Column) -> Column:
     return F.size(words(text)).cast("long")
 

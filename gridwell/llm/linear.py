@@ -11,10 +11,10 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 BITS = 20
 ORDERS = (4, 7)
@@ -145,17 +145,27 @@ def score_text(model: LinearModel, used: np.ndarray, text: bytes) -> float:
     return float(1 / (1 + np.exp(-np.clip(margin, -40, 40))))
 
 
-def scorer(df: DataFrame, model: LinearModel):
-    """A column function that scores a text column with ``model``, which tasks get by broadcast.
+def with_score(rows: DataFrame, model: LinearModel, least: float | None = None) -> DataFrame:
+    """``rows`` with the text in their last column replaced by its score, a double.
 
-    The model has a fixed size of 2**BITS weights. A null text scores like an empty one.
+    With ``least``, rows that score less are left out, and so is the last column. Tasks get the
+    model by broadcast; it has a fixed size of 2**BITS weights. A null text scores like an empty one.
     """
-    shared = df.sparkSession.sparkContext.broadcast(model)
+    shared = rows.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
+    def score(batches):
         weights = shared.value
         used = weights.weights != 0
-        return pd.Series([score_text(weights, used, (t or "").encode()) for t in texts], dtype="float64")
-
-    return score
+        for batch in batches:
+            texts = (t.as_py() or "" for t in batch.columns[-1])
+            scores = np.array([score_text(weights, used, t.encode()) for t in texts], float)
+            if least is None:
+                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(scores)], batch.schema.names)
+            else:
+                kept = batch.filter(pa.array(scores >= least))
+                yield pa.RecordBatch.from_arrays(kept.columns[:-1], schema=pa.schema(list(batch.schema)[:-1]))
+
+    fields = rows.schema.fields[:-1]
+    if least is None:
+        fields = [*fields, StructField(rows.columns[-1], DoubleType())]
+    return rows.mapInArrow(score, StructType(fields))

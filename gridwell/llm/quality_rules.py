@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridwell.llm.common import BLANKS, words
+from gridwell.llm.common import BLANKS, count_characters, words
 from gridwell.sources.tables import read_table
 
 SYMBOLS = "#*$%&|<>"
@@ -23,7 +23,7 @@ MOST_REMOVED = 0.7
 
 def lines_with_words(text: Column) -> Column:
     """The lines of a text that hold a word."""
-    return F.filter(F.split(text, "\n"), lambda line: F.translate(line, BLANKS, "") != "")
+    return F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
 
 
 def repeated_window_words(word_list: Column, window: int = WINDOW) -> Column:
@@ -63,16 +63,6 @@ def once(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def text_counts(text: Column) -> list[Column]:
-    """The counts that the base rules look at, for a text without nulls."""
-    lines = lines_with_words(text)
-    return [
-        F.length(F.translate(text, BLANKS, "")).cast("long").alias("word_chars"),
-        (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
-        once(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-    ]
-
-
 def quality_rules(docs: DataFrame, host: str = "source") -> DataFrame:
     """Counts and verdict per document: ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``,
     ``n_dup_lines``, ``n_repeat_words``, ``base_failed``, ``boilerplate_share``, ``kept``.
@@ -91,7 +81,7 @@ def quality_rules(docs: DataFrame, host: str = "source") -> DataFrame:
     key = ["host", "text_hash", "text_size"]
 
     plain = lambda line: F.trim(F.regexp_replace(F.lower(line), r"[\x20\x09-\x0D]+", " "))
-    size = lambda line: F.length(line) - F.length(F.translate(line, " ", "")) + 1
+    size = lambda line: F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
     lines = F.transform(lines_with_words(F.col("text")), lambda line: once(plain(line), lambda p: F.struct(F.xxhash64(p).alias("line"), size(p).alias("n"))))
     in_text = rows.select(*key, F.inline(lines)).groupBy(*key, "line").agg(F.sum("n").alias("n"))
 
@@ -106,9 +96,14 @@ def quality_rules(docs: DataFrame, host: str = "source") -> DataFrame:
         (F.sum(F.when(F.col("c.line").isNotNull(), F.col("t.n")).otherwise(0)) / F.sum("t.n")).alias("boilerplate_share")
     ).where(F.col("boilerplate_share") > 0)
 
-    counted = rows.select("doc_id", *key, *text_counts(F.col("text")), words(F.col("text")).alias("words"))
+    repeated_lines = once(lines_with_words(F.col("text")), lambda x: F.size(x) - F.size(F.array_distinct(x)))
+    counted = rows.select(
+        "doc_id", *key, words(F.col("text")).alias("words"), repeated_lines.cast("long").alias("n_dup_lines"),
+        count_characters(F.col("text"), SYMBOLS).cast("long").alias("n_symbols"),
+    )
     counted = counted.select(
-        "doc_id", *key, F.size("words").cast("long").alias("n_words"), "word_chars", "n_symbols", "n_dup_lines",
+        "doc_id", *key, F.size("words").cast("long").alias("n_words"),
+        F.length(F.array_join("words", "")).cast("long").alias("word_chars"), "n_symbols", "n_dup_lines",
         repeated_window_words(F.col("words")).alias("n_repeat_words"),
     )
     same_text = [F.col("d.text_hash") == F.col("r.text_hash"), F.col("d.text_size") == F.col("r.text_size"), F.col("d.host").eqNullSafe(F.col("r.host"))]

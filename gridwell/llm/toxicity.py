@@ -41,7 +41,7 @@ def score_toxicity(docs: DataFrame, model: linear.LinearModel) -> DataFrame:
     Whole texts are read; a null text scores like an empty one. Repeated rows each get a row, and
     other columns of ``docs`` are not looked at. An empty table gives an empty result.
     """
-    scored = docs.select("doc_id", linear.scorer(docs, model)("text").alias("score"))
+    scored = linear.with_score(docs.select("doc_id", F.col("text").alias("score")), model)
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 
