@@ -165,6 +165,18 @@ def simhash_groups(docs: DataFrame, radius: int = RADIUS) -> DataFrame:
     )
 
 
+def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` names their group, with their own columns.
+
+    Of rows that share such an id, one is kept. If a group has only null ids, one of its rows stays.
+    """
+    groups = simhash_groups(docs)
+    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy(F.col("doc_id").alias("kept id")).agg(F.count("*").alias("rows with id"))
+    kept = docs.join(first, docs["doc_id"].eqNullSafe(first["kept id"]))
+    once = kept.where(F.col("rows with id") == 1).select(*docs.columns)
+    return once.unionByName(kept.where(F.col("rows with id") > 1).dropDuplicates(["kept id"]).select(*docs.columns))
+
+
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents by SimHash."""
     return simhash_groups(read_table(spark, folder, "documents"))
