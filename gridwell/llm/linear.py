@@ -66,9 +66,12 @@ def sample_features(texts: DataFrame, fold_case: bool) -> tuple[list[np.ndarray]
             yield pa.RecordBatch.from_arrays([pa.array(features, pa.binary()), batch["label"]], ["features", "label"])
 
     rows = texts.select("text", F.col("label").cast("double").alias("label"))
-    rows = rows.mapInArrow(extract, "features binary, label double").collect()
-    rows.sort(key=lambda r: (r["label"], bytes(r["features"])))
-    return [np.frombuffer(r["features"], np.int32) for r in rows], np.array([r["label"] for r in rows])
+    table = rows.mapInArrow(extract, "features binary, label double").toArrow()
+    features = [np.frombuffer(f.as_buffer(), np.int32) for f in table["features"]]
+    labels = table["label"].to_numpy()
+    # Any fixed order will do: it makes the sums of a fit come out alike every time.
+    order = sorted(range(len(features)), key=lambda i: (labels[i], len(features[i]), features[i][-16:].tolist()))
+    return [features[i] for i in order], labels[order]
 
 
 def log_count_ratios(features: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

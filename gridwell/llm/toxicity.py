@@ -9,7 +9,7 @@ from gridwell.llm import linear
 from gridwell.sources.tables import read_table
 
 TOXIC_FROM = 0.7
-MAX_PER_CLASS = 4000
+MAX_PER_CLASS = 2000
 
 
 def is_held_out(doc_id: Column) -> Column:

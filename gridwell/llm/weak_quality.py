@@ -20,7 +20,7 @@ from gridwell.llm.quality_rules import once
 from gridwell.sources.tables import read_table
 
 ABSTAIN, GOOD, BAD = 0, 1, 2
-SAMPLE = 4000
+SAMPLE = 3000
 KEPT_FROM = 0.3
 
 
