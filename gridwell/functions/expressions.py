@@ -101,9 +101,13 @@ def round_half_even(c, places: int) -> Column:
     2.67, where Spark's ``round`` gives 2.68.  The product ``x * 10**places`` is computed with
     its rounding error (Dekker's error-free product), so a product that lands exactly on a
     half only because of rounding is pushed to the side the exact value lies on.
-    Exact while ``|x * 10**places| < 2**52``.
+    From 2**45 on, the fraction is rounded by itself, as the product would lose its last bits;
+    from 2**52 on, a double has no fraction.
     """
-    x = _col(c).cast(T.DoubleType())
+    whole_value = _col(c).cast(T.DoubleType())
+    size = F.abs(whole_value)
+    whole = F.when(size >= F.lit(2.0**45), F.signum(whole_value) * F.floor(F.least(size, F.lit(2.0**52)))).otherwise(F.lit(0.0))
+    x = whole_value - whole
     k = float(10**places)
     p = x * F.lit(k)
     split = x * F.lit(134217729.0)  # 2**27 + 1, Veltkamp split
@@ -115,7 +119,7 @@ def round_half_even(c, places: int) -> Column:
     rounded = F.when(on_half & (err != 0), p + F.signum(err) * F.lit(0.5)).otherwise(nearest)
     result = rounded / F.lit(k)
     # keep NaN/inf/null as they are
-    return F.when(F.isnan(x) | (F.abs(x) == F.lit(float("inf"))), x).otherwise(result)
+    return F.when(F.isnan(whole_value) | (size >= F.lit(2.0**52)), whole_value).otherwise(whole + result)
 
 
 def ntz_literal(value) -> Column:

@@ -72,11 +72,14 @@ def locate_table(rows: DataFrame, specs: Sequence[ReportSpec] = SPECS) -> DataFr
 
 
 def _cell_integer(cell: Column) -> Column:
-    """Integer of a header cell: a number truncated toward zero, or text that is a plain integer."""
+    """Integer of a header cell: a number truncated toward zero, or text that is a plain integer.
+
+    An integer beyond 64 bits is given as 0, which is no year either.
+    """
     num = cell.getField("num")
     text = strip(cell.getField("text"))
-    from_num = F.when(num.isNotNull() & ~F.isnan(num), num.try_cast("long"))
-    from_text = F.when(num.isNull() & text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("long"))
+    from_num = F.when(F.abs(num) < float("inf"), F.coalesce(num.try_cast("long"), F.lit(0).cast("long")))
+    from_text = F.when(num.isNull() & text.rlike(r"^[+-]?[0-9]+$"), F.coalesce(text.try_cast("long"), F.lit(0).cast("long")))
     return F.when(cell.isNull(), F.lit(None).cast("long")).otherwise(F.coalesce(from_num, from_text))
 
 

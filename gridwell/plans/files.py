@@ -12,6 +12,10 @@ from gridwell.sources.xlsx import OK
 from gridwell.specs import SPECS
 
 
+#: Layout status of a report sheet without any rows, from which a refresh takes none.
+EMPTY_SHEET = "empty_sheet"
+
+
 def landing(spark: SparkSession, base: str) -> DataFrame:
     """Landing files; decoding is CPU-bound, so a table in few splits is spread over cores."""
     return spread(read_table(spark, base, "workbook_files"))
@@ -41,11 +45,11 @@ def landing_file_readiness(spark: SparkSession, base: str) -> DataFrame:
     grid = R.with_source_from_path(decode_files(ok_files, {s.sheet for s in SPECS}))
     layout = R.reshape(grid).layout.select(F.col("workbook").alias("path"), F.col("status").alias("layout_status"))
     out = known.select("path", "source_name").join(status, "path").join(layout, "path", "left")
-    layout_status = F.when(F.col("status") == OK, F.coalesce(F.col("layout_status"), F.lit(R.MISSING_SHEET)))
+    layout_status = F.when(F.col("status") == OK, F.coalesce(F.col("layout_status"), F.lit(EMPTY_SHEET)))
     return out.select(
         "path",
         "source_name",
         F.col("status").alias("input_status"),
         layout_status.alias("layout_status"),
-        ((F.col("status") == OK) & (layout_status == R.LAYOUT_OK)).alias("ready"),
+        ((F.col("status") == OK) & layout_status.isin(R.LAYOUT_OK, EMPTY_SHEET)).alias("ready"),
     )

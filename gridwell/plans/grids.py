@@ -117,24 +117,22 @@ REVISION_SUFFIX = "_rev1"
 def revised_workbook_diff(spark: SparkSession, base: str) -> DataFrame:
     """Keys whose yearly volume differs between a re-uploaded revision (``..._rev1.xlsx``)
     and its original, or that only one side holds."""
-    records = reshaped(spark, base).records
-    sums = records.groupBy("workbook", "field_name", "production_date").agg(F.sum("volume_m3").alias("volume"))
-    books = records.select("workbook").distinct()
+    grid = read_table(spark, base, "sheet_rows")
+    books = grid.select("workbook").distinct()
     revisions = books.where(F.col("workbook").endswith(REVISION_SUFFIX + ".xlsx")).select(
         F.col("workbook").alias("revision"),
         F.regexp_replace("workbook", REVISION_SUFFIX + r"\.xlsx$", ".xlsx").alias("original"),
     )
     pairs = revisions.join(books.withColumnRenamed("workbook", "original"), "original")
-    old = sums.join(pairs, sums.workbook == pairs.original).select(
-        "original", "revision", "field_name", "production_date", F.col("volume").alias("old_volume")
-    )
-    new = sums.join(pairs, sums.workbook == pairs.revision).select(
-        "original", "revision", "field_name", "production_date", F.col("volume").alias("new_volume")
-    )
-    both = old.join(new, ["original", "revision", "field_name", "production_date"], "full_outer")
-    return both.where(~F.col("old_volume").eqNullSafe(F.col("new_volume"))).select(
-        "original", "revision", "field_name", "production_date", "old_volume", "new_volume"
+    sides = pairs.select("*", F.explode(F.array("original", "revision")).alias("workbook"))
+    # Volumes have two decimals; summed as such, equal sides stay equal in any order.
+    volume = F.col("volume_m3").cast("decimal(38,2)")
+    side = lambda name: F.sum(F.when(F.col("workbook") == F.col(name), volume)).cast("double")
+    both = R.reshape(grid.join(sides.select("workbook").distinct(), "workbook", "left_semi")).records.join(sides, "workbook")
+    both = both.groupBy("original", "revision", "field_name", "production_date").agg(
+        side("original").alias("old_volume"), side("revision").alias("new_volume")
     )
+    return both.where(~F.col("old_volume").eqNullSafe(F.col("new_volume")))
 
 
 def total_row_reconciliation(spark: SparkSession, base: str) -> DataFrame:
@@ -361,9 +359,9 @@ GROUP BY ALL HAVING count(*) >= 2
 """
 
 REVISED_WORKBOOK_DIFF_SQL = f"""
-WITH s AS (SELECT workbook, field_name, make_date(year, 1, 1) AS production_date, sum(volume_m3) AS v
+WITH s AS (SELECT workbook, field_name, make_date(year, 1, 1) AS production_date, sum(volume_m3::DECIMAL(38, 2))::DOUBLE AS v
            FROM ({_RECORDS_SQL}) GROUP BY ALL),
-w AS (SELECT DISTINCT workbook FROM s),
+w AS (SELECT DISTINCT workbook FROM sheet_rows),
 p AS (SELECT o.workbook AS original, r.workbook AS revision FROM w o JOIN w r
       ON r.workbook LIKE '%\\_rev1.xlsx' ESCAPE '\\' AND o.workbook = regexp_replace(r.workbook, '_rev1\\.xlsx$', '.xlsx')),
 a AS (SELECT p.original, p.revision, s.field_name, s.production_date, s.v FROM p JOIN s ON s.workbook = p.original),

@@ -35,7 +35,7 @@ from gridwell.operators.sequence import number_in_order
 from gridwell.schemas import ISSUE, PRODUCTION, RUN_EVENT
 from gridwell.session import new_work_dir
 from gridwell.sources import sinks
-from gridwell.sources.tables import spread, table_exists
+from gridwell.sources.tables import spread
 from gridwell.sources.workbooks import check_files, decode_files
 from gridwell.sources.xlsx import OK
 from gridwell.specs import SPECS, ReportSpec
@@ -112,7 +112,7 @@ def create_tables(spark: SparkSession, warehouse: Warehouse) -> list[str]:
     created = []
     for name, schema in TABLE_SCHEMAS.items():
         path = warehouse.path(name)
-        if not table_exists(spark, path):
+        if not sinks.exists(spark, path):
             spark.createDataFrame([], schema).write.parquet(path)
             created.append(name)
     return created
@@ -265,19 +265,27 @@ def replace_table(
 ) -> DataFrame:
     """Replace a production table with new rows (ids assigned) and return it as read back.
 
-    The new rows are staged and checked (ids present and unique, lengths within limits)
-    before the target is touched; a failure raises one error naming the table.
+    The new rows are written as a version of their own and checked (ids present and unique,
+    lengths within limits) before that version is published. A failure leaves the table as it
+    was and raises one error naming it.
     """
-    rows = production_rows(rows_with_ids)
-    staged, folder = sinks.stage(spark, rows, f"stage-{spec.target_table}")
+    version = write_production(spark, warehouse, spec, rows_with_ids)
+    sinks.publish(spark, version)
+    return spark.read.parquet(version)
+
+
+def write_production(spark: SparkSession, warehouse: Warehouse, spec: ReportSpec, rows_with_ids: DataFrame) -> str:
+    """Write and check a new version of a production table, without publishing it."""
     try:
-        bad = production_checks(spec.target_table, staged).where(F.col("violations") > 0).collect()
-        if bad:
-            detail = ", ".join(f"{r['check_name']}={r['violations']}" for r in bad)
-            raise RuntimeError(f"Failed to load data into {spec.target_table}: constraint violations {detail}")
-        return sinks.replace(spark, staged, warehouse.path(spec.target_table), spec.target_table)
-    finally:
-        sinks.remove_own_folder(spark, folder)
+        version = sinks.write_version(production_rows(rows_with_ids), warehouse.path(spec.target_table))
+        checks = production_checks(spec.target_table, spark.read.parquet(version))
+        bad = checks.where(F.col("violations") > 0).collect()
+    except Exception as exc:
+        raise RuntimeError(f"{spec.target_table} keeps its old rows, as the new ones could not be written: {exc}") from exc
+    if bad:
+        detail = ", ".join(f"{r['check_name']}={r['violations']}" for r in bad)
+        raise RuntimeError(f"{spec.target_table} keeps its old rows, as the new ones break constraints: {detail}")
+    return version
 
 
 # ---------------------------------------------------------------- one source
@@ -301,15 +309,18 @@ def run_source(
     warehouse: Warehouse,
     run_id: str | None = None,
     clock: Clock | dt.datetime | None = None,
+    started: bool = False,
 ) -> DataFrame:
     """Refresh one source from its report grids with a full audit trail.
 
     ``grid`` holds workbook, sheet, row_idx, cells and source_name rows (other sources are
-    ignored).  Returns the run's final state; raises RunFailed (after logging) on failure.
+    ignored).  Returns the run's final state; raises RunFailed (after logging) on failure, which
+    leaves the production table as it was.  With ``started``, ``run_id`` is a run already open.
     """
     clock = as_clock(clock)
-    start = start_run(spark, warehouse, spec.source_name, clock, run_id).first()
-    run_id = start["run_id"]
+    if not started:
+        run_id = start_run(spark, warehouse, spec.source_name, clock, run_id).first()["run_id"]
+    published = None
     source_grid = grid.where(F.col("source_name") == spec.source_name)
     work = new_work_dir(spark, f"run-{spec.source_name}")
     rows_extracted = None
@@ -347,8 +358,10 @@ def run_source(
         rate = summary["error_rate"] if summary else 0.0
         append_issues(spark, warehouse, V.rejected_rows(tagged), run_id, clock)
         valid = V.valid_rows(tagged)
-        loaded = replace_table(spark, warehouse, spec, assign_ids(conform_production(valid, clock(), spec.province)))
-        loaded_n = loaded.count()
+        version = write_production(spark, warehouse, spec, assign_ids(conform_production(valid, clock(), spec.province)))
+        loaded_n = spark.read.parquet(version).count()
+        published = version
+        sinks.publish(spark, version)
         finish_run(
             spark,
             warehouse,
@@ -364,6 +377,8 @@ def run_source(
     except RunFailed:
         raise
     except Exception as exc:
+        if published is not None:
+            sinks.withdraw(spark, published)
         if rows_extracted is None:
             # Failed before validation returned: report the report-sheet rows read.
             try:
@@ -427,24 +442,28 @@ def refresh_from_workbook_files(
     results: list[DataFrame] = []
     for spec in specs:
         mine = tagged_files.where(F.col("__source") == spec.source_name).drop("__source")
+        run_id = start_run(spark, warehouse, spec.source_name, clock).first()["run_id"]
         try:
             status = check_files(mine, spec.sheet)
             bad = status.where(F.col("status") != OK)
             n_bad = bad.count()
             if n_bad:
-                start = start_run(spark, warehouse, spec.source_name, clock).first()
                 examples = ", ".join(f"{r['path']} ({r['status']})" for r in bad.orderBy("path").limit(5).collect())
-                message = f"{n_bad} landing file(s) not readable as reports: {examples}"
-                raise RunFailed(message, _fail(spark, warehouse, start["run_id"], 0, message, clock))
+                message = f"{n_bad} landing file(s) not readable as reports, the first five being: {examples}"
+                raise RunFailed(message, _fail(spark, warehouse, run_id, 0, message, clock))
             grid = R.with_source_from_path(decode_files(mine, [spec.sheet]))
             staged, folder = sinks.stage(spark, grid, f"grid-{spec.source_name}")
             try:
-                results.append(run_source(spark, staged, spec, warehouse, clock=clock))
+                results.append(run_source(spark, staged, spec, warehouse, run_id, clock, started=True))
             finally:
                 sinks.remove_own_folder(spark, folder)
         except RunFailed as failure:
             results.append(failure.result)
             raise RunFailed(str(failure), _union(results)) from failure
+        except Exception as exc:
+            message = f"{type(exc).__name__}: {exc}"
+            results.append(_fail(spark, warehouse, run_id, 0, message, clock))
+            raise RunFailed(message, _union(results)) from exc
     return _union(results)
 
 
@@ -458,7 +477,7 @@ def resume_after_failure(
     """Rerun sources whose latest run failed or never finished (or that never ran).
 
     Returns the decision per listed source, taken from the log before any rerun.  Reruns go
-    in run order under new run ids and stop at the first failure (raised as RunFailed).
+    in run order under new run ids. Every one of them is tried; failures are raised at the end.
     """
     runs = A.current_runs(warehouse.events(spark)).where(F.col("source_name").isin(list(sources)))
     latest = runs.groupBy("source_name").agg(
@@ -478,11 +497,14 @@ def resume_after_failure(
     )
     rerun = {d[0] for d in decisions if d[4]}
     todo = [spec for spec in SPECS if spec.source_name in rerun]
-    if todo:
+    failures = []
+    for spec in todo:
         try:
-            run_all_sources(spark, grid, warehouse, clock, todo)
+            run_source(spark, grid, spec, warehouse, clock=clock)
         except RunFailed as failure:
-            raise RunFailed(str(failure), result) from failure
+            failures.append(failure)
+    if failures:
+        raise RunFailed("; ".join(map(str, failures)), result) from failures[0]
     return result
 
 
@@ -549,19 +571,9 @@ def quarantine_staged_records(
 
 # ---------------------------------------------------------------- log maintenance
 
-def _rewrite(spark: SparkSession, df: DataFrame, path: str, name: str) -> DataFrame:
-    """Write ``df`` in place of the table at ``path`` (staged first, as it reads that table)."""
-    staged, folder = sinks.stage(spark, df, f"rewrite-{name}")
-    try:
-        staged.write.mode("overwrite").parquet(path)
-    finally:
-        sinks.remove_own_folder(spark, folder)
-    return spark.read.parquet(path)
-
-
 def dedupe_run_events(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Rewrite the run log without exact repeats; returns the new log."""
-    return _rewrite(spark, A.dedupe_events(warehouse.events(spark)), warehouse.path("run_events"), "run_events")
+    return sinks.replace(A.dedupe_events(warehouse.events(spark)), warehouse.path("run_events"))
 
 
 def purge_runs(spark: SparkSession, warehouse: Warehouse, statuses: Sequence[str] = (A.FAILED,)) -> DataFrame:
@@ -573,8 +585,8 @@ def purge_runs(spark: SparkSession, warehouse: Warehouse, statuses: Sequence[str
     try:
         kept_events = events.join(doomed, "run_id", "left_anti")
         kept_issues = issues.join(doomed.withColumnRenamed("run_id", "pipeline_run_id"), "pipeline_run_id", "left_anti")
-        kept_issues = _rewrite(spark, kept_issues, warehouse.path("quality_issues"), "quality_issues")
-        kept_events = _rewrite(spark, kept_events, warehouse.path("run_events"), "run_events")
+        kept_issues = sinks.replace(kept_issues, warehouse.path("quality_issues"))
+        kept_events = sinks.replace(kept_events, warehouse.path("run_events"))
         n_events, n_issues = kept_events.count(), kept_issues.count()
     finally:
         sinks.remove_own_folder(spark, folder)

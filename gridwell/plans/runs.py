@@ -142,15 +142,16 @@ def issues_vs_run_counts(spark: SparkSession, base: str) -> DataFrame:
     return joined.where(F.col("logged_rows") != F.col("rows_rejected"))
 
 
-# Bare non-finite number tokens (written by some JSON encoders) read as JSON null.
-_BARE_NON_FINITE = r"(?<=[:\[,]\s{0,16})(-?Infinity|NaN)(?=\s*[,}\]])"
+# Bare non-finite number tokens (written by some JSON encoders) read as JSON null. Whole string
+# literals are matched first, so that nothing inside a text changes.
+_BARE_NON_FINITE = r'\G((?:[^"NI-]++|"(?:[^"\\]++|\\.)*+"|-(?!Infinity))*+)(?:-?Infinity|NaN)'
 DETAIL_TEXT_FIELDS = ("field_name", "operator", "production_date", "validation_errors")
 
 
 def detail_fields(issue_log: DataFrame) -> DataFrame:
     """The rejected record inside each issue's JSON detail, as typed columns."""
     parsed = issue_log.select(
-        "issue_id", F.try_parse_json(F.regexp_replace("issue_detail", _BARE_NON_FINITE, "null")).alias("__v")
+        "issue_id", F.try_parse_json(F.regexp_replace("issue_detail", _BARE_NON_FINITE, "$1null")).alias("__v")
     )
     is_object = F.coalesce(F.expr("schema_of_variant(__v)").startswith("OBJECT"), F.lit(False))
 

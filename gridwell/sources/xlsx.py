@@ -266,7 +266,8 @@ def decode(data: bytes, sheets: set[str] | None = None) -> list[tuple[str, int,
 
 def inspect(path: str, data: bytes | None, required_sheet: str = "Tables") -> str:
     """Input status of one landing file: bad_extension, unsupported_format, unreadable,
-    missing_sheet or ok.  Every part is read once (CRC checked), so truncation is caught."""
+    missing_sheet or ok.  Every part is read once (CRC checked), so truncation is caught, and the
+    required sheet is parsed, so no file that is ok is left out when decoding."""
     status = extension_status(path)
     if status is not None:
         return status
@@ -274,12 +275,16 @@ def inspect(path: str, data: bytes | None, required_sheet: str = "Tables") -> st
         zf = open_package(data or b"")
         try:
             listed, shared = sheet_list(zf)
-            shared_strings(zf, shared)
+            strings = shared_strings(zf, shared)
             if zf.testzip() is not None:
                 return UNREADABLE
             for _name, part in listed:
                 if part not in zf.namelist():
                     return UNREADABLE
+            for name, part in listed:
+                if name == required_sheet:
+                    for _row in sheet_rows(zf, part, strings):
+                        pass
         finally:
             zf.close()
     except (UnreadablePackage, zipfile.BadZipFile, OSError, EOFError, ValueError, RuntimeError):

@@ -1,6 +1,8 @@
 """Audited refresh jobs against a warehouse folder created by each test."""
 
 import datetime as dt
+import io
+import zipfile
 import itertools
 
 import pytest
@@ -95,7 +97,7 @@ def test_issues_survive_a_failing_load(spark, workdir, monkeypatch):
     def broken(*args, **kwargs):
         raise RuntimeError("Failed to load data into oil_production: disk full")
 
-    monkeypatch.setattr(P, "replace_table", broken)
+    monkeypatch.setattr(P, "write_production", broken)
     with pytest.raises(P.RunFailed) as err:
         P.run_source(spark, clash, CRUDE_OIL, wh, clock=clock())
     row = err.value.result.first()
@@ -230,3 +232,65 @@ def test_no_workbooks_fails_and_keeps_target(spark, workdir):
         P.run_source(spark, only_gas, CRUDE_OIL, wh, clock=clock())
     assert err.value.result.first()["rows_extracted"] == 0
     assert wh.production(spark, CRUDE_OIL).count() == 2
+
+
+def test_failed_write_keeps_table_and_logs_failure(spark, workdir, monkeypatch):
+    wh = P.Warehouse(workdir)
+    P.run_source(spark, good_grid(spark), CRUDE_OIL, wh, clock=clock())
+    before = sorted(map(tuple, wh.production(spark, CRUDE_OIL).collect()))
+    write = P.sinks.write_version
+
+    def half_written(df, path):
+        write(df.limit(1), path)
+        raise OSError("disk full")
+
+    monkeypatch.setattr(P.sinks, "write_version", half_written)
+    with pytest.raises(P.RunFailed) as err:
+        P.run_source(spark, good_grid(spark), CRUDE_OIL, wh, clock=clock())
+    assert err.value.result.first()["status"] == "failed"
+    assert sorted(map(tuple, wh.production(spark, CRUDE_OIL).collect())) == before
+    with pytest.raises(OSError):
+        P.purge_runs(spark, wh)
+    assert wh.events(spark).where("status = 'failed'").count() == 1
+
+
+def test_failure_after_the_write_keeps_table_and_logs_failure(spark, workdir, monkeypatch):
+    wh = P.Warehouse(workdir)
+    P.run_source(spark, good_grid(spark), CRUDE_OIL, wh, clock=clock())
+    before = sorted(map(tuple, wh.production(spark, CRUDE_OIL).collect()))
+    finish = P.finish_run
+
+    def no_success(spark, warehouse, run_id, status, **kwargs):
+        if status == "success":
+            raise OSError("log not writable")
+        return finish(spark, warehouse, run_id, status, **kwargs)
+
+    monkeypatch.setattr(P, "finish_run", no_success)
+    other = make_grid(spark, {"landing/crude_oil/o.xlsx": ("crude_oil", oil_report(light=(7.0, 8.0)))})
+    with pytest.raises(P.RunFailed) as err:
+        P.run_source(spark, other, CRUDE_OIL, wh, clock=clock())
+    assert err.value.result.first()["status"] == "failed"
+    assert sorted(map(tuple, wh.production(spark, CRUDE_OIL).collect())) == before
+
+
+def test_malformed_report_sheet_fails_the_refresh(spark, workdir):
+    good = build([("Tables", dict(enumerate(oil_report())))])
+    source, broken = zipfile.ZipFile(io.BytesIO(good)), io.BytesIO()
+    with zipfile.ZipFile(broken, "w") as target:
+        for name in source.namelist():
+            data = source.read(name)
+            target.writestr(name, data[: len(data) // 2] if "sheets/" in name else data)
+    rows = [(f"x/landing/crude_oil/{n}.xlsx", START, len(c), c) for n, c in (("a", good), ("b", broken.getvalue()))]
+    files = spark.createDataFrame(rows, "path string, modification_time timestamp_ntz, length long, content binary")
+    wh = P.Warehouse(workdir)
+    with pytest.raises(P.RunFailed, match="unreadable"):
+        P.refresh_from_workbook_files(spark, files, wh, clock())
+    assert [r["status"] for r in wh.events(spark).orderBy("seq").collect()] == ["running", "failed"]
+
+
+def test_resume_tries_every_source(spark, workdir):
+    wh = P.Warehouse(workdir)
+    books = {"landing/crude_oil/x.xlsx": ("crude_oil", [["a"]]), "landing/natural_gas/g.xlsx": ("natural_gas", gas_report())}
+    with pytest.raises(P.RunFailed):
+        P.resume_after_failure(spark, make_grid(spark, books), wh, clock=clock())
+    assert wh.production(spark, NATURAL_GAS).count() == 2
