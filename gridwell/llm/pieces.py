@@ -91,29 +91,31 @@ def _escaped(text: Column) -> Column:
     return F.when(text == "", "").otherwise(F.concat(F.lit(SPACE), F.replace(text, F.lit(" "), F.lit(SPACE))))
 
 
-def _substrings(word: Column, longest: int) -> Column:
-    """Places and text of every substring of two to ``longest`` characters."""
-    size = F.length(word)
-    ends = lambda i: F.transform(
-        F.sequence(i + 2, F.least(i + longest, size)),
-        lambda j: F.struct(i.alias("start"), j.alias("stop"), F.substring(word, i + 1, j - i).alias("piece")),
-    )
-    return F.flatten(F.transform(F.sequence(F.lit(0), size - 2), ends))
+def _lattices(words: DataFrame, pieces: DataFrame, longest: int) -> DataFrame:
+    """Each word's substrings that are pieces (``edges``), best merge first.
+
+    An edge holds the bits of its two ends, and those of the places between them.
+    """
+    starts = words.withColumn("start", F.explode(F.sequence(F.lit(0), F.length("word") - 2)))
+    size = F.sequence(F.lit(2), F.least(F.lit(longest), F.length("word") - F.col("start")))
+    parts = starts.withColumn("size", F.explode(size)).withColumn("piece", F.expr("substring(word, start + 1, size)"))
+    bit = lambda place: F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    start, stop = F.col("start"), F.col("start") + F.col("size")
+    edge = F.struct(F.col("rank"), start, (bit(start) + bit(stop)).alias("ends"), (bit(stop) - bit(start + 1)).alias("inner"))
+    return parts.join(pieces, "piece").groupBy("group", "word").agg(F.array_sort(F.collect_list(edge)).alias("edges"))
 
 
 def _merge(edges: Column, size: Column) -> Column:
     """Fold a word's lattice into the cuts left after all merges, as bits of a long."""
-    one = F.lit(1).cast("long")
-    bit = lambda i: F.call_function("shiftleft", one, i)
 
     def step(cuts: Column, _: Column) -> Column:
-        inner = lambda e: cuts.bitwiseAND(bit(e["stop"]) - bit(e["start"] + 1))
-        ends = lambda e: bit(e["start"]) + bit(e["stop"])
-        open_edges = F.filter(edges, lambda e: (cuts.bitwiseAND(ends(e)) == ends(e)) & (F.bit_count(inner(e)) == 1))
-        best = F.array_max(F.transform(open_edges, lambda e: F.struct(e["score"], -e["start"], inner(e).alias("cut"))))
-        return cuts - F.coalesce(best["cut"], F.lit(0).cast("long"))
+        both_ends = lambda e: cuts.bitwiseAND(e["ends"]) == e["ends"]
+        one_cut = lambda e: F.bit_count(cuts.bitwiseAND(e["inner"])) == 1
+        best = F.get(F.filter(edges, lambda e: both_ends(e) & one_cut(e)), F.lit(0))
+        return cuts - F.coalesce(cuts.bitwiseAND(best["inner"]), F.lit(0).cast("long"))
 
-    return F.aggregate(F.sequence(F.lit(2), size), bit(size + 1) - one, step)
+    every_place = F.call_function("shiftleft", F.lit(1).cast("long"), size + 1) - 1
+    return F.aggregate(F.sequence(F.lit(1), F.least(size - 1, F.size(edges))), every_place, step)
 
 
 def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
@@ -129,14 +131,13 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
     group = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(groups)).alias("group")
     dealt = docs.select(group, "doc_id", "text").repartition(groups, "group")
 
-    several = [(p, float(model.processor.get_score(i))) for p, i in model.ids.items() if len(p) > 1]
+    several = [(p, -float(model.processor.get_score(i))) for p, i in model.ids.items() if len(p) > 1]
     longest = max((len(p) for p, _ in several), default=2)
-    table = F.broadcast(spark.createDataFrame(several, "piece string, score double"))
+    table = F.broadcast(spark.createDataFrame(several, "piece string, rank double"))
     words = F.array_distinct(F.regexp_extract_all(_escaped(F.col("text")), F.lit(f"({WORD})")))
     words = dealt.select("group", F.explode(words).alias("word")).distinct()
     words = words.where(F.length("word").between(2, LONGEST_WORD))
-    edges = words.select("group", "word", F.inline(_substrings(F.col("word"), longest))).join(table, "piece")
-    lattices = edges.groupBy("group", "word").agg(F.collect_list(F.struct("start", "stop", "score")).alias("edges"))
+    lattices = _lattices(words, table, longest)
     cuts = lattices.select(F.col("group").alias("words of"), "word", _merge(F.col("edges"), F.length("word")).alias("cuts"))
 
     shared = spark.sparkContext.broadcast(model.data)
