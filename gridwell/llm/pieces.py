@@ -1,8 +1,8 @@
 """SentencePiece encoding and decoding with a byte-pair model.
 
-Encoding is relational: within a group of documents, each distinct word's substrings are looked up
-in the table of pieces, and the matches of a word (its lattice) are folded into a segmentation. The
-fold applies the best-scored merge of two neighbouring pieces until none is left, which gives the
+Encoding is relational: each distinct word's substrings are looked up in the table of pieces, and
+the matches of a word (its lattice) are folded into a segmentation, which goes back to the groups of
+documents that hold the word. The fold applies the best-scored merge of two neighbouring pieces until none is left, which gives the
 ids of the library itself. The path with the best total score would not: the scores of such a
 model are merge ranks, not log-probabilities.
 """
@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import os
 import re
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate
@@ -26,9 +28,14 @@ from gridwell.sources.tables import read_table
 SPACE = "▁"
 #: No piece crosses a line end, or holds a space after another character.
 WORD = f"{SPACE}*[^{SPACE}\\n]+|{SPACE}+|\\n"
+#: Where no piece joins letters to digits or signs (raised digits among them), words end there too.
+LETTER, SIGN = r"[^\W\d_¹²³]", rf"(?:(?![{SPACE}\n])[\W\d_¹²³])"
+SHORT_WORD = f"{SPACE}*{LETTER}+|{SPACE}*{SIGN}+|{SPACE}+|\\n"
 #: A word's cuts are bits of a long; the library itself encodes longer words.
 LONGEST_WORD = 60
 GROUP_BYTES = 12 << 20
+#: A word is segmented once for so many groups, so that the list of its groups stays short.
+GROUPS_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -69,6 +76,15 @@ class PieceModel:
             plain[i] = bytes([b])
         return plain
 
+    @cached_property
+    def word(self) -> re.Pattern[str]:
+        """What matches the words of a text: parts that no piece crosses."""
+        mixed = re.compile(f"{LETTER}{SIGN}|{SIGN}{LETTER}")
+        return re.compile(WORD if any(map(mixed.search, self.ids)) else SHORT_WORD)
+
+    def words(self, text: str | None) -> list[str]:
+        return self.word.findall(SPACE + text.replace(" ", SPACE)) if text else []
+
     def cut(self, word: str, cuts: int | None) -> list[int]:
         """Ids of a word that is cut at the set bits of ``cuts``, or after every character."""
         if len(word) > LONGEST_WORD:
@@ -87,10 +103,6 @@ class PieceModel:
         return b"".join([table[i] for i in ids]).decode(errors="replace")[1:]
 
 
-def _escaped(text: Column) -> Column:
-    return F.when(text == "", "").otherwise(F.concat(F.lit(SPACE), F.replace(text, F.lit(" "), F.lit(SPACE))))
-
-
 def _lattices(words: DataFrame, pieces: DataFrame, longest: int) -> DataFrame:
     """Each word's substrings that are pieces (``edges``), best merge first.
 
@@ -102,7 +114,8 @@ def _lattices(words: DataFrame, pieces: DataFrame, longest: int) -> DataFrame:
     bit = lambda place: F.call_function("shiftleft", F.lit(1).cast("long"), place)
     start, stop = F.col("start"), F.col("start") + F.col("size")
     edge = F.struct(F.col("rank"), start, (bit(start) + bit(stop)).alias("ends"), (bit(stop) - bit(start + 1)).alias("inner"))
-    return parts.join(pieces, "piece").groupBy("group", "word").agg(F.array_sort(F.collect_list(edge)).alias("edges"))
+    edges = parts.join(pieces, "piece").groupBy("word", "block")
+    return edges.agg(F.sort_array(F.collect_list(edge)).alias("edges"), F.first("groups").alias("groups"))
 
 
 def _merge(edges: Column, size: Column) -> Column:
@@ -121,39 +134,49 @@ def _merge(edges: Column, size: Column) -> Column:
 def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
     """``doc_id``, ``text`` and ``ids`` of every document: the ids that the library would give.
 
-    Documents are dealt into groups of about 12 MB of text, within which each distinct word is
-    segmented once. A null or empty text has no ids; repeated rows each get a row; other columns
-    are not looked at. The table of pieces, which is as large as the model, is broadcast.
+    Documents are dealt into groups of about 12 MB of text, and each distinct word is segmented
+    once for up to ``GROUPS_AT_ONCE`` groups. A null or empty text has no ids; repeated rows each
+    get a row; other columns are not looked at. The table of pieces, which is as large as the
+    model, is broadcast.
     """
     spark = docs.sparkSession
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = max(1, size // GROUP_BYTES, spark.sparkContext.defaultParallelism if size > GROUP_BYTES else 1)
-    group = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(groups)).alias("group")
+    group = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(groups)).cast("int").alias("group")
     dealt = docs.select(group, "doc_id", "text").repartition(groups, "group")
+    shared = spark.sparkContext.broadcast(model.data)
+
+    def find_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = PieceModel(shared.value)
+        for batch in batches:
+            found = defaultdict(set)
+            for at, text in zip(batch["group"].to_pylist(), batch["text"], strict=True):
+                found[at].update(own.words(text.as_py()))
+            for at, words in found.items():
+                several = [word for word in words if 1 < len(word) <= LONGEST_WORD]
+                yield pa.record_batch([pa.array([at] * len(several), pa.int32()), pa.array(several, pa.string())], ["group", "word"])
 
     several = [(p, -float(model.processor.get_score(i))) for p, i in model.ids.items() if len(p) > 1]
     longest = max((len(p) for p, _ in several), default=2)
     table = F.broadcast(spark.createDataFrame(several, "piece string, rank double"))
-    words = F.array_distinct(F.regexp_extract_all(_escaped(F.col("text")), F.lit(f"({WORD})")))
-    words = dealt.select("group", F.explode(words).alias("word")).distinct()
-    words = words.where(F.length("word").between(2, LONGEST_WORD))
+    # Words are found in the dealt rows as they are, so that the texts are shuffled only once.
+    words = dealt.mapInArrow(find_words, "group int, word string")
+    words = words.withColumn("block", F.expr(f"group div {GROUPS_AT_ONCE}")).repartition("word", "block")
+    words = words.groupBy("word", "block").agg(F.collect_set("group").alias("groups"))
     lattices = _lattices(words, table, longest)
-    cuts = lattices.select(F.col("group").alias("words of"), "word", _merge(F.col("edges"), F.length("word")).alias("cuts"))
-
-    shared = spark.sparkContext.broadcast(model.data)
+    cuts = lattices.select("word", _merge(F.col("edges"), F.length("word")).alias("cuts"), F.explode("groups").alias("words of"))
 
     def assemble(texts: pa.Table, segmented: pa.Table) -> pa.Table:
-        own, pattern = PieceModel(shared.value), re.compile(WORD)
+        own = PieceModel(shared.value)
         known = dict(zip(segmented["word"].to_pylist(), segmented["cuts"].to_pylist(), strict=True))
         ids: dict[str, list[int]] = {}
         found = []
         for text in texts["text"]:
             row: list[int] = []
-            if value := text.as_py():
-                for word in pattern.findall(SPACE + value.replace(" ", SPACE)):
-                    if (cut := ids.get(word)) is None:
-                        cut = ids[word] = own.cut(word, known.get(word))
-                    row += cut
+            for word in own.words(text.as_py()):
+                if (cut := ids.get(word)) is None:
+                    cut = ids[word] = own.cut(word, known.get(word))
+                row += cut
             found.append(pa.array(row, pa.int32()))
         offsets = pa.array([0, *accumulate(map(len, found))], pa.int32())
         values = pa.concat_arrays(found) if found else pa.array([], pa.int32())
