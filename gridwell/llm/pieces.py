@@ -194,7 +194,8 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
     def decode(batches):
         own = PieceModel(shared.value)
         for batch in batches:
-            texts = pa.array([own.decode(ids.as_py() or []) for ids in batch["ids"]], pa.string())
+            rows = (ids.values.to_numpy(zero_copy_only=False).tolist() if ids.is_valid else [] for ids in batch["ids"])
+            texts = pa.array([own.decode(row) for row in rows], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "decoded"])
 
     return encoded.mapInArrow(decode, StructType([*encoded.schema.fields, StructField("decoded", StringType())]))

@@ -31,7 +31,7 @@ def texts():
     passage = prose(2, 150)
     plain = [prose(i, 80) for i in range(10, 22)]
     plain += [plain[0], plain[0].upper(), plain[1] + " more", long, long[:9000], prose(3, 60) + passage + prose(4, 60), passage + prose(5, 9)]
-    return [*enumerate(plain), (50, None), (51, ""), (52, " \n\t "), (53, "one"), (53, "one"), (54, "ab " * 400), (55, "é日本" * 300)]
+    return [*enumerate(plain), (50, None), (51, ""), (52, " \n\t "), (53, "one"), (53, "one"), (54, "ab " * 400), (55, "é日本" * 300), (56, "x². a1b-c_d “no”, e\u0301t\u0301 x=y;\r\n")]
 
 
 @pytest.fixture(scope="module")
