@@ -172,6 +172,7 @@ def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     """
     groups = simhash_groups(docs)
     first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy(F.col("doc_id").alias("kept id")).agg(F.count("*").alias("rows with id"))
+    first = staged(first, "kept-ids")
     kept = docs.join(first, docs["doc_id"].eqNullSafe(first["kept id"]))
     once = kept.where(F.col("rows with id") == 1).select(*docs.columns)
     return once.unionByName(kept.where(F.col("rows with id") > 1).dropDuplicates(["kept id"]).select(*docs.columns))
