@@ -116,6 +116,27 @@ def test_later_runs_of_lines_go(spark):
     assert {r["doc_id"]: r["text"] for r in cut.collect()} == {1: rows[0][1], 2: "start\n\nmore", 3: rows[2][1], 4: None}
 
 
+def test_repeats_of_lines_go_in_full_length(spark):
+    long, verse = prose(3, 24).replace("\n", " ").strip(), prose(4, 36).replace(" ", "\n").replace("\n\n", "\n").strip()
+    rows = [(1, f"one\n{long}\ntwo\n{verse}\nthree"), (2, f"four\n{long}\nfive"), (3, f"six\n{verse}\nseven")]
+    random = np.random.default_rng(9)
+    lines = [prose(i, n).replace("\n", " ").strip() for i, n in enumerate([1, 2, 4, 7, 11, 19, 20, 25], 30)] + ["", " "]
+    rows += [(i, "\n".join(lines[k] for k in random.integers(0, len(lines), 12))) for i in range(10, 40)]
+    places = [(i, n, line.strip()) for i, t in rows for n, line in enumerate(t.split("\n")) if line.strip()]
+    cut = set()
+    for a in range(len(places)):
+        for b in range(a + 1, len(places)):
+            n = 0
+            while b + n < len(places) and places[a + n] == (places[a][0], *places[a + n][1:]) and places[b + n] == (places[b][0], places[b + n][1], places[a + n][2]):
+                n += 1
+            if sum(len(line.split()) for _, _, line in places[b : b + n]) >= 20:
+                cut |= {p[:2] for p in places[b : b + n]}
+    wanted = {i: "\n".join(line for n, line in enumerate(t.split("\n")) if (i, n) not in cut) for i, t in rows}
+    found = {r["doc_id"]: r for r in line_dedup.remove_repeated_lines(documents(spark, rows)).collect()}
+    assert {i: r["text"] for i, r in found.items()} == wanted and wanted[2] == "four\nfive" and wanted[3] == "six\nseven"
+    assert sum(r["lines removed"] for r in found.values()) == len(cut)
+
+
 def test_licenses(spark):
     rows = [(1, "text\nReleased under the MIT License."), (2, "This work is licensed under the GNU General Public License, version 2."), (3, "my driving licence"), (4, None)]
     found = licenses.license_notices(documents(spark, rows)).collect()
