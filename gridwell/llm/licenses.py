@@ -1,12 +1,16 @@
 """License notices in documents, found by conditional compression.
 
-A line that talks of licences is compressed with each notice as a raw dictionary. The notice that
-saves the most bytes is the likeliest one; it is confirmed by comparing the wording itself.
+The words around each mention of a licence are compressed with each notice as a raw dictionary. The
+notice that saves the most bytes is the likeliest one; it is confirmed by comparing the wording
+itself. These blocks are somewhat longer than the longest notice, as a dictionary saves nothing on
+long input.
 """
 
 from __future__ import annotations
 
+import re
 from difflib import SequenceMatcher
+from functools import cache, lru_cache
 
 import pyarrow as pa
 import zstandard
@@ -37,68 +41,139 @@ NOTICES = {
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "all-rights-reserved": ["All rights reserved."],
 }
-#: What every notice, and any rewording of it, holds.
-CANDIDATE = r"(?i)licen[sc]|creative commons|\bCC BY|rights reserved|permission is|redistribution"
+#: Words of which every notice, and any rewording of it, holds one.
+CANDIDATE = r"(?i)licen[sc]|commons|\bCC\b|reserved|permission|redistribution"
 MOST_CHANGED = 0.25
+#: Punctuation and comment marks around words.
+MARKS = ".,;:()\"'/*#-%<>!|"
+#: Words that mark a line as a comment.
+COMMENT_WORDS = {"rem", "dnl"}
 
 
 def wording(text: str) -> list[str]:
-    return [w for w in (word.strip(".,;:()\"'").lower() for word in text.split()) if w]
+    return [w for w in (word.strip(MARKS).lower() for word in text.split()) if w]
 
 
-def differences(notice: str, line: str) -> tuple[list[str], bool]:
-    """Words that ``line`` lacks (-) or adds (+) within the notice, and whether it still is one.
+def reach(notice: list[str]) -> int:
+    """The most words that a rewording of a notice holds."""
+    return int((1 + MOST_CHANGED) * len(notice))
+
+
+def differences(wanted: list[str], given: list[str]) -> tuple[list[str], bool, int, int]:
+    """Words that ``given`` lacks (-) or adds (+) within the notice, whether it still is one, and
+    where it starts and ends.
 
     Words before and after the notice don't count. A changed word with a digit or a hyphen names
     another licence or version, so it refutes.
     """
-    wanted, given = wording(notice), wording(line)
     blocks = [b for b in SequenceMatcher(None, wanted, given, autojunk=False).get_matching_blocks() if b.size]
     if not blocks:
-        return [f"-{w}" for w in wanted], False
+        return [f"-{w}" for w in wanted], False, 0, 0
+    core = max(range(len(blocks)), key=lambda i: blocks[i].size)
+
+    def outermost(side: range, inner: int) -> int:
+        """The last block on a side that belongs to the notice: those up to it match more words than they add."""
+        best, gain, most = core, 0, 0
+        for i in side:
+            left, right = sorted((i, i + inner))
+            gain += blocks[i].size - (blocks[right].b - blocks[left].b - blocks[left].size)
+            if gain >= most:
+                best, most = i, gain
+        return best
+
+    blocks = blocks[outermost(range(core - 1, -1, -1), 1) : outermost(range(core + 1, len(blocks)), -1) + 1]
     missing, extra, at = wanted[: blocks[0].a], [], blocks[0]
     for b in blocks[1:]:
         missing, extra, at = missing + wanted[at.a + at.size : b.a], extra + given[at.b + at.size : b.b], b
     missing = missing + wanted[at.a + at.size :]
     changed = missing + extra
     same = len(changed) <= MOST_CHANGED * len(wanted) and not any(c.isdigit() or c == "-" for w in changed for c in w)
-    return [f"-{w}" for w in missing] + [f"+{w}" for w in extra], same
+    return [f"-{w}" for w in missing] + [f"+{w}" for w in extra], same, blocks[0].b, at.b + at.size
+
+
+def differences_at(wanted: list[str], given: list[str], at: int) -> tuple[list[str], bool, int, int]:
+    """``differences`` to the likeliest place of the notice that holds the word ``at``."""
+    low, high = max(0, at - reach(wanted)), at + reach(wanted) + 1
+    while True:
+        changes, same, start, stop = differences(wanted, given[low:high])
+        start, stop = start + low, stop + low
+        if start == stop or start <= at < stop:
+            return changes, same and start < stop, start, stop
+        low, high = (stop, high) if stop <= at else (low, start)
+
+
+@cache
+def _compressors():
+    """Each notice's licence and wording with a compressor primed by it, and one without any."""
+    primed = lambda text: zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    notices = [(name, wording(text), zstandard.ZstdCompressor(level=3, dict_data=primed(text))) for name, texts in NOTICES.items() for text in texts]
+    return notices, zstandard.ZstdCompressor(level=3)
+
+
+@lru_cache(4096)
+def notice_at(block: tuple[str, ...], at: int) -> tuple[str, int, list[str], int, int] | None:
+    """License, saved bytes, changes, start and end of the notice that holds the word ``at``."""
+    notices, plain = _compressors()
+    given = [word.strip(MARKS).lower() for word in block]
+    present = set(given)
+    likely = [n for n in notices if sum(w not in present for w in n[1]) <= MOST_CHANGED * len(n[1])]
+    if not likely:
+        return None
+    data = " ".join(block).encode()
+    saved = lambda data, compressor: len(plain.compress(data)) - len(compressor.compress(data))
+    # Best first; equal savings and near misses are told apart by wording.
+    for name, wanted, compressor in sorted(likely, key=lambda n: -saved(data, n[2])):
+        changes, same, start, stop = differences_at(wanted, given, at)
+        if same:
+            return name, saved(" ".join(block[start:stop]).encode(), compressor), changes, start, stop
+    return None
+
+
+def notices_in(lines: list[str]) -> list[tuple[int, str, int, list[str]]]:
+    """First line (from 0), license, saved bytes and changes of every notice in neighbouring lines."""
+    block, places = [], []
+    for place, line in enumerate(lines):
+        given = [w for w in line.split() if w.strip(MARKS)]
+        given = given[1:] if given and given[0].lower() in COMMENT_WORDS else given
+        block += given
+        places += [place] * len(given)
+    longest = max(reach(wanted) for _, wanted, _ in _compressors()[0])
+    mention, found, end = re.compile(CANDIDATE), [], 0
+    for at, word in enumerate(block):
+        if at < end or not mention.search(word):
+            continue
+        low = max(end, at - longest)
+        notice = notice_at(tuple(block[low : at + longest + 1]), at - low)
+        if notice:
+            found.append((places[low + notice[3]], *notice[:3]))
+            end = low + notice[4]
+    return found
 
 
 def _match(batches):
-    plain = zstandard.ZstdCompressor(level=3)
-    notices = [(name, text) for name, texts in NOTICES.items() for text in texts]
-    primed = [
-        zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
-        for _, text in notices
-    ]
     for batch in batches:
-        found = []
-        for line in batch["line"].to_pylist():
-            data = line.encode()
-            alone = len(plain.compress(data))
-            saved = sorted(((len(p.compress(data)) - alone, i) for i, p in enumerate(primed)))
-            for size, i in saved:  # best first; equal savings and near misses are told apart by wording
-                changed, same = differences(notices[i][1], line) if size < 0 else ([], False)
-                if same:
-                    found.append((line, notices[i][0], -size, changed))
-                    break
+        rows, found = [], []
+        for row, text in enumerate(batch["text"].to_pylist()):
+            notices = [(at, *notice[1:]) for at, line in enumerate(text.split("\n")) for notice in notices_in([line])]
+            rows += [row] * len(notices)
+            found += notices
         columns = list(zip(*found, strict=True)) or [(), (), (), ()]
-        kinds = (pa.string(), pa.string(), pa.int32(), pa.list_(pa.string()))
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["line", "license", "saved_bytes", "changes"])
+        kinds = (pa.int32(), pa.string(), pa.int32(), pa.list_(pa.string()))
+        arrays = [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]
+        yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(rows, pa.int64())), *arrays], ["doc_id", "at", "license", "saved_bytes", "changes"])
 
 
 def license_notices(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``line_no`` (from 1), ``license``, ``saved_bytes`` and ``changes`` per notice.
 
-    Every line of every text is looked at; equal lines are compared once. ``changes`` lists the
-    words that differ from the standard notice. Texts without a notice, null and empty ones give
-    no row; repeated rows repeat theirs; other columns are not looked at.
+    Every text is looked at in full. A notice stands on one line, which may hold several. ``changes`` lists the words that
+    differ from the standard notice. Texts without a notice, null and empty ones give no row;
+    repeated rows repeat theirs; other columns are not looked at.
     """
-    lines = docs.where(F.col("text").rlike(CANDIDATE)).select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    lines = lines.where(F.col("line").rlike(CANDIDATE))
-    matched = lines.select("line").distinct().mapInArrow(_match, "line string, license string, saved_bytes int, changes array<string>")
-    return lines.join(matched, "line").select("doc_id", (F.col("at") + 1).alias("line_no"), "license", "saved_bytes", "changes")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    texts = docs.where(F.col("text").rlike(CANDIDATE)).select("doc_id", "text")
+    found = texts.mapInArrow(_match, f"doc_id {kind}, at int, license string, saved_bytes int, changes array<string>")
+    return found.select("doc_id", (F.col("at") + 1).alias("line_no"), "license", "saved_bytes", "changes")
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

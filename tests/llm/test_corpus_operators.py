@@ -143,6 +143,13 @@ def test_licenses(spark):
     assert {(r["doc_id"], r["line_no"], r["license"]) for r in found} == {(1, 2, "MIT"), (2, 1, "GPL-2.0")}
 
 
+def test_licenses_in_long_lines(spark):
+    noise = " ".join(prose(i, 500).replace("\n", " ") for i in range(20))
+    rows = [(i, f"{noise} {text} {noise}") for i, text in enumerate(text for texts in licenses.NOTICES.values() for text in texts)]
+    found = licenses.license_notices(documents(spark, rows)).collect()
+    assert [r["license"] for r in sorted(found)] == [name for name, texts in licenses.NOTICES.items() for _ in texts]
+
+
 def test_pieces_equal_the_library(docs, texts):
     model = pieces.PieceModel.read(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     wanted = sorted((i, model.processor.encode(t or "")) for i, t in texts)
