@@ -154,7 +154,7 @@ def _match(batches):
     for batch in batches:
         rows, found = [], []
         for row, text in enumerate(batch["text"].to_pylist()):
-            notices = [(at, *notice[1:]) for at, line in enumerate(text.split("\n")) for notice in notices_in([line])]
+            notices = notices_in(text.split("\n"))
             rows += [row] * len(notices)
             found += notices
         columns = list(zip(*found, strict=True)) or [(), (), (), ()]
@@ -166,7 +166,8 @@ def _match(batches):
 def license_notices(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``line_no`` (from 1), ``license``, ``saved_bytes`` and ``changes`` per notice.
 
-    Every text is looked at in full. A notice stands on one line, which may hold several. ``changes`` lists the words that
+    Every text is looked at in full. A notice may run over several lines, with comment marks before
+    them, and counts for its first line; one line may hold several. ``changes`` lists the words that
     differ from the standard notice. Texts without a notice, null and empty ones give no row;
     repeated rows repeat theirs; other columns are not looked at.
     """

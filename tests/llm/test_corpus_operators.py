@@ -150,6 +150,19 @@ def test_licenses_in_long_lines(spark):
     assert [r["license"] for r in sorted(found)] == [name for name, texts in licenses.NOTICES.items() for _ in texts]
 
 
+def test_licenses_over_several_lines_and_several_in_one(spark):
+    grant = [
+        "Permission is hereby granted, free of charge, to any person obtaining a copy", 'of this software and associated documentation files (the "Software"), to deal',
+        "in the Software without restriction, including without limitation the rights", "to use, copy, modify, merge, publish, distribute, sublicense, and/or sell",
+    ]
+    form = "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed with this\n * file, You can obtain one. */"
+    two = "Released under the MIT License. Licensed under the Apache License, Version 2.0. All rights reserved."
+    rows = [(1, "\n".join(["x = 1", *(f"# {line}" for line in grant)])), (2, form), (3, f"both\n{two}"), (4, "// All rights\n// reserved."), (5, "\n".join(["dnl", *(f"dnl {line}" for line in grant)]))]
+    found = licenses.license_notices(documents(spark, rows)).collect()
+    wanted = [(1, 2, "MIT"), (2, 1, "MPL-2.0"), (3, 2, "Apache-2.0"), (3, 2, "MIT"), (3, 2, "all-rights-reserved"), (4, 1, "all-rights-reserved"), (5, 2, "MIT")]
+    assert sorted((r["doc_id"], r["line_no"], r["license"]) for r in found) == wanted
+
+
 def test_pieces_equal_the_library(docs, texts):
     model = pieces.PieceModel.read(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     wanted = sorted((i, model.processor.encode(t or "")) for i, t in texts)
