@@ -146,6 +146,12 @@ def near_links(fingerprints: DataFrame, radius: int = RADIUS, shard_size: int =
     return grouped.mapInArrow(_link_shards(radius), "a long, b long")
 
 
+def with_components(fingerprints: DataFrame, radius: int) -> DataFrame:
+    """``fingerprints``, with distinct longs in ``value``, and the ``component`` of each."""
+    groups = components(near_links(fingerprints, radius)).withColumnRenamed("node", "value")
+    return fingerprints.join(groups, "value", "left").withColumn("component", F.coalesce("component", "value"))
+
+
 def simhash_groups(docs: DataFrame, radius: int = RADIUS) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hexadecimal digits) and ``component_id`` of every document.
 
@@ -156,8 +162,7 @@ def simhash_groups(docs: DataFrame, radius: int = RADIUS) -> DataFrame:
     """
     marked = staged(docs.select("doc_id", _fingerprint("text").alias("value")), "simhash")
     distinct = marked.groupBy("value").agg(F.min("doc_id").alias("first_id"))
-    groups = components(near_links(distinct, radius)).withColumnRenamed("node", "value")
-    grouped = distinct.join(groups, "value", "left").withColumn("component", F.coalesce("component", "value"))
+    grouped = with_components(distinct, radius)
     first = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = grouped.select("value", "component").join(first, "component").select("value", "component_id")
     return marked.join(named, "value").select(
@@ -165,17 +170,24 @@ def simhash_groups(docs: DataFrame, radius: int = RADIUS) -> DataFrame:
     )
 
 
-def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` names their group, with their own columns.
+def keep_one_of_each_group(docs: DataFrame, radius: int = RADIUS) -> DataFrame:
+    """One row of ``docs`` for each group of near duplicates, with its own columns.
 
-    Of rows that share such an id, one is kept. If a group has only null ids, one of its rows stays.
+    It is the row with the smallest ``doc_id``; rows without one come last. Groups are told apart by
+    their texts, so different texts stay even if they share an id or have none.
     """
-    groups = simhash_groups(docs)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy(F.col("doc_id").alias("kept id")).agg(F.count("*").alias("rows with id"))
-    first = staged(first, "kept-ids")
-    kept = docs.join(first, docs["doc_id"].eqNullSafe(first["kept id"]))
-    once = kept.where(F.col("rows with id") == 1).select(*docs.columns)
-    return once.unionByName(kept.where(F.col("rows with id") > 1).dropDuplicates(["kept id"]).select(*docs.columns))
+    version = F.xxhash64("text")
+    marked = staged(docs.select("doc_id", version.alias("version"), _fingerprint("text").alias("value")), "simhash")
+    rows = marked.groupBy("value", "doc_id", "version").agg(F.count("*").alias("rows"))
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "version", "rows")
+    grouped = with_components(rows.groupBy("value").agg(F.min(place).alias("first")), radius)
+    first = grouped.groupBy("component").agg(F.min("first").alias("first"))
+    first = staged(first.select(*[F.col(f"first.{c}").alias(f"kept {c}") for c in ("doc_id", "version", "rows")]), "kept-rows")
+    same = docs["doc_id"].eqNullSafe(first["kept doc_id"]) & (F.xxhash64(docs["text"]) == first["kept version"])
+    kept = docs.join(first, same)
+    once = kept.where(F.col("kept rows") == 1).select(*docs.columns)
+    repeated = kept.where(F.col("kept rows") > 1).dropDuplicates(["kept doc_id", "kept version"])
+    return once.unionByName(repeated.select(*docs.columns))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
