@@ -65,7 +65,8 @@ def once(value: Column, use) -> Column:
 
 def quality_rules(docs: DataFrame, host: str = "source") -> DataFrame:
     """Counts and verdict per document: ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``,
-    ``n_dup_lines``, ``n_repeat_words``, ``base_failed``, ``boilerplate_share``, ``kept``.
+    ``n_dup_lines``, ``n_repeat_words``, ``base_failed``, ``boilerplate_share``, ``kept``, and in
+    ``cleaned`` the text without its boilerplate lines.
 
     A document fails the base rules with fewer than 10 words, or with over a fifth of its words in
     repeated five-word windows. Otherwise it is kept unless lines found all over its host hold
@@ -93,16 +94,17 @@ def quality_rules(docs: DataFrame, host: str = "source") -> DataFrame:
     same_line = (F.col("t.line") == F.col("c.line")) & F.col("t.host").eqNullSafe(F.col("c.host"))
     removed = in_text.alias("t").join(common.alias("c"), same_line, "left")
     removed = removed.groupBy(*[F.col(f"t.{k}") for k in key]).agg(
-        (F.sum(F.when(F.col("c.line").isNotNull(), F.col("t.n")).otherwise(0)) / F.sum("t.n")).alias("boilerplate_share")
+        (F.sum(F.when(F.col("c.line").isNotNull(), F.col("t.n")).otherwise(0)) / F.sum("t.n")).alias("boilerplate_share"),
+        F.collect_set("c.line").alias("boilerplate"),
     ).where(F.col("boilerplate_share") > 0)
 
     repeated_lines = once(lines_with_words(F.col("text")), lambda x: F.size(x) - F.size(F.array_distinct(x)))
     counted = rows.select(
-        "doc_id", *key, words(F.col("text")).alias("words"), repeated_lines.cast("long").alias("n_dup_lines"),
+        "doc_id", *key, "text", words(F.col("text")).alias("words"), repeated_lines.cast("long").alias("n_dup_lines"),
         count_characters(F.col("text"), SYMBOLS).cast("long").alias("n_symbols"),
     )
     counted = counted.select(
-        "doc_id", *key, F.size("words").cast("long").alias("n_words"),
+        "doc_id", *key, "text", F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"), "n_symbols", "n_dup_lines",
         repeated_window_words(F.col("words")).alias("n_repeat_words"),
     )
@@ -110,12 +112,15 @@ def quality_rules(docs: DataFrame, host: str = "source") -> DataFrame:
     joined = counted.alias("d").join(removed.alias("r"), same_text, "left")
     share = F.coalesce(F.col("boilerplate_share"), F.lit(0.0))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PCT * F.col("n_words"))
+    others = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("boilerplate", F.xxhash64(plain(line))))
+    cleaned = F.when(F.col("boilerplate").isNull(), F.col("text")).otherwise(F.array_join(others, "\n"))
     return joined.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), share.alias("boilerplate_share"), (~failed & (share <= MOST_REMOVED)).alias("kept"),
+        cleaned.alias("cleaned"),
     )
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality counts and verdict of every document, with its source as the host."""
-    return quality_rules(read_table(spark, folder, "documents"))
+    return quality_rules(read_table(spark, folder, "documents")).drop("cleaned")
