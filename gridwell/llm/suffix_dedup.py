@@ -10,8 +10,6 @@ search stops at ``LENGTH``; suffixes without a boundary between them start equal
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -155,30 +153,29 @@ def _compare_passages(table: pa.Table) -> pa.Table:
 
 def _remove(batches):
     for batch in batches:
-        sizes, removed, runs, digests = [], [], [], []
+        removed, kept = [], []
         for text, spans in zip(batch["text"], batch["spans"], strict=True):
-            data, at, gone, n, kept = (text.as_py() or "").encode(), 0, 0, 0, hashlib.sha256()
-            for span in sorted((s["first"], s["last"] + LENGTH) for s in spans.as_py() or []):
-                if span[0] > at or not n:
-                    kept.update(data[at : span[0]])
-                    gone, n, at = gone + span[1] - span[0], n + 1, span[1]
-                elif span[1] > at:
-                    gone, at = gone + span[1] - at, span[1]
-            kept.update(data[at:])
-            for column, value in zip((sizes, removed, runs, digests), (len(data), gone, n, kept.hexdigest()), strict=True):
-                column.append(value)
-        yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], *(pa.array(c, pa.int64()) for c in (sizes, removed, runs)), pa.array(digests, pa.string())],
-            ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"],
-        )
+            data, merged = (text.as_py() or "").encode(), []
+            for start, end in sorted((s["first"], s["last"] + LENGTH) for s in spans.as_py() or []):
+                if merged and start <= merged[-1]["end"]:
+                    merged[-1]["end"] = max(end, merged[-1]["end"])
+                else:
+                    merged.append({"start": start, "end": end})
+            edges = [0, *(edge for span in merged for edge in span.values()), len(data)]
+            kept.append(b"".join(data[i:j] for i, j in zip(edges[::2], edges[1::2], strict=True)))
+            removed.append(merged)
+        kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(removed, kind), pa.array(kept, pa.binary())], ["doc_id", "removed", "kept"])
 
 
 def remove_repeated_strings(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept_sha256`` of every document,
-    once each byte covered by a 400-byte string that starts anywhere else too is removed.
+    """``doc_id``, ``removed`` and ``kept`` of every document, once each byte covered by a 400-byte
+    string that starts anywhere else too is removed.
 
-    Null texts count as empty; repeated rows each get a row and are copies of each other; other
-    columns are not looked at; an empty table gives an empty result.
+    ``removed`` lists the byte ranges (``start``, ``end``) in order, without overlap; ``kept`` holds
+    the other bytes, as a cut may split a character. Null texts count as empty; repeated rows each
+    get a row and are copies of each other; other columns are not looked at; an empty table gives an
+    empty result.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select("doc_id", F.xxhash64("text").alias("version"), "text")
@@ -204,9 +201,18 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
 
     spans = whole.unionByName(partly).groupBy(*[F.col(k).alias(f"{k} of") for k in key])
     spans = spans.agg(F.collect_set(F.struct("first", "last")).alias("spans"))
-    return with_spans(spans, "left").mapInArrow(_remove, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    return with_spans(spans, "left").mapInArrow(_remove, f"doc_id {kind}, removed array<struct<start: long, end: long>>, kept binary")
+
+
+def string_counts(cut: DataFrame) -> DataFrame:
+    """Sizes in bytes, number of removed ranges and SHA-256 of what is kept, for each document."""
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return cut.select(
+        "doc_id", (F.octet_length("kept") + n_removed).alias("n_bytes"), n_removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
 
 
 def document_strings(spark: SparkSession, folder: str) -> DataFrame:
-    """What removing repeated 400-byte strings leaves of every document."""
-    return remove_repeated_strings(read_table(spark, folder, "documents"))
+    """What removing repeated 400-byte strings leaves of every document, in counts and a digest."""
+    return string_counts(remove_repeated_strings(read_table(spark, folder, "documents")))

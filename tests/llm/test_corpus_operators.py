@@ -51,10 +51,11 @@ def test_empty_table_gives_empty_result(spark, operator):
 
 
 def test_repeated_strings(docs, texts):
-    found = suffix_dedup.remove_repeated_strings(docs).collect()
+    cut = suffix_dedup.remove_repeated_strings(docs).cache()
+    found = suffix_dedup.string_counts(cut).collect()
     data = [(i, (t or "").encode()) for i, t in texts]
     seen = Counter(t[p : p + 400] for _, t in data for p in range(len(t) - 399))
-    wanted = []
+    wanted, left = [], []
     for i, t in data:
         gone = bytearray(len(t))
         for p in range(len(t) - 399):
@@ -63,7 +64,10 @@ def test_repeated_strings(docs, texts):
         runs = sum(1 for p, g in enumerate(gone) if g and (not p or not gone[p - 1]))
         kept = bytes(b for b, g in zip(t, gone, strict=True) if not g)
         wanted.append((i, len(t), sum(gone), runs, hashlib.sha256(kept).hexdigest()))
+        edges = [p for p in range(len(t) + 1) if (gone[p - 1] if p else 0) != (gone[p] if p < len(t) else 0)]
+        left.append((i, list(zip(edges[::2], edges[1::2], strict=True)), kept))
     assert sorted(map(tuple, found)) == sorted(wanted)
+    assert sorted((r["doc_id"], [tuple(s) for s in r["removed"]], bytes(r["kept"])) for r in cut.collect()) == sorted(left)
 
 
 def test_simhash_groups(docs, texts):
