@@ -49,14 +49,15 @@ class Tree:
                 at[rows] = np.array(children)[_nearest(lifted[rows], self.centres[children])]
         return np.array(self.leaf)[at]
 
-    def visit(self, query: np.ndarray, most: int) -> list[int]:
-        """The first ``most`` leaves, best bin first."""
+    def visit(self, query: np.ndarray, wanted: int, rows: np.ndarray | None = None, least: int = 0) -> list[int]:
+        """The first ``wanted`` leaves, best bin first, and more until they hold ``least`` of the ``rows``."""
         distance = ((self.centres - np.append(query, 0.0)) ** 2).sum(1)
-        queue, found = [(0.0, 0)], []
-        while queue and len(found) < most:
+        queue, found, held = [(0.0, 0)], [], 0
+        while queue and (len(found) < wanted or held < least):
             _, node = heapq.heappop(queue)
             if not self.children[node]:
                 found.append(self.leaf[node])
+                held += 0 if rows is None else int(rows[self.leaf[node]])
             for child in self.children[node]:
                 heapq.heappush(queue, (distance[child], child))
         return found
@@ -173,10 +174,13 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = R
 
     indexed = staged(usable.mapInArrow(assign, "vec_id long, embedding array<double>, is_query boolean, leaf int"), "vectors")
     visits = calibrate(indexed, tree, k, recall)
+    held = np.zeros(tree.leaves, int)
+    for leaf, n in indexed.groupBy("leaf").count().collect():  # the sample bounds the number of leaves
+        held[leaf] = n
 
     def visit(batches):
         for batch in batches:
-            leaves = [shared.value.visit(q, visits) for q in _matrix(batch["embedding"])] if len(batch) else []
+            leaves = [shared.value.visit(q, visits, held, k + 1) for q in _matrix(batch["embedding"])] if len(batch) else []
             yield pa.RecordBatch.from_arrays([batch["vec_id"], batch["embedding"], pa.array(leaves, pa.list_(pa.int32()))], ["query_id", "query", "leaves"])
 
     queries = indexed.where("is_query").select("vec_id", "embedding").mapInArrow(visit, "query_id long, query array<double>, leaves array<int>")
