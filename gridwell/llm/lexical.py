@@ -166,7 +166,8 @@ def _likely(index: DataFrame, corpus: Corpus, queries: list[Query], kind: str, m
 def _scored(docs: DataFrame, likely: DataFrame, corpus: Corpus, queries: list[Query], kind: str) -> DataFrame:
     """``query``, ``doc_id`` and ``score`` of the documents in ``likely``, from their whole texts."""
     shared = docs.sparkSession.sparkContext.broadcast({q.key: q for q in queries})
-    asked = likely.groupBy(F.col("doc_id").alias("id of"), F.col("version").alias("version of")).agg(F.collect_set("query").alias("queries"))
+    # Once written, a short list of documents is known to be short, and the texts stay where they are.
+    asked = staged(likely, "likely-documents").groupBy(F.col("doc_id").alias("id of"), F.col("version").alias("version of")).agg(F.collect_set("query").alias("queries"))
     texts = docs.join(asked, docs["doc_id"].eqNullSafe(asked["id of"]) & (docs["version"] == asked["version of"]))
 
     def score(batches):
