@@ -265,3 +265,32 @@ def retry_pairs(runs: DataFrame, horizon_s: int = 600) -> DataFrame:
         F.col("match.status").alias("retry_status"),
         seconds_between(F.col("match.started_at"), F.col("at")).alias("gap_s"),
     )
+
+
+def rerun_chains(runs: DataFrame) -> DataFrame:
+    """Unbroken series of failed runs of a source, each with the successful run that ended it.
+
+    Failed runs are grouped by the next success, which is looked up within the day first and then
+    among the first successes of later days, so no task orders all runs of a source.
+    """
+    finished = runs.where(F.col("status").isin(SUCCESS, FAILED) & F.col("started_at").isNotNull())
+    placed = finished.select("source_name", "status", F.to_date("started_at").alias("day"), F.struct("started_at", "run_id").alias("run"))
+    success = F.when(F.col("status") == SUCCESS, F.col("run"))
+    later = Window.partitionBy("source_name").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    days = placed.groupBy("source_name", "day").agg(F.min(success).alias("first"))
+    days = days.select("source_name", "day", F.last("first", ignorenulls=True).over(later).alias("later_day"))
+    same_day = Window.partitionBy("source_name", "day").orderBy(F.desc("run")).rowsBetween(Window.unboundedPreceding, -1)
+    failed = placed.withColumn("next", F.last(success, ignorenulls=True).over(same_day)).where(F.col("status") == FAILED)
+    days = days.withColumnsRenamed({"source_name": "__source", "day": "__day"})
+    failed = failed.join(days, failed["source_name"].eqNullSafe(days["__source"]) & (failed["day"] == days["__day"]))
+    chains = failed.groupBy("source_name", F.coalesce("next", "later_day").alias("resumed"))
+    chains = chains.agg(F.min("run").alias("first"), F.count("*").alias("failed_runs"))
+    return chains.select(
+        "source_name",
+        F.col("first.run_id").alias("first_run_id"),
+        F.col("first.started_at").alias("first_started_at"),
+        "failed_runs",
+        F.col("resumed.run_id").alias("resumed_run_id"),
+        F.col("resumed.started_at").alias("resumed_at"),
+        seconds_between("resumed.started_at", "first.started_at").alias("lost_s"),
+    )

@@ -311,31 +311,32 @@ def reshape(grid: DataFrame, specs: Sequence[ReportSpec] = SPECS) -> Reshaped:
     return Reshaped(rows, titles, report, year_columns(report), slice_section(report), labels, records, layout)
 
 
-def clean_records(records: DataFrame) -> DataFrame:
-    """Cleanup after unpivoting, in order: drop incomplete records, drop negative volumes
-    (a value that rounded to -0.0 stays, as 0.0), then collapse records equal in all four
-    record columns, keeping the one with the smallest (workbook, row_id).
-
-    The collapse is a grouped aggregation with map-side combining, so a key repeated across
-    many workbooks costs one partial row per task, not one shuffle partition holding them all.
-    """
-    kept = (
+def complete_records(records: DataFrame) -> DataFrame:
+    """Records after dropping incomplete ones, then negative volumes (a value that rounded to
+    -0.0 stays, as 0.0)."""
+    return (
         records.na.drop(subset=["field_name", "production_date", "volume_m3"])
         .where(F.col("volume_m3") >= 0)
         .withColumn("volume_m3", F.when(F.col("volume_m3") == 0, F.lit(0.0)).otherwise(F.col("volume_m3")))
     )
-    first = kept.groupBy("source_name", "field_name", "operator", "production_date", "volume_m3").agg(
-        F.min(F.struct("workbook", "row_id")).alias("__first")
-    )
-    return first.select(
-        F.col("__first.workbook").alias("workbook"),
-        F.col("__first.row_id").alias("row_id"),
-        "source_name",
-        "field_name",
-        "operator",
-        "production_date",
-        "volume_m3",
-    )
+
+
+def first_of_equal_records(records: DataFrame, per_workbook: bool = False) -> DataFrame:
+    """Collapse records equal in all four record columns, within each workbook or over all of
+    them, keeping the one with the smallest (workbook, row_id).
+
+    A grouped aggregation with map-side combining, so a key repeated across many workbooks costs
+    one partial row per task, not one shuffle partition holding them all.
+    """
+    keys = ["source_name", "field_name", "operator", "production_date", "volume_m3"]
+    grouped = records.groupBy(*keys, F.col("workbook").alias("__within")) if per_workbook else records.groupBy(*keys)
+    first = grouped.agg(F.min(F.struct("workbook", "row_id")).alias("__first"))
+    return first.select(F.col("__first.workbook").alias("workbook"), F.col("__first.row_id").alias("row_id"), *keys)
+
+
+def clean_records(records: DataFrame) -> DataFrame:
+    """Cleanup after unpivoting: complete records, each once."""
+    return first_of_equal_records(complete_records(records))
 
 
 def transform_source(grid: DataFrame, spec: ReportSpec) -> DataFrame:

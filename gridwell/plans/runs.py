@@ -122,6 +122,11 @@ def retry_pairs(spark: SparkSession, base: str, horizon_s: int = 600) -> DataFra
     return A.retry_pairs(current_runs(spark, base), horizon_s)
 
 
+def rerun_history(spark: SparkSession, base: str) -> DataFrame:
+    """Each chain of failed runs with the run that resumed the source, and the time lost."""
+    return A.rerun_chains(current_runs(spark, base))
+
+
 def issues_vs_run_counts(spark: SparkSession, base: str) -> DataFrame:
     """Finished runs whose rejected count differs from the distinct rows logged as issues."""
     runs = current_runs(spark, base).where(F.col("status").isin(*FINISHED))
@@ -283,6 +288,17 @@ SELECT failed_run_id, source_name, retry_run_id, retry_status,
 FROM c WHERE k = 1
 """
 
+RERUN_HISTORY_SQL = f"""
+WITH r AS (SELECT *, count(*) FILTER (WHERE status = 'success') OVER (PARTITION BY source_name ORDER BY started_at, run_id) AS done
+           FROM ({CURRENT_RUNS_SQL}) WHERE status IN ('success', 'failed') AND started_at IS NOT NULL),
+c AS (SELECT source_name, done, min({{'at': started_at, 'id': run_id}}) AS first, count(*) AS n
+      FROM r WHERE status = 'failed' GROUP BY source_name, done)
+SELECT c.source_name, c.first.id AS first_run_id, c.first.at AS first_started_at, n AS failed_runs,
+       s.run_id AS resumed_run_id, s.started_at AS resumed_at,
+       (epoch_us(s.started_at) - epoch_us(c.first.at)) / 1e6 AS lost_s
+FROM c LEFT JOIN r s ON s.source_name = c.source_name AND s.status = 'success' AND s.done = c.done + 1
+"""
+
 ISSUES_VS_RUN_COUNTS_SQL = f"""
 WITH r AS ({CURRENT_RUNS_SQL}),
 i AS (SELECT pipeline_run_id, count(DISTINCT row_identifier) AS logged_rows, count(*) AS issue_rows

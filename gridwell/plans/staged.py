@@ -274,25 +274,25 @@ FROM staged_records
 QUALIFY group_size > 1
 """
 
-_TAGGED_SQL = f"WITH c AS ({_STAGED_CHECKS_SQL}) SELECT *, {_ERRORS} AS errors FROM c"
+ROW_ERRORS_SQL = f"WITH c AS ({_STAGED_CHECKS_SQL}) SELECT *, {_ERRORS} AS errors FROM c"
 
-TAG_ERRORS_SQL = f"SELECT workbook, row_id, source_name, errors FROM ({_TAGGED_SQL}) WHERE len(errors) > 0"
+TAG_ERRORS_SQL = f"SELECT workbook, row_id, source_name, errors FROM ({ROW_ERRORS_SQL}) WHERE len(errors) > 0"
 
 VALID_RECORDS_SQL = f"""
 SELECT workbook, row_id, source_name, field_name, operator, parsed_date AS production_date,
        parsed_volume AS volume_m3, received_at, note
-FROM ({_TAGGED_SQL}) WHERE len(errors) = 0
+FROM ({ROW_ERRORS_SQL}) WHERE len(errors) = 0
 """
 
 REJECTED_RECORDS_SQL = f"""
 SELECT workbook, row_id, source_name, field_name, operator, production_date, volume_m3, received_at, note,
        array_to_string(errors, ';') AS validation_errors
-FROM ({_TAGGED_SQL}) WHERE len(errors) > 0
+FROM ({ROW_ERRORS_SQL}) WHERE len(errors) > 0
 """
 
 ERRORS_BY_TYPE_SQL = f"""
 SELECT source_name, issue_type, count(*) AS failures
-FROM (SELECT source_name, unnest(errors) AS issue_type FROM ({_TAGGED_SQL}))
+FROM (SELECT source_name, unnest(errors) AS issue_type FROM ({ROW_ERRORS_SQL}))
 GROUP BY ALL
 """
 
@@ -301,7 +301,7 @@ SELECT source_name, count(*) AS rows_extracted,
        count(*) FILTER (WHERE len(errors) = 0) AS rows_valid,
        count(*) FILTER (WHERE len(errors) > 0) AS rows_rejected,
        CAST(round_even(CAST(CAST(count(*) FILTER (WHERE len(errors) > 0) AS DOUBLE) / count(*) AS DECIMAL(38, 30)), 4) AS DOUBLE) AS error_rate
-FROM ({_TAGGED_SQL}) GROUP BY source_name
+FROM ({ROW_ERRORS_SQL}) GROUP BY source_name
 """
 
 MISSING_REQUIRED_COLUMNS_SQL = """
@@ -316,7 +316,7 @@ PREVIEW_RECORDS_SQL = f"""
 SELECT source_name, kind, CAST(rank AS INTEGER) AS rank, workbook, row_id FROM (
   SELECT source_name, CASE WHEN len(errors) = 0 THEN 'valid' ELSE 'rejected' END AS kind, workbook, row_id,
          row_number() OVER (PARTITION BY source_name, len(errors) = 0 ORDER BY workbook, row_id) AS rank
-  FROM ({_TAGGED_SQL}))
+  FROM ({ROW_ERRORS_SQL}))
 WHERE rank <= 5
 """
 
@@ -328,7 +328,7 @@ SELECT m.w AS workbook, m.r AS row_id, source_name, field_name, operator, produc
 """
 
 REJECTS_BY_FILE_SQL = f"""
-WITH t AS ({_TAGGED_SQL}),
+WITH t AS ({ROW_ERRORS_SQL}),
 f AS (SELECT workbook, any_value(source_name) AS source_name, count(*) AS rows,
              count(*) FILTER (WHERE len(errors) > 0) AS rejected FROM t GROUP BY workbook),
 e AS (SELECT workbook, issue_type, count(*) AS n FROM (SELECT workbook, unnest(errors) AS issue_type FROM t) GROUP BY ALL),
