@@ -27,14 +27,14 @@ def volumes(spark, warehouse):
 
 def test_new_file_adds_and_withdraws_records(spark, workdir):
     warehouse = Warehouse(workdir)
-    first = ("crude_oil/b.xlsx", 1, oil_report(light=(3.0, 4.0), label="Heavy", years=(2020, 2021)))
+    first = ("crude_oil/b.xlsx", 1, oil_report(values=(3.0, 4.0), label="Heavy", years=(2020, 2021)))
     state = incremental.refresh_from_new_files(spark, landed(spark, first, ("crude_oil/bad.xlsx", 1, b"no zip")), warehouse)
     assert {(r["source_name"], r["status"], r["rows_loaded"]) for r in state.collect()} == {("crude_oil", "success", 2), ("natural_gas", "success", 0)}
     assert volumes(spark, warehouse) == {("b.xlsx", "HEAVY", 2020): 3000.0, ("b.xlsx", "HEAVY", 2021): 4000.0}
 
     # The first file can no longer be read, which shows that it is not decoded again.
     again = ("crude_oil/b.xlsx", 1, b"unreadable now")
-    second = ("crude_oil/a.xlsx", 2, oil_report(light=(3.0, 5.0), label="Heavy", years=(2020, 2021)))
+    second = ("crude_oil/a.xlsx", 2, oil_report(values=(3.0, 5.0), label="Heavy", years=(2020, 2021)))
     state = incremental.refresh_from_new_files(spark, landed(spark, again, second, ("natural_gas/g.xlsx", 2, gas_report())), warehouse)
     oil = state.where("source_name = 'crude_oil'").first()
     assert (oil["rows_extracted"], oil["rows_loaded"], oil["rows_rejected"]) == (3, 1, 2)
@@ -48,7 +48,7 @@ def test_new_file_adds_and_withdraws_records(spark, workdir):
     assert state.agg(F.sum("rows_extracted")).first()[0] == 0 and warehouse.production(spark, CRUDE_OIL).collect() == before
 
     # A changed file replaces what it said before, so the first file's record is valid again.
-    changed = ("crude_oil/a.xlsx", 3, oil_report(light=(3.0, 4.0), label="Heavy", years=(2020, 2021)))
+    changed = ("crude_oil/a.xlsx", 3, oil_report(values=(3.0, 4.0), label="Heavy", years=(2020, 2021)))
     incremental.refresh_from_new_files(spark, landed(spark, again, changed), warehouse)
     assert volumes(spark, warehouse)["a.xlsx", "HEAVY", 2021] == 4000.0
 

@@ -15,9 +15,9 @@ def test_rounding_is_exact_at_every_size(spark):
 
 
 def test_huge_integer_in_year_header_is_skipped(spark):
-    grid = make_grid(spark, {"landing/crude_oil/a.xlsx": ("crude_oil", oil_report(light=(1.0, 2.0, 3.0), years=(2023, "99999999999999999999", 2024)))})
+    grid = make_grid(spark, {"landing/crude_oil/a.xlsx": ("crude_oil", oil_report(values=(1.0, 2.0, 3.0), years=(2016, "99999999999999999999", 2018)))})
     years = R.reshape(grid).records.select(F.year("production_date").alias("y")).collect()
-    assert sorted(r["y"] for r in years) == [2023, 2024]
+    assert sorted(r["y"] for r in years) == [2016, 2018]
 
 
 def test_only_bare_tokens_become_json_null(spark):

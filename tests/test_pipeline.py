@@ -51,8 +51,8 @@ def test_all_rejected_is_success_and_empties_target(spark, workdir):
     clash = make_grid(
         spark,
         {
-            "landing/crude_oil/a.xlsx": ("crude_oil", oil_report(light=(1.0, 2.0))),
-            "landing/crude_oil/b.xlsx": ("crude_oil", oil_report(light=(3.0, 4.0))),
+            "landing/crude_oil/a.xlsx": ("crude_oil", oil_report(values=(1.0, 2.0))),
+            "landing/crude_oil/b.xlsx": ("crude_oil", oil_report(values=(3.0, 4.0))),
         },
     )
     row = P.run_source(spark, clash, CRUDE_OIL, wh, clock=clock()).first()
@@ -89,8 +89,8 @@ def test_issues_survive_a_failing_load(spark, workdir, monkeypatch):
     clash = make_grid(
         spark,
         {
-            "landing/crude_oil/a.xlsx": ("crude_oil", oil_report(light=(1.0, 2.0))),
-            "landing/crude_oil/b.xlsx": ("crude_oil", oil_report(light=(3.0, 5.0), label="Light")),
+            "landing/crude_oil/a.xlsx": ("crude_oil", oil_report(values=(1.0, 2.0))),
+            "landing/crude_oil/b.xlsx": ("crude_oil", oil_report(values=(3.0, 5.0), label="Bitumen")),
         },
     )
 
@@ -221,7 +221,7 @@ def test_failure_during_reshaping_reports_grid_rows(spark, workdir, monkeypatch)
     with pytest.raises(P.RunFailed) as err:
         P.run_source(spark, grid, CRUDE_OIL, wh, clock=clock())
     row = err.value.result.first()
-    assert (row["status"], row["rows_extracted"]) == ("failed", 6)
+    assert (row["status"], row["rows_extracted"]) == ("failed", 9)
 
 
 def test_no_workbooks_fails_and_keeps_target(spark, workdir):
@@ -266,7 +266,7 @@ def test_failure_after_the_write_keeps_table_and_logs_failure(spark, workdir, mo
         return finish(spark, warehouse, run_id, status, **kwargs)
 
     monkeypatch.setattr(P, "finish_run", no_success)
-    other = make_grid(spark, {"landing/crude_oil/o.xlsx": ("crude_oil", oil_report(light=(7.0, 8.0)))})
+    other = make_grid(spark, {"landing/crude_oil/o.xlsx": ("crude_oil", oil_report(values=(7.0, 8.0)))})
     with pytest.raises(P.RunFailed) as err:
         P.run_source(spark, other, CRUDE_OIL, wh, clock=clock())
     assert err.value.result.first()["status"] == "failed"

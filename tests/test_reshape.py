@@ -21,22 +21,16 @@ def record_tuples(df):
     )
 
 
-def test_oil_grid_gives_two_records(spark):
+def test_oil_volumes_are_thousands(spark):
     g = make_grid(spark, {"oil.xlsx": ("crude_oil", oil_report())})
     out = record_tuples(R.transform_source(g, CRUDE_OIL))
-    assert out == [
-        ("LIGHT", "AER Summary", dt.date(2023, 1, 1), 1500.0),
-        ("LIGHT", "AER Summary", dt.date(2024, 1, 1), 2000.0),
-    ]
+    assert out == [("BITUMEN", "AER Summary", dt.date(2016, 1, 1), 250.0), ("BITUMEN", "AER Summary", dt.date(2017, 1, 1), 3500.0)]
 
 
-def test_gas_grid_applies_alias_and_multiplier(spark):
-    g = make_grid(spark, {"gas.xlsx": ("natural_gas", gas_report())})
+def test_gas_volumes_are_millions(spark):
+    g = make_grid(spark, {"gas.xlsx": ("natural_gas", gas_report(values=(0.0, 0.0625, 7.0), years=(1999, 2000, 2001)))})
     out = record_tuples(R.transform_source(g, NATURAL_GAS))
-    assert out == [
-        ("GAS", "AER Summary", dt.date(2023, 1, 1), 1000000.0),
-        ("GAS", "AER Summary", dt.date(2024, 1, 1), 2000000.0),
-    ]
+    assert [(r[0], r[2].year, r[3]) for r in out] == [("COALBED METHANE", 1999, 0.0), ("COALBED METHANE", 2000, 62500.0), ("COALBED METHANE", 2001, 7e6)]
 
 
 @pytest.mark.parametrize(

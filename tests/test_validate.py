@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridwell.operators import validate as V
 
 SCHEMA = "workbook string, row_id long, source_name string, field_name string, operator string, production_date string, volume_m3 long"
-BASE = ("LIGHT", "AER Summary", "2024-01-01", 1000)
+BASE = ("Condensate", "Westfork", "2011-07-01", 42)
 
 
 def frame(spark, rows, schema=SCHEMA):
@@ -21,24 +21,28 @@ def run(spark, rows, schema=SCHEMA):
 
 
 @pytest.mark.parametrize(
-    "row, rule",
+    "change, rule",
     [
-        (("", "AER Summary", "2024-01-01", 1000), "missing_field_name"),
-        (("LIGHT", "AER Summary", "2024-01-01", -1), "negative_volume"),
-        (("LIGHT", "AER Summary", "not-a-date", 1000), "invalid_production_date"),
+        ({0: "\u00a0 "}, "missing_field_name"),
+        ({1: None}, "missing_operator"),
+        ({3: None}, "invalid_volume"),
+        ({3: -42}, "negative_volume"),
+        ({2: "2011-02-30"}, "invalid_production_date"),
+        ({2: "2101-07-01"}, "invalid_production_year"),
     ],
 )
-def test_single_rule_rejections(spark, row, rule):
-    valid, rejected, summary = run(spark, [row])
-    assert valid == [] and len(rejected) == 1
+def test_each_rule_alone(spark, change, rule):
+    row = tuple(change.get(i, value) for i, value in enumerate(BASE))
+    valid, rejected, summary = run(spark, [row, ("Propane", *BASE[1:])])
+    assert [r["field_name"] for r in valid] == ["Propane"] and len(rejected) == 1
     assert rejected[0]["validation_errors"] == rule
     assert summary["errors_by_type"] == {rule: 1}
 
 
-def test_duplicate_pair_rejects_both(spark):
-    valid, rejected, summary = run(spark, [BASE, BASE])
-    assert valid == [] and len(rejected) == 2
-    assert summary["errors_by_type"] == {"duplicate_record": 2}
+def test_shared_key_rejects_all_its_records(spark):
+    valid, rejected, summary = run(spark, [BASE, (*BASE[:3], 43), BASE, ("Propane", *BASE[1:])])
+    assert len(valid) == 1 and sorted(r["volume_m3"] for r in rejected) == [42, 42, 43]
+    assert summary["errors_by_type"] == {"duplicate_record": 3}
 
 
 def test_errors_accumulate_in_rule_order(spark):
@@ -49,12 +53,12 @@ def test_errors_accumulate_in_rule_order(spark):
 
 
 def test_duplicate_key_is_raw(spark):
-    valid, rejected, _ = run(spark, [BASE, ("LIGHT ", "AER Summary", "2024-01-01", 1000)])
+    valid, rejected, _ = run(spark, [BASE, ("Condensate ", *BASE[1:])])
     assert len(valid) == 2 and rejected == []
 
 
 def test_null_keys_are_duplicates(spark):
-    _, rejected, _ = run(spark, [(None, "AER Summary", "2024-01-01", 1), (None, "AER Summary", "2024-01-01", 1)])
+    _, rejected, _ = run(spark, [(None, *BASE[1:]), (None, *BASE[1:])])
     assert [r["validation_errors"] for r in rejected] == ["missing_field_name;duplicate_record"] * 2
 
 
