@@ -1,9 +1,12 @@
 """Removal of runs of lines that an earlier document, or an earlier place, already holds.
 
 A repeat reaches as far as the lines around it agree, and counts if it holds enough words. It is
-found without pairing its occurrences, whose number may be large: the shortest runs with enough
-words that start or end at each line are compared by their hash. Together those inside a repeat
-cover all of it, and none reaches beyond it.
+found by winnowing: of every shortest run of lines with enough words, the line with the smallest hash
+is the run's fingerprint. A repeat holds such a run, so its fingerprints recur wherever it does.
+
+Recurring fingerprints are extended both ways without pairing their places, which may be very many:
+the shortest runs around a fingerprint, from each line on and up to each line, are compared by their
+hash. Together those inside a repeat cover all of it, and none reaches beyond it.
 """
 
 from __future__ import annotations
@@ -50,9 +53,11 @@ def _find_runs(least_words: int):
             sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes.view(np.uint64) * powers)])
             run = (sums[stop] - sums[first]) * inverse[first]
             start = first - (ends - counts)[text[first]]
+            bounds = np.stack([first, stop], 1).ravel()
+            least = np.minimum.reduceat(np.append(hashes, np.iinfo(np.int64).max), bounds)[::2] if len(first) else hashes[:0]
             keys = batch.select(["doc_id", "version"]).take(pa.array(text[first]))
-            columns = [pa.array(start.astype(np.int32)), pa.array((stop - first).astype(np.int32)), pa.array(run.view(np.int64))]
-            yield pa.RecordBatch.from_arrays([*keys.columns, *columns], ["doc_id", "version", "start", "lines", "run"])
+            columns = [pa.array(start.astype(np.int32)), pa.array((stop - first).astype(np.int32)), pa.array(run.view(np.int64)), pa.array(least)]
+            yield pa.RecordBatch.from_arrays([*keys.columns, *columns], ["doc_id", "version", "start", "lines", "run", "fingerprint"])
 
     return find
 
@@ -88,9 +93,11 @@ def remove_repeated_lines(docs: DataFrame, least_words: int = RUN_WORDS) -> Data
         lambda line: F.struct(F.xxhash64(F.btrim(line, F.lit(BLANKS))).alias("hash"), F.size(words(line)).alias("words")),
     )
     lines = docs.select("doc_id", F.xxhash64("text").alias("version"), F.filter(hashed, lambda line: line["words"] > 0).alias("lines"))
-    found = lines.mapInArrow(_find_runs(least_words), f"doc_id {kind}, version long, start int, lines int, run long")
+    found = lines.mapInArrow(_find_runs(least_words), f"doc_id {kind}, version long, start int, lines int, run long, fingerprint long")
     found = staged(found, "runs-of-lines")
     place = F.struct("doc_id", "version", "start")
+    recurring = found.groupBy("fingerprint").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
+    found = found.join(recurring.select("fingerprint"), "fingerprint")
     first = found.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
     later = found.join(first, "run").where(place > F.col("first"))
     cuts = later.select(
