@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridwell.functions.expressions import ntz_literal
@@ -15,7 +15,7 @@ from gridwell.schemas import ISSUE_LIMITS, PRODUCTION_LIMITS, RUN_LIMITS
 PRODUCTION_COLUMNS = ("id", "field_name", "operator", "production_date", "volume_m3", "province", "loaded_at")
 
 
-def conform_production(valid: DataFrame, loaded_at: dt.datetime, province: str = "AB") -> DataFrame:
+def conform_production(valid: DataFrame, loaded_at: dt.datetime, province: str | Column = "AB") -> DataFrame:
     """Cast valid records to storage types and stamp province and load time.
 
     volume_m3 becomes decimal(15,2); the double was already rounded to 2 places.

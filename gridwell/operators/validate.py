@@ -165,18 +165,36 @@ def errors_by_type(tagged: DataFrame, scope: Sequence[str] = ("source_name",)) -
 
 
 def summary_with_types(tagged: DataFrame, scope: Sequence[str] = ("source_name",)) -> DataFrame:
-    """``summary`` plus errors_by_type as a map (rule -> failing rows)."""
-    types = errors_by_type(tagged, scope).groupBy(*scope).agg(
-        F.map_from_entries(F.collect_list(F.struct("issue_type", "failures"))).alias("errors_by_type")
+    """``summary`` plus errors_by_type as a map (rule -> failing rows), from one aggregation."""
+    failing = {rule: F.count_if(F.array_contains("errors", rule)) for rule in RULE_ORDER}
+    counts = tagged.groupBy(*scope).agg(
+        F.count(F.lit(1)).alias("rows_extracted"),
+        F.count_if(F.size("errors") > 0).alias("rows_rejected"),
+        F.map_from_arrays(F.array(*map(F.lit, failing)), F.array(*failing.values())).alias("failures"),
     )
-    empty = F.create_map().cast("map<string,bigint>")
-    return (
-        summary(tagged, scope)
-        .join(types, list(scope), "left")
-        .withColumn("errors_by_type", F.coalesce(F.col("errors_by_type"), empty))
+    return counts.select(
+        *scope,
+        "rows_extracted",
+        (F.col("rows_extracted") - F.col("rows_rejected")).alias("rows_valid"),
+        "rows_rejected",
+        error_rate(F.col("rows_rejected"), F.col("rows_extracted")).alias("error_rate"),
+        F.map_filter("failures", lambda _, n: n > 0).alias("errors_by_type"),
     )
 
 
+def sole_valid_records(records: DataFrame) -> DataFrame:
+    """Typed records (workbook, row_id, source_name and the record columns) that pass every rule.
+
+    Keys are counted while their rows are grouped, so nothing is joined back: a key of one record
+    keeps it, and a key of several keeps none.
+    """
+    rest = F.struct("workbook", "row_id", "volume_m3")
+    keyed = records.groupBy("source_name", *RECORD_KEY).agg(F.count(F.lit(1)).alias("__n"), F.min(rest).alias("__row"))
+    sole = keyed.where(F.col("__n") == 1).select("source_name", *RECORD_KEY, "__row.*")
+    failed = [F.coalesce(condition, F.lit(False)) for _, condition in row_rules(sole)]
+    return sole.where(~F.greatest(*failed)).select(*records.columns)
+
+
 def missing_columns(df: DataFrame) -> list[str]:
     """Required record columns absent from ``df`` (exact, case-sensitive names), in order."""
     return [c for c in REQUIRED_COLUMNS if c not in df.columns]

@@ -13,7 +13,7 @@ from gridwell.operators.load import assign_ids as number_loads
 from gridwell.operators.load import change_summary, conform_production as conform
 from gridwell.plans.duckdb_sql import number_sql, strip_sql
 from gridwell.sources.tables import read_table
-from gridwell.specs import CRUDE_OIL, NATURAL_GAS, ReportSpec
+from gridwell.specs import CRUDE_OIL, NATURAL_GAS, SPECS
 
 RECORD_COLUMNS = ("workbook", "row_id", "field_name", "operator", "production_date", "volume_m3")
 DEFAULT_LOAD_CLOCK = dt.datetime(2027, 1, 1)
@@ -148,8 +148,8 @@ def total_row_reconciliation(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _both_sources(spark: SparkSession, base: str) -> DataFrame:
-    g = grid(spark, base)
-    return R.transform_source(g, CRUDE_OIL).unionByName(R.transform_source(g, NATURAL_GAS))
+    """Clean records of both sources, whose grids are reshaped together."""
+    return R.clean_records(reshaped(spark, base).records)
 
 
 def cross_workbook_duplicates(spark: SparkSession, base: str) -> DataFrame:
@@ -175,18 +175,14 @@ def workbook_profile(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def conformed_source(g: DataFrame, spec: ReportSpec, loaded_at: dt.datetime) -> DataFrame:
-    """Valid records of one source, validated over the whole source, in storage types."""
-    records = R.transform_source(g, spec)
-    valid, _rejected, _summary = V.validate(records)
-    return conform(valid, loaded_at, spec.province)
+def conformed(records: DataFrame, loaded_at: dt.datetime) -> DataFrame:
+    """Valid records of whole sources in storage types."""
+    return conform(V.sole_valid_records(records), loaded_at, R.spec_value(SPECS, "province"))
 
 
 def conform_production(spark: SparkSession, base: str, loaded_at: dt.datetime | None = None) -> DataFrame:
     """Valid oil and gas records cast to storage types, stamped with province and load time."""
-    t = loaded_at or DEFAULT_LOAD_CLOCK
-    g = grid(spark, base)
-    return conformed_source(g, CRUDE_OIL, t).unionByName(conformed_source(g, NATURAL_GAS, t))
+    return conformed(_both_sources(spark, base), loaded_at or DEFAULT_LOAD_CLOCK)
 
 
 def assign_ids(spark: SparkSession, base: str) -> DataFrame:
@@ -204,7 +200,7 @@ def validate_records(spark: SparkSession, base: str) -> DataFrame:
 def refresh_change_summary(spark: SparkSession, base: str) -> DataFrame:
     """What the next crude oil refresh would insert, delete, change and keep."""
     current = read_table(spark, base, "oil_production")
-    upcoming = conformed_source(grid(spark, base), CRUDE_OIL, DEFAULT_LOAD_CLOCK)
+    upcoming = conformed(R.transform_source(grid(spark, base), CRUDE_OIL), DEFAULT_LOAD_CLOCK)
     return change_summary(current, upcoming)
 
 
