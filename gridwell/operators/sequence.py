@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridwell.session import shared_dir
+
 
 def running_total(
     df: DataFrame,
@@ -125,6 +127,7 @@ def number_in_order(
     ``number_by_position``.  No window holds a whole group, however many keys it has.
     """
     group_cols = list(group_cols)
+    shared_dir(df.sparkSession)  # where the checkpoint goes
     per_key = df.groupBy(*group_cols, key).agg(F.count(F.lit(1)).alias("__kn"))
     ranged = (
         per_key.repartitionByRange(*[F.col(c) for c in group_cols], F.col(key))
