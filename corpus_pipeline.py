@@ -10,12 +10,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridwell.llm.common import staged
+from gridwell.llm.common import temporary_tables
 from gridwell.llm.line_dedup import drop_repeated_lines
 from gridwell.llm.mixing import take_mix
 from gridwell.llm.pieces import PieceModel, encode_pieces
 from gridwell.llm.simhash import keep_one_of_each_group
 from gridwell.llm.weak_quality import keep_good
+from gridwell.sources import sinks
 from gridwell.sources.tables import read_table
 
 
@@ -55,8 +56,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the table ``documents`` of a folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    """All stages over the table ``documents`` of a folder.
+
+    Of the tables written on the way, only the result stays in the shared folder.
+    """
+    docs, folder = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir), f"corpus-{name.replace(' ', '-')}")
+        with temporary_tables(spark):
+            docs, written = sinks.stage(spark, stage(spark, docs, sf_dir), f"corpus-{name.replace(' ', '-')}")
+        if folder:
+            sinks.remove_own_folder(spark, folder)
+        folder = written
     return docs

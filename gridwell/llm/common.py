@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridwell.sources import sinks
@@ -27,6 +30,24 @@ def count_words(text: Column) -> Column:
     return F.size(words(text)).cast("long")
 
 
+#: Folders written since the innermost ``temporary_tables`` began, if any is open.
+_open: list[list[str]] = []
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared folder and read back, so later steps do not recompute it."""
-    return sinks.stage(df.sparkSession, df, name)[0]
+    table, folder = sinks.stage(df.sparkSession, df, name)
+    if _open:
+        _open[-1].append(folder)
+    return table
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Removes at its end what ``staged`` has written within. Results must be written by then."""
+    _open.append([])
+    try:
+        yield
+    finally:
+        for folder in _open.pop():
+            sinks.remove_own_folder(spark, folder)
