@@ -1,23 +1,27 @@
 """SentencePiece encoding and decoding with a byte-pair model.
 
-Encoding is relational: each distinct word's substrings are looked up in the table of pieces, and
-the matches of a word (its lattice) are folded into a segmentation, which goes back to the groups of
-documents that hold the word. The fold applies the best-scored merge of two neighbouring pieces until none is left, which gives the
-ids of the library itself. The path with the best total score would not: the scores of such a
-model are merge ranks, not log-probabilities.
+Encoding is relational: the substrings of each distinct word are joined with the pieces of their
+length, and the matches of a word (its lattice) are folded into a segmentation. The fold applies the
+best-scored merge of two neighbouring pieces until none is left, which gives the ids of the library
+itself. The path with the best total score would not: the scores of such a model are merge ranks,
+not log-probabilities.
+
+Texts are never shuffled. A task passes the words of each few megabytes of text on ahead of the
+texts themselves, so that the segmented words are known when the texts arrive.
 """
 
 from __future__ import annotations
 
 import os
-import re
-from collections import defaultdict
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,16 +30,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 from gridwell.sources.tables import read_table
 
 SPACE = "▁"
-#: No piece crosses a line end, or holds a space after another character.
-WORD = f"{SPACE}*[^{SPACE}\\n]+|{SPACE}+|\\n"
-#: Where no piece joins letters to digits or signs (raised digits among them), words end there too.
-LETTER, SIGN = r"[^\W\d_¹²³]", rf"(?:(?![{SPACE}\n])[\W\d_¹²³])"
-SHORT_WORD = f"{SPACE}*{LETTER}+|{SPACE}*{SIGN}+|{SPACE}+|\\n"
 #: A word's cuts are bits of a long; the library itself encodes longer words.
 LONGEST_WORD = 60
-GROUP_BYTES = 12 << 20
-#: A word is segmented once for so many groups, so that the list of its groups stays short.
-GROUPS_AT_ONCE = 4096
+#: Each distinct word is segmented once for about so many bytes of text.
+CHUNK_BYTES = 16 << 20
+EDGES = "array<struct<ends: bigint, inner: bigint>>"
 
 
 @dataclass(frozen=True)
@@ -77,13 +76,36 @@ class PieceModel:
         return plain
 
     @cached_property
-    def word(self) -> re.Pattern[str]:
-        """What matches the words of a text: parts that no piece crosses."""
-        mixed = re.compile(f"{LETTER}{SIGN}|{SIGN}{LETTER}")
-        return re.compile(WORD if any(map(mixed.search, self.ids)) else SHORT_WORD)
+    def joins(self) -> tuple[np.ndarray, np.ndarray]:
+        """A number for each character, and whether some piece joins the characters of two numbers."""
+        pairs = {pair for piece in self.ids for pair in pairwise(piece)}
+        numbers = np.zeros(sys.maxunicode + 1, np.uint16)
+        characters = sorted({ord(c) for pair in pairs for c in pair})
+        numbers[characters] = np.arange(1, len(characters) + 1)
+        joined = np.zeros((len(characters) + 1,) * 2, bool)
+        for a, b in pairs:
+            joined[numbers[ord(a)], numbers[ord(b)]] = True
+        return numbers, joined
 
     def words(self, text: str | None) -> list[str]:
-        return self.word.findall(SPACE + text.replace(" ", SPACE)) if text else []
+        """The parts of a text that no piece crosses: they end where no piece joins two characters."""
+        if not text:
+            return []
+        text = SPACE + text.replace(" ", SPACE)
+        numbers, joined = self.joins
+        found = numbers[np.frombuffer(text.encode("utf-32-le"), np.uint32)]
+        ends = np.flatnonzero(~joined[found[:-1], found[1:]]) + 1
+        return [text[start:stop] for start, stop in pairwise([0, *ends.tolist(), len(text)])]
+
+    @cached_property
+    def by_length(self) -> dict[int, tuple[pa.Array, np.ndarray]]:
+        """The pieces of each length from 2, and the ranks of their merges; equal scores rank alike."""
+        several = [(piece, self.processor.get_score(i)) for piece, i in self.ids.items() if len(piece) > 1]
+        _, ranks = np.unique([-score for _, score in several], return_inverse=True)
+        found: dict[int, dict[str, int]] = {}
+        for (piece, _), rank in zip(several, ranks.tolist(), strict=True):
+            found.setdefault(len(piece), {})[piece] = rank
+        return {size: (pa.array(list(rows)), np.array(list(rows.values()))) for size, rows in found.items()}
 
     def cut(self, word: str, cuts: int | None) -> list[int]:
         """Ids of a word that is cut at the set bits of ``cuts``, or after every character."""
@@ -92,7 +114,7 @@ class PieceModel:
             return self.processor.encode("\n" + word.replace(SPACE, " "))[2:]
         places = range(len(word) + 1) if cuts is None else [i for i in range(len(word) + 1) if cuts >> i & 1]
         found = []
-        for start, stop in zip(places, places[1:], strict=False):
+        for start, stop in pairwise(places):
             piece = word[start:stop]
             known = self.ids.get(piece)
             found += [known] if known is not None else [self.byte_ids[b] for b in piece.encode()]
@@ -103,19 +125,32 @@ class PieceModel:
         return b"".join([table[i] for i in ids]).decode(errors="replace")[1:]
 
 
-def _lattices(words: DataFrame, pieces: DataFrame, longest: int) -> DataFrame:
-    """Each word's substrings that are pieces (``edges``), best merge first.
+def lattices(words: list[str], model: PieceModel) -> pa.Table:
+    """The words that hold pieces of several characters, with these matches, best merge first.
 
-    An edge holds the bits of its two ends, and those of the places between them.
+    A match has the bits of its two ends, and those of the places between them.
     """
-    starts = words.withColumn("start", F.explode(F.sequence(F.lit(0), F.length("word") - 2)))
-    size = F.sequence(F.lit(2), F.least(F.lit(longest), F.length("word") - F.col("start")))
-    parts = starts.withColumn("size", F.explode(size)).withColumn("piece", F.expr("substring(word, start + 1, size)"))
-    bit = lambda place: F.call_function("shiftleft", F.lit(1).cast("long"), place)
-    start, stop = F.col("start"), F.col("start") + F.col("size")
-    edge = F.struct(F.col("rank"), start, (bit(start) + bit(stop)).alias("ends"), (bit(stop) - bit(start + 1)).alias("inner"))
-    edges = parts.join(pieces, "piece").groupBy("word", "block")
-    return edges.agg(F.sort_array(F.collect_list(edge)).alias("edges"), F.first("groups").alias("groups"))
+    words = sorted(words, key=len)
+    column, lengths = pa.array(words, pa.string()), np.array([len(word) for word in words], int)
+    longest = int(lengths.max(initial=0))
+    keys, spans = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for size, (pieces, ranks) in model.by_length.items():
+        for start in range(longest - size + 1):
+            first = int(np.searchsorted(lengths, start + size))
+            match = pc.index_in(pc.utf8_slice_codeunits(column[first:], start, start + size), value_set=pieces)
+            hit = np.flatnonzero(match.is_valid())
+            # One number orders the matches by word, merge and start.
+            keys.append((hit + first << 32) + (ranks[match.drop_null().to_numpy()] << 6) + start)
+            spans.append(np.full(len(hit), size))
+    key = np.concatenate(keys)
+    order = np.argsort(key)
+    word, start = key[order] >> 32, key[order] & 63
+    stop = start + np.concatenate(spans)[order]
+    ends, inner = (1 << start) + (1 << stop), (1 << stop) - (1 << start + 1)
+    held, offsets = np.unique(word, return_index=True)
+    edges = pa.StructArray.from_arrays([pa.array(ends), pa.array(inner)], ["ends", "inner"])
+    lists = pa.ListArray.from_arrays(pa.array([*offsets, len(word)], pa.int32()), edges)
+    return pa.table({"word": column.take(pa.array(held)), "edges": lists})
 
 
 def _merge(edges: Column, size: Column) -> Column:
@@ -131,60 +166,70 @@ def _merge(edges: Column, size: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.least(size - 1, F.size(edges))), every_place, step)
 
 
+def _chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Runs of rows with about ``CHUNK_BYTES`` of text each."""
+    sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
+    chunk = np.cumsum(sizes, dtype=np.int64) // CHUNK_BYTES
+    ends = [*(np.flatnonzero(np.diff(chunk)) + 1).tolist(), len(chunk)]
+    for start, stop in pairwise([0, *ends]):
+        yield batch.slice(start, stop - start)
+
+
 def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
     """``doc_id``, ``text`` and ``ids`` of every document: the ids that the library would give.
 
-    Documents are dealt into groups of about 12 MB of text, and each distinct word is segmented
-    once for up to ``GROUPS_AT_ONCE`` groups. A null or empty text has no ids; repeated rows each
-    get a row; other columns are not looked at. The table of pieces, which is as large as the
-    model, is broadcast.
+    A null or empty text has no ids; repeated rows each get a row; other columns are not looked at;
+    an empty table gives an empty result. Tasks get the model by broadcast.
     """
-    spark = docs.sparkSession
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = max(1, size // GROUP_BYTES, spark.sparkContext.defaultParallelism if size > GROUP_BYTES else 1)
-    group = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(groups)).cast("int").alias("group")
-    dealt = docs.select(group, "doc_id", "text").repartition(groups, "group")
-    shared = spark.sparkContext.broadcast(model.data)
-
-    def find_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    shared = docs.sparkSession.sparkContext.broadcast(model.data)
+    rows = docs.select("doc_id", "text")
+    kind = rows.schema["doc_id"].dataType.simpleString()
+
+    def with_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each chunk's words with their lattices, then its texts."""
         own = PieceModel(shared.value)
         for batch in batches:
-            found = defaultdict(set)
-            for at, text in zip(batch["group"].to_pylist(), batch["text"], strict=True):
-                found[at].update(own.words(text.as_py()))
-            for at, words in found.items():
-                several = [word for word in words if 1 < len(word) <= LONGEST_WORD]
-                yield pa.record_batch([pa.array([at] * len(several), pa.int32()), pa.array(several, pa.string())], ["group", "word"])
-
-    several = [(p, -float(model.processor.get_score(i))) for p, i in model.ids.items() if len(p) > 1]
-    longest = max((len(p) for p, _ in several), default=2)
-    table = F.broadcast(spark.createDataFrame(several, "piece string, rank double"))
-    # Words are found in the dealt rows as they are, so that the texts are shuffled only once.
-    words = dealt.mapInArrow(find_words, "group int, word string")
-    words = words.withColumn("block", F.expr(f"group div {GROUPS_AT_ONCE}")).repartition("word", "block")
-    words = words.groupBy("word", "block").agg(F.collect_set("group").alias("groups"))
-    lattices = _lattices(words, table, longest)
-    cuts = lattices.select("word", _merge(F.col("edges"), F.length("word")).alias("cuts"), F.explode("groups").alias("words of"))
-
-    def assemble(texts: pa.Table, segmented: pa.Table) -> pa.Table:
+            for chunk in _chunks(batch):
+                words = {word for text in chunk["text"] for word in own.words(text.as_py())}
+                found = lattices([word for word in words if 1 < len(word) <= LONGEST_WORD], own)
+                for part in found.to_batches(max_chunksize=20_000):
+                    blank = [pa.nulls(len(part), chunk.schema.field(name).type) for name in ("doc_id", "text")]
+                    yield pa.RecordBatch.from_arrays([*blank, *part.columns], ["doc_id", "text", "word", "edges"])
+                blank = [pa.nulls(len(chunk), found.schema.field(name).type) for name in ("word", "edges")]
+                yield pa.RecordBatch.from_arrays([*chunk.columns, *blank], ["doc_id", "text", "word", "edges"])
+
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = PieceModel(shared.value)
-        known = dict(zip(segmented["word"].to_pylist(), segmented["cuts"].to_pylist(), strict=True))
+        cuts: dict[str, int] = {}
         ids: dict[str, list[int]] = {}
-        found = []
-        for text in texts["text"]:
-            row: list[int] = []
-            for word in own.words(text.as_py()):
-                if (cut := ids.get(word)) is None:
-                    cut = ids[word] = own.cut(word, known.get(word))
-                row += cut
-            found.append(pa.array(row, pa.int32()))
-        offsets = pa.array([0, *accumulate(map(len, found))], pa.int32())
-        values = pa.concat_arrays(found) if found else pa.array([], pa.int32())
-        return pa.table({"doc_id": texts["doc_id"], "text": texts["text"], "ids": pa.ListArray.from_arrays(offsets, values)})
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    both = dealt.groupBy("group").cogroup(cuts.groupBy("words of"))
-    return both.applyInArrow(assemble, f"doc_id {kind}, text string, ids array<int>")
+        for batch in batches:
+            is_word = batch["word"].is_valid().to_numpy(zero_copy_only=False)
+            # A batch may hold the end of one chunk and the words of the next.
+            changes = (np.flatnonzero(np.diff(is_word)) + 1).tolist()
+            for start, stop in pairwise([0, *changes, len(is_word)]):
+                part = batch.slice(start, stop - start)
+                if start < stop and is_word[start]:
+                    if ids:
+                        cuts, ids = {}, {}
+                    cuts.update(zip(part["word"].to_pylist(), part["cuts"].to_pylist(), strict=True))
+                    continue
+                found = []
+                for text in part["text"]:
+                    row: list[int] = []
+                    for word in own.words(text.as_py()):
+                        if (known := ids.get(word)) is None:
+                            known = ids[word] = own.cut(word, cuts.get(word))
+                        row += known
+                    found.append(pa.array(row, pa.int32()))
+                offsets = pa.array([0, *accumulate(map(len, found))], pa.int32())
+                values = pa.concat_arrays(found) if found else pa.array([], pa.int32())
+                lists = pa.ListArray.from_arrays(offsets, values)
+                yield pa.RecordBatch.from_arrays([part["doc_id"], part["text"], lists], ["doc_id", "text", "ids"])
+
+    # Only narrow steps stand between the two functions, so rows arrive in the order they were sent.
+    ahead = rows.mapInArrow(with_words, f"doc_id {kind}, text string, word string, edges {EDGES}")
+    cuts = F.when(F.col("word").isNotNull(), _merge(F.col("edges"), F.length("word"))).alias("cuts")
+    return ahead.select("doc_id", "text", "word", cuts).mapInArrow(assemble, f"doc_id {kind}, text string, ids array<int>")
 
 
 def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
