@@ -1,10 +1,12 @@
 """SentencePiece encoding and decoding with a byte-pair model.
 
 Encoding is relational: the substrings of each distinct word are joined with the pieces of their
-length, and the matches of a word (its lattice) are folded into a segmentation. The fold applies the
-best-scored merge of two neighbouring pieces until none is left, which gives the ids of the library
-itself. The path with the best total score would not: the scores of such a model are merge ranks,
-not log-probabilities.
+length, and the matches of a word (its lattice) are folded into a segmentation. The path with the
+best total score would be wrong, since the scores of such a model are merge ranks, not
+log-probabilities. A word is segmented by merging its best-ranked neighbours until none is left.
+What happens inside a piece's span does not depend on the text around it, so the table of pieces
+says for each piece where its last merge joins and when it happens. One pass over the lattice in that
+order gives the ids of the library itself.
 
 Texts are never shuffled. A task passes the words of each few megabytes of text on ahead of the
 texts themselves, so that the segmented words are known when the texts arrive.
@@ -33,8 +35,40 @@ SPACE = "▁"
 #: A word's cuts are bits of a long; the library itself encodes longer words.
 LONGEST_WORD = 60
 #: Each distinct word is segmented once for about so many bytes of text.
-CHUNK_BYTES = 16 << 20
-EDGES = "array<struct<ends: bigint, inner: bigint>>"
+CHUNK_BYTES = 8 << 20
+#: Words whose lattices are built together; their numbers have 15 bits.
+WORDS_AT_ONCE = 20_000
+EDGES = "array<struct<cuts: bigint, inner: bigint>>"
+
+
+@dataclass(frozen=True)
+class PieceTable:
+    """Pieces of one length, with the columns that ``last_merge`` gives."""
+
+    pieces: pa.Array
+    middle: np.ndarray
+    time: np.ndarray
+    since: np.ndarray
+    after: np.ndarray
+
+
+def last_merge(piece: str, ranks: dict[str, int]) -> tuple[int, int, int, int] | None:
+    """Where the last merge of a piece joins, and when it happens; None if merges end before it.
+
+    A merge happens at the time of the worst rank among all merges within the piece. The start of
+    the last merge of that rank, and the worst rank after it (plus one), order merges of one time.
+    """
+    parts, done, middle = list(piece), [], 0
+    while len(parts) > 1:
+        rank, at = min((ranks.get(a + b, len(ranks)), i) for i, (a, b) in enumerate(pairwise(parts)))
+        if rank == len(ranks):
+            return None
+        middle = len(parts[0])
+        done.append((rank, sum(map(len, parts[:at]))))
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    time = max(rank for rank, _ in done)
+    worst = max(i for i, (rank, _) in enumerate(done) if rank == time)
+    return middle, time, done[worst][1], max((rank + 1 for rank, _ in done[worst + 1 :]), default=0)
 
 
 @dataclass(frozen=True)
@@ -98,14 +132,16 @@ class PieceModel:
         return [text[start:stop] for start, stop in pairwise([0, *ends.tolist(), len(text)])]
 
     @cached_property
-    def by_length(self) -> dict[int, tuple[pa.Array, np.ndarray]]:
-        """The pieces of each length from 2, and the ranks of their merges; equal scores rank alike."""
+    def merges(self) -> dict[int, PieceTable]:
+        """The pieces of each length from 2 that merges can reach."""
         several = [(piece, self.processor.get_score(i)) for piece, i in self.ids.items() if len(piece) > 1]
-        _, ranks = np.unique([-score for _, score in several], return_inverse=True)
-        found: dict[int, dict[str, int]] = {}
-        for (piece, _), rank in zip(several, ranks.tolist(), strict=True):
-            found.setdefault(len(piece), {})[piece] = rank
-        return {size: (pa.array(list(rows)), np.array(list(rows.values()))) for size, rows in found.items()}
+        _, places = np.unique([-score for _, score in several], return_inverse=True)
+        ranks = dict(zip((piece for piece, _ in several), places.tolist(), strict=True))
+        rows: dict[int, list[tuple]] = {}
+        for piece in ranks:
+            if found := last_merge(piece, ranks):
+                rows.setdefault(len(piece), []).append((piece, *found))
+        return {size: PieceTable(pa.array([r[0] for r in found]), *np.array([r[1:] for r in found]).T) for size, found in rows.items()}
 
     def cut(self, word: str, cuts: int | None) -> list[int]:
         """Ids of a word that is cut at the set bits of ``cuts``, or after every character."""
@@ -125,45 +161,50 @@ class PieceModel:
         return b"".join([table[i] for i in ids]).decode(errors="replace")[1:]
 
 
-def lattices(words: list[str], model: PieceModel) -> pa.Table:
-    """The words that hold pieces of several characters, with these matches, best merge first.
+def lattices(words: pa.Array, merges: dict[int, PieceTable]) -> pa.Array:
+    """For each word, its substrings that are pieces, in the order of their merges.
 
-    A match has the bits of its two ends, and those of the places between them.
+    Such a match has the bits of its two ends and of the place where its last merge joins
+    (``cuts``), and those of all places between its ends (``inner``).
     """
-    words = sorted(words, key=len)
-    column, lengths = pa.array(words, pa.string()), np.array([len(word) for word in words], int)
-    longest = int(lengths.max(initial=0))
-    keys, spans = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-    for size, (pieces, ranks) in model.by_length.items():
-        for start in range(longest - size + 1):
+    lengths = pc.utf8_length(words).to_numpy()
+    lengths = np.where(lengths > LONGEST_WORD, 0, lengths)
+    by_length = np.argsort(lengths, kind="stable")
+    words, lengths = words.take(pa.array(by_length)), lengths[by_length]
+    keys, places = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for size, table in merges.items():
+        for start in range(int(lengths.max(initial=0)) - size + 1):
             first = int(np.searchsorted(lengths, start + size))
-            match = pc.index_in(pc.utf8_slice_codeunits(column[first:], start, start + size), value_set=pieces)
-            hit = np.flatnonzero(match.is_valid())
-            # One number orders the matches by word, merge and start.
-            keys.append((hit + first << 32) + (ranks[match.drop_null().to_numpy()] << 6) + start)
-            spans.append(np.full(len(hit), size))
+            match = pc.index_in(pc.utf8_slice_codeunits(words[first:], start, start + size), value_set=table.pieces)
+            hit, row = np.flatnonzero(match.is_valid()), match.drop_null().to_numpy()
+            # One number orders the matches: 15 bits of the word, 18 of either rank, 6 of a place.
+            merge = (table.time << 30) + (table.since + start << 24) + (table.after << 6) + size
+            keys.append((by_length[hit + first] << 48) + merge[row])
+            places.append(((1 << start) + (1 << start + table.middle) + (1 << start + size))[row])
     key = np.concatenate(keys)
     order = np.argsort(key)
-    word, start = key[order] >> 32, key[order] & 63
-    stop = start + np.concatenate(spans)[order]
-    ends, inner = (1 << start) + (1 << stop), (1 << stop) - (1 << start + 1)
-    held, offsets = np.unique(word, return_index=True)
-    edges = pa.StructArray.from_arrays([pa.array(ends), pa.array(inner)], ["ends", "inner"])
-    lists = pa.ListArray.from_arrays(pa.array([*offsets, len(word)], pa.int32()), edges)
-    return pa.table({"word": column.take(pa.array(held)), "edges": lists})
+    key, cuts = key[order], np.concatenate(places)[order]
+    first = cuts & -cuts
+    inner = (first << (key & 63)) - 2 * first
+    offsets = np.searchsorted(key >> 48, np.arange(len(words) + 1))
+    edges = pa.StructArray.from_arrays([pa.array(cuts), pa.array(inner)], ["cuts", "inner"])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), edges)
 
 
 def _merge(edges: Column, size: Column) -> Column:
     """Fold a word's lattice into the cuts left after all merges, as bits of a long."""
 
-    def step(cuts: Column, _: Column) -> Column:
-        both_ends = lambda e: cuts.bitwiseAND(e["ends"]) == e["ends"]
-        one_cut = lambda e: F.bit_count(cuts.bitwiseAND(e["inner"])) == 1
-        best = F.get(F.filter(edges, lambda e: both_ends(e) & one_cut(e)), F.lit(0))
-        return cuts - F.coalesce(cuts.bitwiseAND(best["inner"]), F.lit(0).cast("long"))
+    def step(cuts: Column, edge: Column) -> Column:
+        joins = cuts.bitwiseAND(edge["cuts"].bitwiseOR(edge["inner"])) == edge["cuts"]
+        return F.when(joins, cuts - cuts.bitwiseAND(edge["inner"])).otherwise(cuts)
+
+    return F.aggregate(edges, F.call_function("shiftleft", F.lit(1).cast("long"), size + 1) - 1, step)
+
 
-    every_place = F.call_function("shiftleft", F.lit(1).cast("long"), size + 1) - 1
-    return F.aggregate(F.sequence(F.lit(1), F.least(size - 1, F.size(edges))), every_place, step)
+def _lists(rows: list[pa.Array]) -> pa.Array:
+    """An array of lists of integers."""
+    values = pa.concat_arrays(rows) if rows else pa.array([], pa.int32())
+    return pa.ListArray.from_arrays(pa.array([0, *accumulate(map(len, rows))], pa.int32()), values)
 
 
 def _chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -181,55 +222,57 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
     A null or empty text has no ids; repeated rows each get a row; other columns are not looked at;
     an empty table gives an empty result. Tasks get the model by broadcast.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model.data)
+    shared = docs.sparkSession.sparkContext.broadcast((model.data, model.merges))
     rows = docs.select("doc_id", "text")
     kind = rows.schema["doc_id"].dataType.simpleString()
+    names = ["doc_id", "text", "numbers", "word", "edges"]
 
     def with_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each chunk's words with their lattices, then its texts."""
-        own = PieceModel(shared.value)
-        for batch in batches:
-            for chunk in _chunks(batch):
-                words = {word for text in chunk["text"] for word in own.words(text.as_py())}
-                found = lattices([word for word in words if 1 < len(word) <= LONGEST_WORD], own)
-                for part in found.to_batches(max_chunksize=20_000):
-                    blank = [pa.nulls(len(part), chunk.schema.field(name).type) for name in ("doc_id", "text")]
-                    yield pa.RecordBatch.from_arrays([*blank, *part.columns], ["doc_id", "text", "word", "edges"])
-                blank = [pa.nulls(len(chunk), found.schema.field(name).type) for name in ("word", "edges")]
-                yield pa.RecordBatch.from_arrays([*chunk.columns, *blank], ["doc_id", "text", "word", "edges"])
+        """Each chunk's distinct words with their lattices, then its texts as numbers of words."""
+        data, merges = shared.value
+        own = PieceModel(data)
+        for chunk in (chunk for batch in batches for chunk in _chunks(batch)):
+            known: dict[str, int] = {}
+            numbers = [pa.array([known.setdefault(w, len(known)) for w in own.words(t.as_py())], pa.int32()) for t in chunk["text"]]
+            words = pa.array(known, pa.string())
+            del known
+            for start in range(0, len(words), WORDS_AT_ONCE):
+                part = words[start : start + WORDS_AT_ONCE]
+                blank = [pa.nulls(len(part), kind) for kind in (*chunk.schema.types, pa.list_(pa.int32()))]
+                yield pa.RecordBatch.from_arrays([*blank, part, lattices(part, merges)], names)
+            edges = pa.list_(pa.struct({"cuts": pa.int64(), "inner": pa.int64()}))
+            blank = [pa.nulls(len(chunk), kind) for kind in (pa.string(), edges)]
+            yield pa.RecordBatch.from_arrays([*chunk.columns, _lists(numbers), *blank], names)
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = PieceModel(shared.value)
-        cuts: dict[str, int] = {}
-        ids: dict[str, list[int]] = {}
+        own = PieceModel(shared.value[0])
+        words: list[pa.Array] = []
+        complete = False
         for batch in batches:
-            is_word = batch["word"].is_valid().to_numpy(zero_copy_only=False)
+            is_text = batch["numbers"].is_valid().to_numpy(zero_copy_only=False)
             # A batch may hold the end of one chunk and the words of the next.
-            changes = (np.flatnonzero(np.diff(is_word)) + 1).tolist()
-            for start, stop in pairwise([0, *changes, len(is_word)]):
+            changes = (np.flatnonzero(np.diff(is_text)) + 1).tolist()
+            for start, stop in pairwise([0, *changes, len(is_text)] if len(is_text) else []):
                 part = batch.slice(start, stop - start)
-                if start < stop and is_word[start]:
-                    if ids:
-                        cuts, ids = {}, {}
-                    cuts.update(zip(part["word"].to_pylist(), part["cuts"].to_pylist(), strict=True))
+                if not is_text[start]:
+                    words = [] if complete else words
+                    complete = False
+                    cuts = zip(part["word"].to_pylist(), part["cuts"].to_pylist(), strict=True)
+                    words.append(_lists([pa.array(own.cut(word, left), pa.int32()) for word, left in cuts]))
                     continue
-                found = []
-                for text in part["text"]:
-                    row: list[int] = []
-                    for word in own.words(text.as_py()):
-                        if (known := ids.get(word)) is None:
-                            known = ids[word] = own.cut(word, cuts.get(word))
-                        row += known
-                    found.append(pa.array(row, pa.int32()))
-                offsets = pa.array([0, *accumulate(map(len, found))], pa.int32())
-                values = pa.concat_arrays(found) if found else pa.array([], pa.int32())
-                lists = pa.ListArray.from_arrays(offsets, values)
-                yield pa.RecordBatch.from_arrays([part["doc_id"], part["text"], lists], ["doc_id", "text", "ids"])
+                if not complete:
+                    words, complete = [pa.concat_arrays(words) if words else _lists([])], True
+                found = words[0].take(part["numbers"].flatten())
+                ends = np.concatenate([[0], np.cumsum(pc.list_value_length(found).to_numpy())])
+                offsets = np.concatenate([[0], np.cumsum(pc.list_value_length(part["numbers"]).to_numpy())])
+                ids = pa.ListArray.from_arrays(pa.array(ends[offsets], pa.int32()), found.flatten())
+                yield pa.RecordBatch.from_arrays([part["doc_id"], part["text"], ids], ["doc_id", "text", "ids"])
 
     # Only narrow steps stand between the two functions, so rows arrive in the order they were sent.
-    ahead = rows.mapInArrow(with_words, f"doc_id {kind}, text string, word string, edges {EDGES}")
+    ahead = rows.mapInArrow(with_words, f"doc_id {kind}, text string, numbers array<int>, word string, edges {EDGES}")
     cuts = F.when(F.col("word").isNotNull(), _merge(F.col("edges"), F.length("word"))).alias("cuts")
-    return ahead.select("doc_id", "text", "word", cuts).mapInArrow(assemble, f"doc_id {kind}, text string, ids array<int>")
+    found = ahead.select("doc_id", "text", "numbers", "word", cuts)
+    return found.mapInArrow(assemble, f"doc_id {kind}, text string, ids array<int>")
 
 
 def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
