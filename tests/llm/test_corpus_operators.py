@@ -176,6 +176,15 @@ def test_pieces_equal_the_library(docs, texts):
     assert all(r["decoded"] == (r["text"] or "") for r in found)
 
 
+def test_long_texts_without_spaces_and_empty_tables(spark):
+    """A long text without spaces, and one with a run of letters that is longer than any lattice."""
+    model = pieces.PieceModel.read(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    rows = [(1, "日本語と中文" * 9000), (2, "abcdefghij" * 30 + " end"), (3, " " * 90 + "x\n\n"), (4, None)]
+    found = pieces.encode_pieces(documents(spark, rows), model).collect()
+    assert {r["doc_id"]: r["ids"] for r in found} == {i: model.processor.encode(t or "") for i, t in rows}
+    assert pieces.encode_pieces(documents(spark, []), model).count() == 0
+
+
 def test_neighbours(spark):
     vectors = np.random.default_rng(5).normal(size=(600, 8))
     rows = [(i, [float(x) for x in v]) for i, v in enumerate(vectors)]
