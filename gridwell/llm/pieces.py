@@ -8,7 +8,7 @@ What happens inside a piece's span does not depend on the text around it, so the
 says for each piece where its last merge joins and when it happens. One pass over the lattice in that
 order gives the ids of the library itself.
 
-Texts are never shuffled. A task passes the words of each few megabytes of text on ahead of the
+Texts are never shuffled. A task passes the new words of each few megabytes of text on ahead of the
 texts themselves, so that the segmented words are known when the texts arrive.
 """
 
@@ -18,8 +18,8 @@ import os
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import accumulate, pairwise
+from functools import cached_property, lru_cache
+from itertools import accumulate, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +34,10 @@ from gridwell.sources.tables import read_table
 SPACE = "▁"
 #: A word's cuts are bits of a long; the library itself encodes longer words.
 LONGEST_WORD = 60
-#: Each distinct word is segmented once for about so many bytes of text.
-CHUNK_BYTES = 8 << 20
+#: Words are passed on ahead of about so many bytes of text.
+CHUNK_BYTES = 4 << 20
+#: A task segments each distinct word once, until it remembers so many.
+KNOWN_WORDS = 300_000
 #: Words whose lattices are built together; their numbers have 15 bits.
 WORDS_AT_ONCE = 20_000
 EDGES = "array<struct<cuts: bigint, inner: bigint>>"
@@ -148,19 +150,32 @@ class PieceModel:
         if len(word) > LONGEST_WORD:
             # A leading letter and line end keep the library's own leading space off the word.
             return self.processor.encode("\n" + word.replace(SPACE, " "))[2:]
-        places = range(len(word) + 1) if cuts is None else [i for i in range(len(word) + 1) if cuts >> i & 1]
         found = []
-        for start, stop in pairwise(places):
+        for start, stop in pairwise(range(len(word) + 1) if cuts is None else _places(cuts)):
             piece = word[start:stop]
             known = self.ids.get(piece)
             found += [known] if known is not None else [self.byte_ids[b] for b in piece.encode()]
         return found
 
+    def cut_all(self, words: pa.Array, cuts: pa.Array) -> pa.Array:
+        """The ids of each word, as lists."""
+        found, ends = [], [0]
+        for word, left in zip(words.to_pylist(), cuts.to_pylist(), strict=True):
+            found += self.cut(word, left)
+            ends.append(len(found))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found, pa.int32()))
+
     def decode(self, ids: list[int]) -> str:
         table = self.piece_bytes
         return b"".join([table[i] for i in ids]).decode(errors="replace")[1:]
 
 
+@lru_cache(1 << 16)
+def _places(cuts: int) -> list[int]:
+    """The places of the set bits."""
+    return [i for i in range(cuts.bit_length()) if cuts >> i & 1]
+
+
 def lattices(words: pa.Array, merges: dict[int, PieceTable]) -> pa.Array:
     """For each word, its substrings that are pieces, in the order of their merges.
 
@@ -173,14 +188,18 @@ def lattices(words: pa.Array, merges: dict[int, PieceTable]) -> pa.Array:
     words, lengths = words.take(pa.array(by_length)), lengths[by_length]
     keys, places = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     for size, table in merges.items():
-        for start in range(int(lengths.max(initial=0)) - size + 1):
-            first = int(np.searchsorted(lengths, start + size))
-            match = pc.index_in(pc.utf8_slice_codeunits(words[first:], start, start + size), value_set=table.pieces)
-            hit, row = np.flatnonzero(match.is_valid()), match.drop_null().to_numpy()
-            # One number orders the matches: 15 bits of the word, 18 of either rank, 6 of a place.
-            merge = (table.time << 30) + (table.since + start << 24) + (table.after << 6) + size
-            keys.append((by_length[hit + first] << 48) + merge[row])
-            places.append(((1 << start) + (1 << start + table.middle) + (1 << start + size))[row])
+        starts = np.arange(max(0, int(lengths.max(initial=0)) - size + 1))
+        first = np.searchsorted(lengths, starts + size)
+        parts = [pc.utf8_slice_codeunits(words[f:], s, s + size) for s, f in zip(starts.tolist(), first.tolist(), strict=True)]
+        match = pc.index_in(pa.chunked_array(parts, pa.string()), value_set=table.pieces)
+        hit, row = np.flatnonzero(match.is_valid()), match.drop_null().to_numpy()
+        ends = np.cumsum(len(words) - first)
+        start = np.searchsorted(ends, hit, "right")
+        # The slices of each start end with the last word.
+        word = by_length[hit - ends[start] + len(words)] if len(hit) else hit
+        # One number orders the matches: 15 bits of the word, 18 of either rank, 6 of a place.
+        keys.append((word << 48) + (table.time[row] << 30) + (table.since[row] + start << 24) + (table.after[row] << 6) + size)
+        places.append((1 << start) + (1 << start + table.middle[row]) + (1 << start + size))
     key = np.concatenate(keys)
     order = np.argsort(key)
     key, cuts = key[order], np.concatenate(places)[order]
@@ -225,43 +244,42 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast((model.data, model.merges))
     rows = docs.select("doc_id", "text")
     kind = rows.schema["doc_id"].dataType.simpleString()
-    names = ["doc_id", "text", "numbers", "word", "edges"]
+    names = ["doc_id", "text", "numbers", "number", "word", "edges"]
 
     def with_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each chunk's distinct words with their lattices, then its texts as numbers of words."""
+        """Each chunk's new words with their lattices, then its texts as numbers of words."""
         data, merges = shared.value
         own = PieceModel(data)
+        known: dict[str, int] = {}
         for chunk in (chunk for batch in batches for chunk in _chunks(batch)):
-            known: dict[str, int] = {}
+            if len(known) > KNOWN_WORDS:
+                known = {}
+            before = len(known)
             numbers = [pa.array([known.setdefault(w, len(known)) for w in own.words(t.as_py())], pa.int32()) for t in chunk["text"]]
-            words = pa.array(known, pa.string())
-            del known
+            words = pa.array(islice(known, before, None), pa.string())
             for start in range(0, len(words), WORDS_AT_ONCE):
                 part = words[start : start + WORDS_AT_ONCE]
                 blank = [pa.nulls(len(part), kind) for kind in (*chunk.schema.types, pa.list_(pa.int32()))]
-                yield pa.RecordBatch.from_arrays([*blank, part, lattices(part, merges)], names)
+                number = pa.array(np.arange(len(part), dtype=np.int32) + (before + start))
+                yield pa.RecordBatch.from_arrays([*blank, number, part, lattices(part, merges)], names)
             edges = pa.list_(pa.struct({"cuts": pa.int64(), "inner": pa.int64()}))
-            blank = [pa.nulls(len(chunk), kind) for kind in (pa.string(), edges)]
+            blank = [pa.nulls(len(chunk), kind) for kind in (pa.int32(), pa.string(), edges)]
             yield pa.RecordBatch.from_arrays([*chunk.columns, _lists(numbers), *blank], names)
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = PieceModel(shared.value[0])
-        words: list[pa.Array] = []
-        complete = False
+        words = [_lists([])]
         for batch in batches:
-            is_text = batch["numbers"].is_valid().to_numpy(zero_copy_only=False)
-            # A batch may hold the end of one chunk and the words of the next.
-            changes = (np.flatnonzero(np.diff(is_text)) + 1).tolist()
-            for start, stop in pairwise([0, *changes, len(is_text)] if len(is_text) else []):
+            number = batch["number"].fill_null(-1).to_numpy()
+            # A batch may hold the end of one chunk and the words of the next; word 0 starts anew.
+            changes = (np.flatnonzero((np.diff(number < 0)) | (number[1:] == 0)) + 1).tolist()
+            for start, stop in pairwise([0, *changes, len(number)] if len(number) else []):
                 part = batch.slice(start, stop - start)
-                if not is_text[start]:
-                    words = [] if complete else words
-                    complete = False
-                    cuts = zip(part["word"].to_pylist(), part["cuts"].to_pylist(), strict=True)
-                    words.append(_lists([pa.array(own.cut(word, left), pa.int32()) for word, left in cuts]))
+                if number[start] >= 0:
+                    words = words if number[start] else []
+                    words.append(own.cut_all(part["word"], part["cuts"]))
                     continue
-                if not complete:
-                    words, complete = [pa.concat_arrays(words) if words else _lists([])], True
+                words = [pa.concat_arrays(words)]
                 found = words[0].take(part["numbers"].flatten())
                 ends = np.concatenate([[0], np.cumsum(pc.list_value_length(found).to_numpy())])
                 offsets = np.concatenate([[0], np.cumsum(pc.list_value_length(part["numbers"]).to_numpy())])
@@ -269,9 +287,9 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part["doc_id"], part["text"], ids], ["doc_id", "text", "ids"])
 
     # Only narrow steps stand between the two functions, so rows arrive in the order they were sent.
-    ahead = rows.mapInArrow(with_words, f"doc_id {kind}, text string, numbers array<int>, word string, edges {EDGES}")
+    ahead = rows.mapInArrow(with_words, f"doc_id {kind}, text string, numbers array<int>, number int, word string, edges {EDGES}")
     cuts = F.when(F.col("word").isNotNull(), _merge(F.col("edges"), F.length("word"))).alias("cuts")
-    found = ahead.select("doc_id", "text", "numbers", "word", cuts)
+    found = ahead.select("doc_id", "text", "numbers", "number", "word", cuts)
     return found.mapInArrow(assemble, f"doc_id {kind}, text string, ids array<int>")
 
 

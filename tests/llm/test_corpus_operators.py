@@ -210,3 +210,15 @@ def test_classifiers_on_held_out_labels(spark, data_root):
     judged = weak_quality.document_scores(spark, folder).select("doc_id", "kept").join(labels, "doc_id").collect()
     assert np.mean([r["kept"] for r in judged if r["quality"] == 1]) > 0.95
     assert np.mean([r["kept"] for r in judged if r["quality"] == 0]) < 0.3
+
+
+def test_words_are_remembered_between_batches(spark, monkeypatch):
+    model = pieces.PieceModel.read(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    texts = ["the same words", "", "the same words again", None, "other words", "the same again and other words"]
+    monkeypatch.setattr(pieces, "KNOWN_WORDS", 5)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    try:
+        found = pieces.encode_pieces(documents(spark, list(enumerate(texts))).coalesce(1), model).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert {r["doc_id"]: r["ids"] for r in found} == {i: model.processor.encode(t or "") for i, t in enumerate(texts)}
