@@ -28,6 +28,9 @@ NO_TITLE = "no_title"
 NO_YEAR_COLUMNS = "no_year_columns"
 NO_RECORDS = "no_records"
 
+#: Rows meet the facts of their workbook in blocks of 2**BLOCK_BITS positions.
+BLOCK_BITS = 14
+
 
 def spec_value(specs: Sequence[ReportSpec], attr: str, source: Column | None = None) -> Column:
     """Per-row value of a spec attribute, chosen by the row's source_name (null if unknown)."""
@@ -62,15 +65,29 @@ def locate_table(rows: DataFrame, specs: Sequence[ReportSpec] = SPECS) -> DataFr
 
     Empty cells are written as ``nan`` in the joined line, so a marker split by an empty cell
     does not match, while one split over two adjacent cells does.  Returns one row per
-    workbook with a report sheet: workbook, source_name, title_row_idx (null without a title).
+    workbook with a report sheet: workbook, source_name, title_row_idx (null without a title),
+    last_row_idx.
     """
     line = F.array_join(F.col("cells.text"), " ", "nan")
     hit = line.contains(spec_value(specs, "title_marker"))
     return rows.groupBy("workbook", "source_name").agg(
-        F.min(F.when(hit, F.col("row_idx"))).alias("title_row_idx")
+        F.min(F.when(hit, F.col("row_idx"))).alias("title_row_idx"), F.max("row_idx").alias("last_row_idx")
     )
 
 
+def _join_facts(rows: DataFrame, facts: DataFrame) -> DataFrame:
+    """Rows from the title's block on, with the facts of their workbook (title_row_idx and last_row_idx
+    among them).
+
+    Joined by workbook alone, the rows of a very large workbook would meet in one task. The facts
+    are always the side held in memory: a grid whose files look small enough to broadcast is many
+    times larger once it is read.
+    """
+    block = lambda position: F.shiftright(F.col(position).cast("long"), BLOCK_BITS)
+    spread = facts.withColumn("__block", F.explode(F.sequence(block("title_row_idx"), block("last_row_idx"))))
+    return rows.withColumn("__block", block("row_idx")).join(spread.hint("shuffle_hash"), ["workbook", "__block"]).drop("__block")
+
+
 def _cell_integer(cell: Column) -> Column:
     """Integer of a header cell: a number truncated toward zero, or text that is a plain integer.
 
@@ -114,10 +131,10 @@ def report_bounds(rows: DataFrame, titles: DataFrame, specs: Sequence[ReportSpec
     The stop test strips and lower-cases the column-0 text and checks the spec's prefix;
     inner special spaces are left in place for this test.  section_end is null when there is
     no stop row (the section runs to the end of the sheet).
-    Returns workbook, source_name, title_row_idx, section_start, section_end, years.
+    Returns workbook, source_name, title_row_idx, last_row_idx, section_start, section_end, years.
     """
-    titled = titles.where(F.col("title_row_idx").isNotNull()).select("workbook", "title_row_idx")
-    joined = rows.join(titled, "workbook")
+    titled = titles.where(F.col("title_row_idx").isNotNull()).select("workbook", "title_row_idx", "last_row_idx")
+    joined = _join_facts(rows, titled)
     header_at = F.col("title_row_idx") + spec_value(specs, "header_offset")
     start = F.col("title_row_idx") + spec_value(specs, "data_offset")
     label = _label_text()
@@ -126,7 +143,7 @@ def report_bounds(rows: DataFrame, titles: DataFrame, specs: Sequence[ReportSpec
         & label.isNotNull()
         & F.lower(strip(label)).startswith(spec_value(specs, "stop_prefix"))
     )
-    agg = joined.groupBy("workbook", "source_name", "title_row_idx").agg(
+    agg = joined.groupBy("workbook", "source_name", "title_row_idx", "last_row_idx").agg(
         F.first(F.when(F.col("row_idx") == header_at, F.col("cells")), ignorenulls=True).alias("__header"),
         F.min(F.when(is_stop, F.col("row_idx"))).alias("section_end"),
     )
@@ -135,6 +152,7 @@ def report_bounds(rows: DataFrame, titles: DataFrame, specs: Sequence[ReportSpec
         "workbook",
         "source_name",
         F.col("title_row_idx").cast("int"),
+        "last_row_idx",
         (F.col("title_row_idx") + spec_value(specs, "data_offset")).cast("int").alias("section_start"),
         F.col("section_end").cast("int"),
         F.coalesce(years, F.array().cast("array<struct<col_idx:int,year:int,ordinal:int>>")).alias("years"),
@@ -174,8 +192,8 @@ def normalize_labels(rows: DataFrame, report: DataFrame, specs: Sequence[ReportS
     case-sensitive label before upper-casing.  Keeps the row's cells and the report's year
     columns for unpivoting.  Returns workbook, source_name, row_idx, label, field_name, cells, years.
     """
-    bounds = report.select("workbook", "section_start", "section_end", "years")
-    in_section = rows.join(bounds, "workbook").where(
+    bounds = report.select("workbook", "title_row_idx", "last_row_idx", "section_start", "section_end", "years")
+    in_section = _join_facts(rows, bounds).where(
         (F.col("row_idx") >= F.col("section_start"))
         & (F.col("section_end").isNull() | (F.col("row_idx") < F.col("section_end")))
     )

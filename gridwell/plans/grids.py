@@ -136,15 +136,19 @@ def revised_workbook_diff(spark: SparkSession, base: str) -> DataFrame:
 
 
 def total_row_reconciliation(spark: SparkSession, base: str) -> DataFrame:
-    """Each report's Total row against the sum of its other rows, per workbook and year."""
+    """Each report's Total row against the sum of its other rows, per workbook and year.
+
+    Records are summed before unusable workbooks are left out, so that no task gets all records of
+    a very large workbook.
+    """
     r = reshaped(spark, base)
-    records = r.records.join(_ok_workbooks(r), "workbook", "left_semi")
     is_total = F.col("field_name") == "TOTAL"
-    agg = records.groupBy("workbook", "production_date").agg(
+    agg = r.records.groupBy("workbook", "production_date").agg(
         F.sum(F.when(is_total, F.col("volume_m3"))).alias("total_volume"),
         F.sum(F.when(~is_total, F.col("volume_m3"))).alias("parts_volume"),
     )
-    return agg.withColumn("difference", F.col("total_volume") - F.col("parts_volume"))
+    usable = agg.join(_ok_workbooks(r), "workbook", "left_semi")
+    return usable.withColumn("difference", F.col("total_volume") - F.col("parts_volume"))
 
 
 def _both_sources(spark: SparkSession, base: str) -> DataFrame:

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from gridwell.operators import reshape as R
+from gridwell.plans import grids
 from gridwell.specs import CRUDE_OIL, NATURAL_GAS
 from tests.grids import gas_report, make_grid, oil_report
 
@@ -177,3 +178,18 @@ def test_numbering_is_independent_of_partitioning(spark):
     a = {(r["row_idx"], r["production_date"]): r["row_id"] for r in R.reshape(g).records.collect()}
     b = {(r["row_idx"], r["production_date"]): r["row_id"] for r in R.reshape(g.repartition(7)).records.collect()}
     assert a == b and sorted(a.values()) == list(range(600))
+
+
+def test_rows_of_one_workbook_in_several_blocks(spark, monkeypatch):
+    grid = make_grid(spark, {"landing/crude_oil/a.xlsx": ("crude_oil", oil_report(values=(1.0, 2.0), years=(2020, 2021)))})
+    stages = lambda: [sorted(map(str, getattr(R.reshape(grid), k).collect())) for k in ("years", "sections", "records", "layout")]
+    whole = stages()
+    monkeypatch.setattr(R, "BLOCK_BITS", 1)
+    assert stages() == whole and whole[2]
+
+
+def test_sums_come_before_the_join(spark, workdir):
+    make_grid(spark, {"landing/crude_oil/a.xlsx": ("crude_oil", oil_report())}).write.parquet(f"{workdir}/sheet_rows.parquet")
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    totals = plan(grids.total_row_reconciliation(spark, workdir))
+    assert totals.index("LeftSemi") < totals.index("HashAggregate")
