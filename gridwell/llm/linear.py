@@ -148,11 +148,12 @@ def score_text(model: LinearModel, used: np.ndarray, text: bytes) -> float:
     return float(1 / (1 + np.exp(-np.clip(margin, -40, 40))))
 
 
-def with_score(rows: DataFrame, model: LinearModel, least: float | None = None) -> DataFrame:
+def with_score(rows: DataFrame, model: LinearModel, least: float | None = None, after: str | None = None) -> DataFrame:
     """``rows`` with the text in their last column replaced by its score, a double.
 
     With ``least``, rows that score less are left out, and so is the last column. Tasks get the
     model by broadcast; it has a fixed size of 2**BITS weights. A null text scores like an empty one.
+    ``after`` names a column whose text goes before the last one, so that no row holds it twice.
     """
     shared = rows.sparkSession.sparkContext.broadcast(model)
 
@@ -160,7 +161,8 @@ def with_score(rows: DataFrame, model: LinearModel, least: float | None = None)
         weights = shared.value
         used = weights.weights != 0
         for batch in batches:
-            texts = (t.as_py() or "" for t in batch.columns[-1])
+            parts = [batch[after], batch.columns[-1]] if after else [batch.columns[-1]]
+            texts = ("".join(t.as_py() or "" for t in row) for row in zip(*parts, strict=True))
             scores = np.array([score_text(weights, used, t.encode()) for t in texts], float)
             if least is None:
                 yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(scores)], batch.schema.names)

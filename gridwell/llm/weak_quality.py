@@ -49,11 +49,16 @@ def votes(text: Column) -> Column:
     return once(words(text), lambda w: F.array(*judge(w)))
 
 
-def with_votes(text: Column) -> Column:
-    """A text followed by a mark for each heuristic that votes against it, which the scorer then
-    sees as further n-grams."""
+def vote_marks(text: Column) -> Column:
+    """A mark for each heuristic that votes against a text. The scorer sees them after the text, as
+    further n-grams."""
     marks = F.transform(votes(text), lambda vote, i: F.when(vote == BAD, F.concat(F.lit("\x01junk-"), i.cast("string"))))
-    return F.concat(text, F.lit(" "), F.array_join(marks, " "))
+    return F.concat(F.lit(" "), F.array_join(marks, " "))
+
+
+def with_votes(text: Column) -> Column:
+    """A text followed by its marks."""
+    return F.concat(text, vote_marks(text))
 
 
 @dataclass(frozen=True)
@@ -124,8 +129,8 @@ def score_quality(docs: DataFrame, model: linear.LinearModel) -> DataFrame:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the classifier keeps, with their own columns."""
-    marked = with_votes(F.coalesce(F.col("text"), F.lit("")))
-    return linear.with_score(docs.select("*", marked.alias("marked text")), train(docs), least=KEPT_FROM)
+    marks = vote_marks(F.coalesce(F.col("text"), F.lit("")))
+    return linear.with_score(docs.select("*", marks.alias("marks of votes")), train(docs), least=KEPT_FROM, after="text")
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -212,6 +212,14 @@ def test_classifiers_on_held_out_labels(spark, data_root):
     assert np.mean([r["kept"] for r in judged if r["quality"] == 0]) < 0.3
 
 
+def test_kept_documents_pass_their_text_once(docs):
+    kept = weak_quality.keep_good(docs)
+    scores = weak_quality.score_quality(docs, weak_quality.train(docs)).where("kept")
+    assert sorted(r[0] for r in kept.select("doc_id").collect()) == sorted(r[0] for r in scores.select("doc_id").collect())
+    given = kept._jdf.queryExecution().optimizedPlan().children().head()
+    assert "marks of votes" in given.toString() and "concat(coalesce(text" not in given.toString()
+
+
 def test_words_are_remembered_between_batches(spark, monkeypatch):
     model = pieces.PieceModel.read(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     texts = ["the same words", "", "the same words again", None, "other words", "the same again and other words"]
