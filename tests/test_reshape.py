@@ -188,8 +188,9 @@ def test_rows_of_one_workbook_in_several_blocks(spark, monkeypatch):
     assert stages() == whole and whole[2]
 
 
-def test_sums_come_before_the_join(spark, workdir):
+def test_grid_is_not_broadcast_and_sums_come_before_the_join(spark, workdir):
     make_grid(spark, {"landing/crude_oil/a.xlsx": ("crude_oil", oil_report())}).write.parquet(f"{workdir}/sheet_rows.parquet")
     plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan(R.reshape(spark.read.parquet(f"{workdir}/sheet_rows.parquet")).labels)
     totals = plan(grids.total_row_reconciliation(spark, workdir))
     assert totals.index("LeftSemi") < totals.index("HashAggregate")
