@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridwell.llm.common import temporary_tables
+from gridwell.llm.common import small_batches, temporary_tables
 from gridwell.llm.line_dedup import drop_repeated_lines
 from gridwell.llm.mixing import take_mix
 from gridwell.llm.pieces import PieceModel, encode_pieces
@@ -43,7 +43,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encodes the texts as piece ids."""
     model = PieceModel.read(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    return encode_pieces(docs, model).drop("text")
+    return encode_pieces(docs, model, keep_text=False)
 
 
 STAGES = [
@@ -62,7 +62,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs, folder = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        with temporary_tables(spark):
+        with temporary_tables(spark), small_batches(spark):
             docs, written = sinks.stage(spark, stage(spark, docs, sf_dir), f"corpus-{name.replace(' ', '-')}")
         if folder:
             sinks.remove_own_folder(spark, folder)

@@ -8,7 +8,7 @@ What happens inside a piece's span does not depend on the text around it, so the
 says for each piece where its last merge joins and when it happens. One pass over the lattice in that
 order gives the ids of the library itself.
 
-Texts are never shuffled. A task passes the new words of each few megabytes of text on ahead of the
+Texts are never shuffled. A task passes the new words of each megabyte of text on ahead of the
 texts themselves, so that the segmented words are known when the texts arrive.
 """
 
@@ -19,7 +19,7 @@ import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
-from itertools import accumulate, islice, pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +35,7 @@ SPACE = "▁"
 #: A word's cuts are bits of a long; the library itself encodes longer words.
 LONGEST_WORD = 60
 #: Words are passed on ahead of about so many bytes of text.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 #: A task segments each distinct word once, until it remembers so many.
 KNOWN_WORDS = 300_000
 #: Words whose lattices are built together; their numbers have 15 bits.
@@ -123,15 +123,23 @@ class PieceModel:
             joined[numbers[ord(a)], numbers[ord(b)]] = True
         return numbers, joined
 
-    def words(self, text: str | None) -> list[str]:
-        """The parts of a text that no piece crosses: they end where no piece joins two characters."""
-        if not text:
-            return []
-        text = SPACE + text.replace(" ", SPACE)
+    def word_sizes(self, text: str) -> np.ndarray:
+        """The bytes of the parts of a text that no piece crosses: they end where no piece joins two
+        characters."""
         numbers, joined = self.joins
-        found = numbers[np.frombuffer(text.encode("utf-32-le"), np.uint32)]
-        ends = np.flatnonzero(~joined[found[:-1], found[1:]]) + 1
-        return [text[start:stop] for start, stop in pairwise([0, *ends.tolist(), len(text)])]
+        codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        found = numbers[codes]
+        ends = np.flatnonzero(~joined[found[:-1], found[1:]])
+        size = 1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF)
+        return np.add.reduceat(size, np.concatenate([[0], ends + 1])) if len(codes) else codes
+
+    def words(self, texts: pa.Array) -> pa.ListArray:
+        """The words of each text, without Python objects for them; a null or empty text has none."""
+        marked = [SPACE + t.replace(" ", SPACE) if t else "" for t in texts.to_pylist()]
+        sizes = [self.word_sizes(t) for t in marked]
+        ends = np.cumsum(np.concatenate([[0], *sizes]), dtype=np.int64)
+        words = pa.LargeStringArray.from_buffers(len(ends) - 1, pa.py_buffer(ends), pa.py_buffer("".join(marked).encode()))
+        return pa.ListArray.from_arrays(pa.array([0, *accumulate(map(len, sizes))], pa.int32()), words)
 
     @cached_property
     def merges(self) -> dict[int, PieceTable]:
@@ -226,6 +234,17 @@ def _lists(rows: list[pa.Array]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array([0, *accumulate(map(len, rows))], pa.int32()), values)
 
 
+def _number_words(texts: pa.ListArray, known: pa.Array) -> tuple[pa.ListArray, pa.Array]:
+    """Each word's place among the known ones and the new ones after them; and the new ones."""
+    found = texts.values.dictionary_encode()
+    distinct = found.dictionary.cast(pa.string())
+    place = pc.index_in(distinct, value_set=known)
+    is_new = place.is_null().to_numpy(zero_copy_only=False)
+    number = np.where(is_new, len(known) - 1 + np.cumsum(is_new), place.fill_null(0).to_numpy()).astype(np.int32)
+    numbers = pa.array(number[found.indices.to_numpy()])
+    return pa.ListArray.from_arrays(texts.offsets, numbers), distinct.filter(pa.array(is_new))
+
+
 def _chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Runs of rows with about ``CHUNK_BYTES`` of text each."""
     sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
@@ -235,11 +254,12 @@ def _chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield batch.slice(start, stop - start)
 
 
-def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: PieceModel, keep_text: bool = True) -> DataFrame:
     """``doc_id``, ``text`` and ``ids`` of every document: the ids that the library would give.
 
     A null or empty text has no ids; repeated rows each get a row; other columns are not looked at;
-    an empty table gives an empty result. Tasks get the model by broadcast.
+    an empty table gives an empty result. Tasks get the model by broadcast. Without ``keep_text``
+    the result has no ``text``, and no step after the first holds the texts.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.data, model.merges))
     rows = docs.select("doc_id", "text")
@@ -250,13 +270,13 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
         """Each chunk's new words with their lattices, then its texts as numbers of words."""
         data, merges = shared.value
         own = PieceModel(data)
-        known: dict[str, int] = {}
+        known = pa.array([], pa.string())
         for chunk in (chunk for batch in batches for chunk in _chunks(batch)):
             if len(known) > KNOWN_WORDS:
-                known = {}
+                known = known[:0]
             before = len(known)
-            numbers = [pa.array([known.setdefault(w, len(known)) for w in own.words(t.as_py())], pa.int32()) for t in chunk["text"]]
-            words = pa.array(islice(known, before, None), pa.string())
+            numbers, words = _number_words(own.words(chunk["text"]), known)
+            known = pa.concat_arrays([known, words])
             for start in range(0, len(words), WORDS_AT_ONCE):
                 part = words[start : start + WORDS_AT_ONCE]
                 blank = [pa.nulls(len(part), kind) for kind in (*chunk.schema.types, pa.list_(pa.int32()))]
@@ -264,7 +284,8 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*blank, number, part, lattices(part, merges)], names)
             edges = pa.list_(pa.struct({"cuts": pa.int64(), "inner": pa.int64()}))
             blank = [pa.nulls(len(chunk), kind) for kind in (pa.int32(), pa.string(), edges)]
-            yield pa.RecordBatch.from_arrays([*chunk.columns, _lists(numbers), *blank], names)
+            text = chunk["text"] if keep_text else pa.nulls(len(chunk), pa.string())
+            yield pa.RecordBatch.from_arrays([chunk["doc_id"], text, numbers, *blank], names)
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = PieceModel(shared.value[0])
@@ -290,7 +311,8 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
     ahead = rows.mapInArrow(with_words, f"doc_id {kind}, text string, numbers array<int>, number int, word string, edges {EDGES}")
     cuts = F.when(F.col("word").isNotNull(), _merge(F.col("edges"), F.length("word"))).alias("cuts")
     found = ahead.select("doc_id", "text", "numbers", "number", "word", cuts)
-    return found.mapInArrow(assemble, f"doc_id {kind}, text string, ids array<int>")
+    encoded = found.mapInArrow(assemble, f"doc_id {kind}, text string, ids array<int>")
+    return encoded if keep_text else encoded.drop("text")
 
 
 def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
