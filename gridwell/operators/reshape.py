@@ -281,7 +281,9 @@ def layout_status(
     specs: Sequence[ReportSpec] = SPECS,
 ) -> DataFrame:
     """Layout status per workbook: the first of missing_sheet, no_title, no_year_columns,
-    no_records that applies, else ok.  ``counts`` holds (workbook, records)."""
+    no_records that applies, else ok.  ``counts`` holds (workbook, records).
+
+    All sides hold a row per workbook and grow together, so they are merged and not broadcast."""
     books = (
         grid.where(_known(specs))
         .groupBy("workbook", "source_name")
@@ -290,9 +292,9 @@ def layout_status(
     n_years = report.select("workbook", F.size("years").alias("__years"))
     n_records = counts.select("workbook", F.col("records").alias("__records"))
     joined = (
-        books.join(titles.select("workbook", "title_row_idx"), "workbook", "left")
-        .join(n_years, "workbook", "left")
-        .join(n_records, "workbook", "left")
+        books.join(titles.select("workbook", "title_row_idx").hint("merge"), "workbook", "left")
+        .join(n_years.hint("merge"), "workbook", "left")
+        .join(n_records.hint("merge"), "workbook", "left")
     )
     status = (
         F.when(F.col("__has_sheet") == 0, F.lit(MISSING_SHEET))

@@ -88,18 +88,17 @@ def _read_new_files(files: DataFrame, specs: Sequence[ReportSpec], load_id: str)
     shaped = R.reshape(grid, specs)
     layout = shaped.layout.select(F.col("workbook").alias("path"), F.col("status").alias("layout"))
     status = F.when(F.col("status") != OK, F.col("status")).otherwise(F.coalesce("layout", F.lit(EMPTY_SHEET)))
-    landed = files.drop("content").join(checked, "path").join(layout, "path", "left")
+    landed = files.drop("content").join(checked.hint("merge"), "path").join(layout.hint("merge"), "path", "left")
     landed = landed.select("path", "modification_time", "source_name", status.alias("status"), F.lit(load_id).alias("load_id"))
     landed, folder = sinks.stage(spark, landed, "landed")
     folders.append(folder)
-    accepted = landed.where(F.col("status") == R.LAYOUT_OK).select(F.col("path").alias("workbook"))
-    claims = R.first_of_equal_records(R.complete_records(shaped.records.join(accepted, "workbook", "left_semi")), per_workbook=True)
+    claims = R.first_of_equal_records(R.complete_records(shaped.records), per_workbook=True)
     return landed, claims.withColumn("load_id", F.lit(load_id)), folders
 
 
 def _validated(claims: DataFrame, landed: DataFrame) -> DataFrame:
-    """Distinct records of the current version of every file, tagged with the rules they fail."""
-    current = landed.select(F.col("path").alias("workbook"), "load_id")
+    """Distinct records of the current version of every accepted file, tagged with the rules they fail."""
+    current = landed.where(F.col("status") == R.LAYOUT_OK).select(F.col("path").alias("workbook"), "load_id")
     records = claims.join(current, ["workbook", "load_id"], "left_semi")
     return V.tag(R.first_of_equal_records(records))
 
@@ -143,12 +142,15 @@ def refresh_from_new_files(
             landed, claims, folders = _read_new_files(spread(new), specs, load_id)
             sinks.append(claims, warehouse.path("record_claims"))
             claims = _table(spark, warehouse, "record_claims", CLAIMS)
-            replaced = known.join(landed, "path", "left_anti").unionByName(landed)
+            replaced = known.join(landed.hint("merge"), "path", "left_anti").unionByName(landed)
             tagged, folder = sinks.stage(spark, _validated(claims, replaced), "validated")
             folders.append(folder)
             counts = {r["source_name"]: r for r in V.summary(tagged).collect()}
             touched = claims.where(F.col("load_id") == load_id).select(*KEY).distinct()
-            append_issues(spark, warehouse, V.rejected_rows(tagged).join(touched, KEY, "left_semi"), run_ids, clock)
+            rejected = V.rejected_rows(tagged).join(touched.hint("merge"), KEY, "left_semi")
+            rejected, folder = sinks.stage(spark, rejected, "rejected")
+            folders.append(folder)
+            append_issues(spark, warehouse, rejected, run_ids, clock)
             valid, at = V.valid_rows(tagged), clock()
             versions = []
             for spec in specs:

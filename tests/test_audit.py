@@ -131,3 +131,12 @@ def test_number_in_order_matches_sort(spark):
     for g in "xy":
         mine = sorted((r["wb"], r["pos"], r["tie"], r["n"]) for r in got if r["g"] == g)
         assert [n for *_, n in mine] == list(range(1, len(mine) + 1))
+
+
+def test_numbering_broadcasts_nothing(spark):
+    from gridwell.operators.sequence import number_in_order
+
+    df = spark.createDataFrame([("x", f"book{i % 5}", i) for i in range(50)], "g string, wb string, pos long")
+    numbered = number_in_order(df, ["g"], "wb", "pos", [], "n")
+    assert sorted(r["n"] for r in numbered.collect()) == list(range(50))
+    assert "Broadcast" not in numbered._jdf.queryExecution().executedPlan().toString()

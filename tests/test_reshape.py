@@ -194,3 +194,9 @@ def test_grid_is_not_broadcast_and_sums_come_before_the_join(spark, workdir):
     assert "Broadcast" not in plan(R.reshape(spark.read.parquet(f"{workdir}/sheet_rows.parquet")).labels)
     totals = plan(grids.total_row_reconciliation(spark, workdir))
     assert totals.index("LeftSemi") < totals.index("HashAggregate")
+
+
+def test_layout_facts_are_not_broadcast(spark):
+    layout = R.reshape(make_grid(spark, {"landing/crude_oil/a.xlsx": ("crude_oil", oil_report())})).layout
+    assert [r["status"] for r in layout.collect()] == ["ok"]
+    assert "Broadcast" not in layout._jdf.queryExecution().executedPlan().toString()
